@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from idlefunds.functions.bands import load_band_set
 from idlefunds.operators.dedup import latest_snapshot_rows
 from idlefunds.plans import report as R
+from idlefunds.plans import snapshot_audits as A
+from idlefunds.plans import transitions as TR
+from idlefunds.plans.tables_out import job_folder, write_table
 from idlefunds.plans import snapshot_views as V
 from idlefunds.sources.tables import read_accounts, read_band_sets, read_snapshot
 
@@ -159,3 +162,56 @@ def approx_balance_quantiles_by_band(spark: SparkSession, data_dir: str) -> Data
 def snapshot_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current snapshot row per account and date."""
     return latest_snapshot_rows(read_snapshot(spark, data_dir))
+
+
+# --- audits --------------------------------------------------------------------
+
+
+def snapshot_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot date, rows and each defect the report is sensitive to."""
+    return A.quality_profile(read_snapshot(spark, data_dir))
+
+
+def snapshot_restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts and dates whose balance was delivered more than once with different values."""
+    return A.restatements(read_snapshot(spark, data_dir))
+
+
+def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot date, register accounts missing from it and ids unknown to the register."""
+    return A.completeness(read_snapshot(spark, data_dir), read_accounts(spark, data_dir))
+
+
+def band_set_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each configured band set gives every inactivity value from -1 up exactly one band."""
+    return A.validate_band_sets(read_band_sets(spark, data_dir))
+
+
+def accounts_load_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the register with normalised status and consistency flags, written as a table."""
+    target = job_folder(spark, "accounts_normalized", data_dir)
+    write_table(A.normalized_accounts(read_accounts(spark, data_dir)), target)
+    return spark.read.parquet(target)
+
+
+# --- movements between states ---------------------------------------------------
+
+
+def band_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts and balances per (state on the previous month end, state on the report day)."""
+    return TR.transition_matrix(read_snapshot(spark, data_dir), PREVIOUS_DAY, REPORT_DAY)
+
+
+def newly_dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts in bands A to C on the previous month end and in band D on the report day."""
+    return TR.newly_dormant(read_snapshot(spark, data_dir), PREVIOUS_DAY, REPORT_DAY)
+
+
+def reactivated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts in band D on the previous month end and back in band A on the report day."""
+    return TR.reactivated(read_snapshot(spark, data_dir), PREVIOUS_DAY, REPORT_DAY)
+
+
+def dormancy_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For accounts in band D on the report day, how many consecutive snapshot dates they have been there."""
+    return TR.dormancy_streaks(read_snapshot(spark, data_dir), REPORT_DAY)
