@@ -16,6 +16,14 @@ from idlefunds.session import work_folder
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Overwrite ``path`` (only the produced partitions when ``partition_by`` is given).
+
+    Rows are rebalanced on the partition column first: adaptive execution
+    then packs small partitions into few files and splits large ones across
+    tasks, instead of every task writing a file into every partition.
+    """
+    if partition_by:
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(partition_by)

@@ -18,13 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlefunds.functions.bands import load_band_set
+from idlefunds.functions.dates import end_of_day
+from idlefunds.operators.dedup import final_ledger_versions
+from idlefunds.operators.ledger import build_snapshots, last_activity, posted_ledger, snapshot_dates
+from idlefunds.plans import ledger_jobs as L
+from idlefunds.session import work_folder
+from idlefunds.sources.schemas import DERIVED_SNAPSHOT
 from idlefunds.operators.dedup import latest_snapshot_rows
 from idlefunds.plans import report as R
 from idlefunds.plans import snapshot_audits as A
 from idlefunds.plans import transitions as TR
 from idlefunds.plans.tables_out import job_folder, write_table
 from idlefunds.plans import snapshot_views as V
-from idlefunds.sources.tables import read_accounts, read_band_sets, read_snapshot
+from idlefunds.sources.tables import read_accounts, read_band_sets, read_ledger, read_snapshot
 
 REPORT_DAY = "2022-05-29"
 PREVIOUS_DAY = "2022-04-30"
@@ -215,3 +221,77 @@ def reactivated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def dormancy_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For accounts in band D on the report day, how many consecutive snapshot dates they have been there."""
     return TR.dormancy_streaks(read_snapshot(spark, data_dir), REPORT_DAY)
+
+
+# --- the ledger -------------------------------------------------------------------
+
+
+def _posted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return posted_ledger(final_ledger_versions(read_ledger(spark, data_dir)))
+
+
+def transactions_ingest_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the raw feed into a current ledger table (one final version per transaction) plus quarantine."""
+    target = job_folder(spark, "ledger", data_dir)
+    return L.ingest_ledger(read_ledger(spark, data_dir), f"{target}/current", f"{target}/quarantine")
+
+
+def daily_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posted money movement per day and transaction type."""
+    return L.daily_totals(_posted(spark, data_dir))
+
+
+def last_activity_from_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, the last posted transaction and posted count as of the end of the report day."""
+    return last_activity(_posted(spark, data_dir), REPORT_DAY)
+
+
+def late_transactions_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transaction day, deliveries that arrived more than a day late."""
+    return L.late_deliveries(read_ledger(spark, data_dir))
+
+
+def orphan_transactions_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ledger money booked to no account or to accounts missing from the register."""
+    return L.orphan_transactions(read_ledger(spark, data_dir), read_accounts(spark, data_dir))
+
+
+def longest_inactivity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, the longest quiet period in its posted history up to the report day."""
+    return L.inactivity_gaps(_posted(spark, data_dir), REPORT_DAY)
+
+
+def build_balance_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the snapshot for every delivered snapshot date from the register and ledger; write it by date."""
+    dates = snapshot_dates(read_snapshot(spark, data_dir))
+    derived = build_snapshots(read_accounts(spark, data_dir), _posted(spark, data_dir), dates)
+    target = job_folder(spark, "derived_snapshot", data_dir)
+    write_table(derived, target, partition_by="balance_date")
+    return spark.read.parquet(target).select(*DERIVED_SNAPSHOT.fieldNames())
+
+
+def build_balance_snapshot_as_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report day's derived snapshot as known at the end of that day (later deliveries ignored)."""
+    ledger = read_ledger(spark, data_dir).where(F.col("ingested_at") < end_of_day(REPORT_DAY))
+    posted = posted_ledger(final_ledger_versions(ledger))
+    return build_snapshots(read_accounts(spark, data_dir), posted, [REPORT_DAY])
+
+
+def balance_by_inactivity_from_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: derive the report day's snapshot from the ledger, then report on it."""
+    derived = build_snapshots(read_accounts(spark, data_dir), _posted(spark, data_dir), [REPORT_DAY])
+    return R.inactivity_report(derived, REPORT_DAY)
+
+
+def snapshot_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts whose delivered report-day snapshot row differs from the ledger-derived one."""
+    derived = build_snapshots(read_accounts(spark, data_dir), _posted(spark, data_dir), [REPORT_DAY])
+    return L.reconcile(read_snapshot(spark, data_dir), derived, REPORT_DAY)
+
+
+def snapshot_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll the derived snapshot forward one day at a time through May 2022, persisting each day."""
+    target = work_folder(spark, "rollforward", fresh=True)
+    return L.roll_forward(
+        spark, read_accounts(spark, data_dir), _posted(spark, data_dir), "2022-04-30", "2022-05-31", target
+    )
