@@ -22,15 +22,25 @@ from idlefunds.functions.dates import end_of_day
 from idlefunds.operators.dedup import final_ledger_versions
 from idlefunds.operators.ledger import build_snapshots, last_activity, posted_ledger, snapshot_dates
 from idlefunds.plans import ledger_jobs as L
+from idlefunds.plans import publish as P
+from idlefunds.streaming import jobs as S
 from idlefunds.session import work_folder
-from idlefunds.sources.schemas import DERIVED_SNAPSHOT
+from idlefunds.sources.schemas import DERIVED_SNAPSHOT, SNAPSHOT
 from idlefunds.operators.dedup import latest_snapshot_rows
 from idlefunds.plans import report as R
 from idlefunds.plans import snapshot_audits as A
 from idlefunds.plans import transitions as TR
 from idlefunds.plans.tables_out import job_folder, write_table
 from idlefunds.plans import snapshot_views as V
-from idlefunds.sources.tables import read_accounts, read_band_sets, read_ledger, read_snapshot
+from idlefunds.sources.tables import (
+    LEDGER_TABLE,
+    SNAPSHOT_TABLE,
+    read_accounts,
+    read_band_sets,
+    read_ledger,
+    read_snapshot,
+    table_path,
+)
 
 REPORT_DAY = "2022-05-29"
 PREVIOUS_DAY = "2022-04-30"
@@ -295,3 +305,65 @@ def snapshot_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.roll_forward(
         spark, read_accounts(spark, data_dir), _posted(spark, data_dir), "2022-04-30", "2022-05-31", target
     )
+
+
+# --- loads, publishing and streams ---------------------------------------------------
+
+
+def snapshot_load_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load delivered snapshot files under the declared schema into a date-partitioned table."""
+    target = job_folder(spark, "snapshot_loaded", data_dir)
+    return P.load_snapshot_files(
+        spark, table_path(data_dir, SNAPSHOT_TABLE), f"{target}/table", f"{target}/quarantine"
+    )
+
+
+def balance_report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the per-date report for every snapshot date into a date-partitioned report table."""
+    target = job_folder(spark, "report_table", data_dir)
+    return P.publish_report(spark, table_path(data_dir, SNAPSHOT_TABLE), target)
+
+
+def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the snapshot rows into a current-state table keyed by account and date."""
+    work = work_folder(spark, "snapshot_upsert", fresh=True)
+    query = S.snapshot_upsert_stream(
+        spark, data_dir, f"{work}/table", f"{work}/checkpoint", file_pattern=f"{SNAPSHOT_TABLE}.parquet"
+    )
+    S.run_to_end(query)
+    return spark.read.parquet(f"{work}/table").select(*SNAPSHOT.fieldNames())
+
+
+def stream_report_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the snapshot rows and keep the per-date report table current."""
+    work = work_folder(spark, "report_stream", fresh=True)
+    query = S.report_by_date_stream(
+        spark, data_dir, f"{work}/report", f"{work}/checkpoint", file_pattern=f"{SNAPSHOT_TABLE}.parquet"
+    )
+    S.run_to_end(query)
+    return S.read_report_table(spark, f"{work}/report")
+
+
+def stream_daily_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the ledger feed and keep per-day, per-type posted totals current."""
+    work = work_folder(spark, "ledger_totals_stream", fresh=True)
+    query = S.ledger_changes_stream(
+        spark,
+        data_dir,
+        f"{work}/changes",
+        f"{work}/checkpoint",
+        totals=f"{work}/totals",
+        file_pattern=f"{LEDGER_TABLE}.parquet",
+    )
+    S.run_to_end(query)
+    return S.read_daily_totals(spark, f"{work}/totals")
+
+
+def stream_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the ledger feed and maintain each account's last posted transaction, count and balance."""
+    work = work_folder(spark, "last_activity_stream", fresh=True)
+    query = S.ledger_changes_stream(
+        spark, data_dir, f"{work}/changes", f"{work}/checkpoint", file_pattern=f"{LEDGER_TABLE}.parquet"
+    )
+    S.run_to_end(query)
+    return S.last_activity_from_changes(spark.read.parquet(f"{work}/changes"))
