@@ -21,6 +21,7 @@ from idlefunds.functions.bands import load_band_set
 from idlefunds.functions.dates import end_of_day
 from idlefunds.operators.dedup import final_ledger_versions
 from idlefunds.operators.ledger import build_snapshots, last_activity, posted_ledger, snapshot_dates
+from idlefunds.plans import dormancy_model as DM
 from idlefunds.plans import ledger_jobs as L
 from idlefunds.plans import publish as P
 from idlefunds.streaming import jobs as S
@@ -367,3 +368,14 @@ def stream_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     S.run_to_end(query)
     return S.last_activity_from_changes(spark.read.parquet(f"{work}/changes"))
+
+
+# --- dormancy risk ------------------------------------------------------------------
+
+
+def dormancy_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on accounts active and funded on 2021-11-30 (label: out of band A on the report day), score the report day."""
+    snapshot, accounts = read_snapshot(spark, data_dir), read_accounts(spark, data_dir)
+    posted = _posted(spark, data_dir)
+    model, auc = DM.train(snapshot, posted, accounts, anchor="2021-11-30", label_day=REPORT_DAY)
+    return DM.score(model, snapshot, posted, accounts, REPORT_DAY, held_out_auc=auc)
