@@ -9,9 +9,10 @@ Deriving snapshots. A snapshot for date D holds, per register account opened
 by the end of D, the exact sum of its posted amounts created by the end of D
 and its latest such transaction. Activity is aggregated per (account, day)
 first, which collapses hot accounts (one settlement account may carry a large
-share of all rows) inside each task before anything is shuffled. Each day is
-then assigned to the first snapshot date on or after it, and a running sum per
-account over the snapshot dates gives every date's state. Per-account window
+share of all rows) inside each task before anything is shuffled. Each
+posting is assigned to the first snapshot date on or after its day (a
+broadcast calendar lookup), and a running sum per account over the snapshot
+dates gives every date's state. Per-account window
 partitions hold at most one row per snapshot date.
 """
 
@@ -34,6 +35,15 @@ POSTED = "posted"
 MAX_SNAPSHOT_DATES = 100_000
 
 
+# Columns the balance and activity jobs use; projecting them before version
+# resolution keeps free text (descriptions) out of the scan and the shuffle.
+BALANCE_COLUMNS = ("transaction_id", "fox_id", "created_at", "amount", "transaction_type", "status", "ingested_at")
+
+
+def balance_columns(ledger: DataFrame) -> DataFrame:
+    return ledger.select(*BALANCE_COLUMNS)
+
+
 def posted_ledger(final_versions: DataFrame) -> DataFrame:
     """Final versions that count towards balances."""
     return final_versions.where(
@@ -67,6 +77,23 @@ def _date_array(dates: Sequence[dt.date]) -> Column:
     return F.array(*[F.lit(d) for d in dates])
 
 
+# The calendar that maps posting days to snapshot dates has one row per day
+# of the snapshot span; it is broadcast, so its size is checked first.
+MAX_CALENDAR_DAYS = 100_000
+
+
+def snapshot_calendar(spark, dates: Sequence[dt.date]) -> DataFrame:
+    """One row per day in (first date, last date]: the first snapshot date on or after it."""
+    first, last = dates[0], dates[-1]
+    span = (last - first).days
+    if span > MAX_CALENDAR_DAYS:
+        raise ValueError(f"snapshot dates span more than {MAX_CALENDAR_DAYS} days")
+    day = F.date_add(F.lit(first), (F.col("id") + 1).cast("int"))
+    return spark.range(span).select(
+        day.alias("day"), F.element_at(F.filter(_date_array(dates), lambda d: d >= day), 1).alias("balance_date")
+    )
+
+
 def build_snapshots(accounts: DataFrame, posted: DataFrame, dates: Sequence[str | dt.date]) -> DataFrame:
     """One row per (register account opened by the end of D, D) for each snapshot date D.
 
@@ -80,31 +107,34 @@ def build_snapshots(accounts: DataFrame, posted: DataFrame, dates: Sequence[str
         raise ValueError("at least one snapshot date is required")
     if len(dates) > MAX_SNAPSHOT_DATES:
         raise ValueError(f"more than {MAX_SNAPSHOT_DATES} snapshot dates")
-    date_array = _date_array(dates)
-
-    activity = daily_activity(posted)
-    first_date_on_or_after = F.try_element_at(F.filter(date_array, lambda d: d >= F.col("day")), F.lit(1))
+    first, last = dates[0], dates[-1]
+
+    # Each posting goes to the first snapshot date on or after its day: days
+    # up to the first date map to it, later days through the broadcast
+    # calendar, days after the last date are not needed.
+    calendar = F.broadcast(snapshot_calendar(posted.sparkSession, dates))
+    postings = posted.select("fox_id", "created_at", "amount", F.to_date("created_at").alias("day")).where(
+        F.col("day") <= F.lit(last)
+    )
+    early = postings.where(F.col("day") <= F.lit(first)).withColumn("balance_date", F.lit(first))
+    later = postings.where(F.col("day") > F.lit(first)).join(calendar, "day")
     per_date = (
-        activity.select("fox_id", first_date_on_or_after.alias("balance_date"), "amount", "last_at")
-        .where(F.col("balance_date").isNotNull())
+        early.unionByName(later)
         .groupBy("fox_id", "balance_date")
-        .agg(F.sum("amount").alias("amount"), F.max("last_at").alias("last_at"))
+        .agg(F.sum("amount").cast(M.MONEY_SUM).alias("amount"), F.max("created_at").alias("last_at"))
     )
     register = accounts.where(F.col("fox_id").isNotNull()).select(
         "fox_id", F.to_date("created_at").alias("opened")
     )
     grid = register.select(
         "fox_id",
-        F.explode(F.filter(date_array, lambda d: d >= F.col("opened"))).alias("balance_date"),
+        F.explode(F.filter(_date_array(dates), lambda d: d >= F.col("opened"))).alias("balance_date"),
         F.lit(True).alias("listed"),
     )
-    # Both sides are clustered by account; the join on (account, date) and the
-    # per-account window below then need no further shuffle.
-    joined = grid.repartition("fox_id").join(
-        per_date.join(register.select("fox_id"), "fox_id", "left_semi").repartition("fox_id"),
-        ["fox_id", "balance_date"],
-        "full",
-    )
+    # Both sides are clustered by account, so the join on (account, date) and
+    # the per-account running sums need no further shuffle. Per-date rows of
+    # accounts missing from the register find no grid row and are dropped.
+    joined = grid.repartition("fox_id").join(per_date.repartition("fox_id"), ["fox_id", "balance_date"], "full")
     upto = Window.partitionBy("fox_id").orderBy("balance_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = joined.select(
         "fox_id",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from idlefunds.functions.bands import load_band_set
 from idlefunds.functions.dates import end_of_day
 from idlefunds.operators.dedup import final_ledger_versions
-from idlefunds.operators.ledger import build_snapshots, last_activity, posted_ledger, snapshot_dates
+from idlefunds.operators.ledger import balance_columns, build_snapshots, last_activity, posted_ledger, snapshot_dates
 from idlefunds.plans import dormancy_model as DM
 from idlefunds.plans import ledger_jobs as L
 from idlefunds.plans import publish as P
@@ -238,7 +238,7 @@ def dormancy_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _posted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return posted_ledger(final_ledger_versions(read_ledger(spark, data_dir)))
+    return posted_ledger(final_ledger_versions(balance_columns(read_ledger(spark, data_dir))))
 
 
 def transactions_ingest_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +264,7 @@ def late_transactions_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_transactions_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger money booked to no account or to accounts missing from the register."""
-    return L.orphan_transactions(read_ledger(spark, data_dir), read_accounts(spark, data_dir))
+    return L.orphan_transactions(balance_columns(read_ledger(spark, data_dir)), read_accounts(spark, data_dir))
 
 
 def longest_inactivity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,7 +283,7 @@ def build_balance_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_balance_snapshot_as_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report day's derived snapshot as known at the end of that day (later deliveries ignored)."""
-    ledger = read_ledger(spark, data_dir).where(F.col("ingested_at") < end_of_day(REPORT_DAY))
+    ledger = balance_columns(read_ledger(spark, data_dir)).where(F.col("ingested_at") < end_of_day(REPORT_DAY))
     posted = posted_ledger(final_ledger_versions(ledger))
     return build_snapshots(read_accounts(spark, data_dir), posted, [REPORT_DAY])
 
