@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from idlefunds.functions.bands import ACTIVE_LABEL, band_label
 from idlefunds.functions.dates import as_date, date_literal, end_of_day
 from idlefunds.operators.dedup import latest_snapshot_rows
+from idlefunds.session import ensure_checkpoint_dir
 
 NUMERIC_FEATURES = (
     "days_inactive",
@@ -132,6 +133,7 @@ def train(
 ) -> tuple[PipelineModel, float]:
     """Fit the model on accounts active and funded on ``anchor``; return it and its held-out AUC."""
     examples = features_at(snapshot, posted, accounts, anchor).join(labels_at(snapshot, label_day), "fox_id")
+    ensure_checkpoint_dir(snapshot.sparkSession)
     examples = examples.withColumn("held_out", _held_out(held_out_share)).checkpoint()
     model = _pipeline().fit(examples.where(~F.col("held_out")))
     test = model.transform(examples.where(F.col("held_out")))

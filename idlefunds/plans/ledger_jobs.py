@@ -13,6 +13,7 @@ from idlefunds.functions.dates import as_date, date_literal, days_since, end_of_
 from idlefunds.operators.dedup import final_ledger_versions, latest_snapshot_rows
 from idlefunds.operators.ledger import POSTED, build_snapshots, daily_activity, posted_ledger
 from idlefunds.plans.tables_out import write_table
+from idlefunds.session import ensure_checkpoint_dir
 
 
 def ingest_ledger(ledger: DataFrame, target: str, quarantine: str) -> DataFrame:
@@ -23,6 +24,7 @@ def ingest_ledger(ledger: DataFrame, target: str, quarantine: str) -> DataFrame:
     replaced on rerun, never appended to, so reruns and restarts do not
     duplicate transactions.
     """
+    ensure_checkpoint_dir(ledger.sparkSession)
     final = final_ledger_versions(ledger).checkpoint()
     reason = F.when(F.col("fox_id").isNull(), F.lit("null_fox_id")).when(
         F.col("amount").isNull(), F.lit("null_amount")

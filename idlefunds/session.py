@@ -35,19 +35,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-written tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Taken from the context's checkpoint folder or ``spark.checkpoint.dir``.
     Only when neither is set, as in a local test, a fresh local folder is
     created and registered.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        return conf_dir.rstrip("/")
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
-    local = tempfile.mkdtemp(prefix="idlefunds-ckpt-")
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    if not conf_dir:
+        conf_dir = tempfile.mkdtemp(prefix="idlefunds-ckpt-")
+    spark.sparkContext.setCheckpointDir(conf_dir)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure ``DataFrame.checkpoint()`` has a folder to write to (see :func:`checkpoint_root`)."""
+    checkpoint_root(spark)
 
 
 def work_folder(spark: SparkSession, name: str, fresh: bool = False) -> str:

@@ -20,6 +20,7 @@ from idlefunds.operators.dedup import latest_snapshot_rows
 from idlefunds.plans.report import band_aggregates, finish_report, labelled_rows
 from idlefunds.plans.tables_out import write_table
 from idlefunds.sources import schemas
+from idlefunds.session import ensure_checkpoint_dir
 from idlefunds.streaming.tables import merge_partitions
 
 REPORT_COLUMNS = ("balance_date", "categoria", "total_usuarios", "usuarios_com_saldo", "saldo_total", "saldo_medio")
@@ -224,6 +225,7 @@ def ledger_changes_stream(
     stream = _file_stream(spark, source, schemas.LEDGER, max_files_per_trigger, file_pattern)
 
     def record(touched: DataFrame, batch_id: int) -> None:
+        ensure_checkpoint_dir(spark)
         changes = version_changes(touched).withColumn("batch_id", F.lit(batch_id).cast(T.LongType())).checkpoint()
         months = [r["created_month"] for r in changes.select("created_month").distinct().collect()]
         if not months:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlefunds.plans.tables_out import write_table
+from idlefunds.session import ensure_checkpoint_dir
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
@@ -39,21 +40,13 @@ def merge_partitions(
     columns = batch.columns
     current = read_if_exists(spark, target)
     if current is not None:
-        touched = batch.select(partition_by).distinct()
-        existing = current.join(touched, partition_by, "left_semi").select(*columns)
+        # The touched partition values (dates) are few; as literals they prune
+        # the read to exactly those partitions.
+        touched = [r[0] for r in batch.select(partition_by).distinct().collect()]
+        existing = current.where(F.col(partition_by).isin(touched)).select(*columns)
         batch = batch.unionByName(existing)
+    ensure_checkpoint_dir(spark)
     merged = reduce(batch).select(*columns).checkpoint()
     write_table(merged, target, partition_by=partition_by)
 
 
-def replace_partitions(rows: DataFrame, target: str, partition_by: str) -> None:
-    """Overwrite the partitions present in ``rows`` (materialized first, see module notes)."""
-    write_table(rows.checkpoint(), target, partition_by=partition_by)
-
-
-def none_if_empty(df: DataFrame) -> DataFrame | None:
-    return None if df.isEmpty() else df
-
-
-def batch_column(batch_id: int):
-    return F.lit(batch_id).cast("long")
