@@ -194,7 +194,7 @@ def roll_forward(
                 F.greatest("max_transaction_created_at", "last_at").alias("max_transaction_created_at"),
                 F.lit(day).alias("balance_date"),
             )
-            write_table(step, state_path, partition_by="balance_date")
+            write_table(step, state_path, partition_by="balance_date", rebalance=False)
             state = _read_state(spark, state_path, day)
     out = spark.read.parquet(state_path).where(F.col("balance_date").isin(days))
     return out.where(F.col("opened") <= F.col("balance_date")).select(

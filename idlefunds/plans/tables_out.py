@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from idlefunds.session import work_folder
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_table(df: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = True) -> None:
     """Overwrite ``path`` (only the produced partitions when ``partition_by`` is given).
 
     Rows are rebalanced on the partition column first: adaptive execution
     then packs small partitions into few files and splits large ones across
-    tasks, instead of every task writing a file into every partition.
+    tasks, instead of every task writing a file into every partition. A
+    write known to produce one partition value skips this (``rebalance=False``).
     """
-    if partition_by:
+    if partition_by and rebalance:
         df = df.hint("rebalance", partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
