@@ -157,7 +157,7 @@ def ledger_versions(ledger_stream: DataFrame) -> DataFrame:
     Each delivery is tagged with its micro-batch time (``current_timestamp``
     is fixed per batch in a streaming query, and replayed batches keep it).
     In update mode a batch emits only the transactions it touched. The list
-    per transaction holds its deliveries (a few versions and any replays).
+    per transaction holds one entry per distinct version.
     """
     delivery = F.struct(
         F.current_timestamp().alias("seen_at"),
@@ -169,7 +169,11 @@ def ledger_versions(ledger_stream: DataFrame) -> DataFrame:
         "amount",
         "transaction_type",
     )
-    tagged = ledger_stream.select("transaction_id", delivery.alias("delivery"))
+    # Rows equal in (transaction_id, status) are copies: dropping repeats first
+    # keeps each list to one entry per distinct version, however often a
+    # delivery is replayed.
+    distinct_versions = ledger_stream.dropDuplicates(["transaction_id", "status"])
+    tagged = distinct_versions.select("transaction_id", delivery.alias("delivery"))
     return tagged.groupBy("transaction_id").agg(F.collect_list("delivery").alias("deliveries"))
 
 
