@@ -224,10 +224,19 @@ def approx_balance_quantiles(snapshot: DataFrame, day: str | dt.date, accuracy:
 
 
 def report_by_account_attribute(snapshot: DataFrame, accounts: DataFrame, day: str | dt.date, name: str, expr) -> DataFrame:
-    """The report split by one register attribute (NULL for unknown accounts), bigint totals, NULL on zero."""
-    rows = labelled_rows(snapshot, day, keep=("fox_id", "balance"))
-    rows = with_account_attributes(rows, accounts, {name: expr})
-    aggregates = band_aggregates(rows, by=(name,))
+    """The report split by one register attribute (NULL for unknown accounts), bigint totals, NULL on zero.
+
+    Rows are first reduced to one per (account, band) with partial counts and
+    sums, so repeated rows of an account collapse before the join with the
+    register; the per-band measures are then re-added per attribute value.
+    """
+    per_account = band_aggregates(labelled_rows(snapshot, day), by=("fox_id",))
+    rows = with_account_attributes(per_account, accounts, {name: expr})
+    aggregates = rows.groupBy(name, "categoria").agg(
+        F.sum("total_usuarios").cast(T.LongType()).alias("total_usuarios"),
+        F.sum("usuarios_com_saldo").cast(T.LongType()).alias("usuarios_com_saldo"),
+        F.sum("balance_sum").cast(M.MONEY_SUM).alias("balance_sum"),
+    )
     return aggregates.select(
         name,
         "categoria",

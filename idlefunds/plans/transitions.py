@@ -1,9 +1,9 @@
 """How accounts move between inactivity states across snapshot dates.
 
-All jobs start from the latest version of each (account, date) row. The
-snapshot is clustered by account once; the version resolution and every
-per-account step after it reuse that clustering, so comparing two dates costs
-one shuffle of the two dates' rows and no join.
+All jobs start from the latest version of each (account, date) row, then
+gather an account's rows with one aggregation per account: comparing two
+dates needs no join, and an account contributes at most one row per snapshot
+date to any per-account step.
 """
 
 from __future__ import annotations
@@ -25,14 +25,16 @@ UNBANDED = "unbanded"
 
 
 def latest_rows_by_account(snapshot: DataFrame, dates: list[str | dt.date] | None = None) -> DataFrame:
-    """Latest version per (account, date), clustered by account.
+    """Latest version per (account, date).
 
-    ``dates`` restricts the snapshot dates read (pushed to the scan).
+    ``dates`` restricts the snapshot dates read (pushed to the scan). Version
+    resolution aggregates partially before its shuffle, so repeated copies of
+    one row collapse inside each task however many there are.
     """
     rows = snapshot.where(F.col("fox_id").isNotNull() & F.col("balance_date").isNotNull())
     if dates is not None:
         rows = rows.where(F.col("balance_date").isin([as_date(d) for d in dates]))
-    return latest_snapshot_rows(rows.repartition("fox_id"))
+    return latest_snapshot_rows(rows)
 
 
 def banded() -> Column:
