@@ -116,12 +116,12 @@ def build_snapshots(accounts: DataFrame, posted: DataFrame, dates: Sequence[str
     postings = posted.select("fox_id", "created_at", "amount", F.to_date("created_at").alias("day")).where(
         F.col("day") <= F.lit(last)
     )
-    early = postings.where(F.col("day") <= F.lit(first)).withColumn("balance_date", F.lit(first))
-    later = postings.where(F.col("day") > F.lit(first)).join(calendar, "day")
+    bucket = F.when(F.col("day") <= F.lit(first), F.lit(first)).otherwise(F.col("calendar_date"))
     per_date = (
-        early.unionByName(later)
-        .groupBy("fox_id", "balance_date")
+        postings.join(calendar.withColumnRenamed("balance_date", "calendar_date"), "day", "left")
+        .groupBy("fox_id", bucket.alias("balance_date"))
         .agg(F.sum("amount").cast(M.MONEY_SUM).alias("amount"), F.max("created_at").alias("last_at"))
+        .withColumn("listed", F.lit(False))
     )
     register = accounts.where(F.col("fox_id").isNotNull()).select(
         "fox_id", F.to_date("created_at").alias("opened")
@@ -129,14 +129,21 @@ def build_snapshots(accounts: DataFrame, posted: DataFrame, dates: Sequence[str
     grid = register.select(
         "fox_id",
         F.explode(F.filter(_date_array(dates), lambda d: d >= F.col("opened"))).alias("balance_date"),
+        F.lit(None).cast(M.MONEY_SUM).alias("amount"),
+        F.lit(None).cast("timestamp_ntz").alias("last_at"),
         F.lit(True).alias("listed"),
     )
-    # Both sides are clustered by account, so the join on (account, date) and
-    # the per-account running sums need no further shuffle. Per-date rows of
-    # accounts missing from the register find no grid row and are dropped.
-    joined = grid.repartition("fox_id").join(per_date.repartition("fox_id"), ["fox_id", "balance_date"], "full")
-    upto = Window.partitionBy("fox_id").orderBy("balance_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = joined.select(
+    # Activity rows and register rows of an account meet in one window,
+    # activity first on the same date, so running sums read at a register row
+    # cover everything up to its date; no join is needed. Activity of accounts
+    # missing from the register has no register row and is dropped. A window
+    # partition holds at most two rows per snapshot date.
+    upto = (
+        Window.partitionBy("fox_id")
+        .orderBy("balance_date", "listed")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = per_date.unionByName(grid).select(
         "fox_id",
         "balance_date",
         "listed",
