@@ -24,3 +24,19 @@ def test_date_partitioned_snapshot_prunes_partitions(spark, data_root):
     read_snapshot(spark, str(data_root / "sf0.001")).write.partitionBy("balance_date").parquet(out + "/t")
     df = inactivity_report(spark.read.parquet(out + "/t"), "2022-05-29")
     assert "PartitionFilters: [isnotnull(balance_date" in plan_text(df)
+
+
+def test_ledger_jobs_do_not_read_free_text(spark, data_root):
+    from idlefunds import queries
+
+    for job in (queries.daily_ledger_totals, queries.last_activity_from_ledger, queries.build_balance_snapshot_as_loaded):
+        plan = plan_text(job(spark, str(data_root / "sf0.001")))
+        schemas = [part.split("\n")[0] for part in plan.split("ReadSchema")[1:]]
+        assert schemas and all("description" not in s and "channel" not in s for s in schemas)
+
+
+def test_report_aggregates_partially_before_its_shuffle(spark, data_root):
+    df = inactivity_report(read_snapshot(spark, str(data_root / "sf0.01")), "2022-05-29")
+    plan = plan_text(df)
+    assert plan.count("Exchange") == 1
+    assert "partial_count" in plan and "partial_sum" in plan
