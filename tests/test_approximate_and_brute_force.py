@@ -82,3 +82,33 @@ def test_dormancy_model_beats_chance_on_held_out_accounts(spark, data_root):
     assert rows and all(0.0 <= r["dormancy_risk"] <= 1.0 for r in rows)
     assert rows[0]["model_auc"] > 0.6
     assert len({r["fox_id"] for r in rows}) == len(rows)
+
+
+def test_approximate_queries_on_small_built_rows(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from builders import snapshot_rows
+
+    from idlefunds.plans import snapshot_views as V
+
+    day, tx = dt.date(2022, 5, 29), dt.datetime(2022, 5, 1)
+    rows = []
+    for i in range(1, 401):
+        rows.append((i % 150, day, tx, 10, f"{i}.00"))  # repeated ids in band A
+    rows += [(None, day, tx, 10, "7.00"), (5, day, tx, 10, None), (7, day, tx, None, "-3.00"), (8, day, None, 400, "9.00")]
+    df = snapshot_rows(spark, rows)
+    distinct = {r["categoria"]: r for r in V.approx_distinct_users(df, day).collect()}
+    assert distinct["A. Ativos 90 dias"]["rows"] == 401
+    assert abs(distinct["A. Ativos 90 dias"]["distinct_users"] - 150) <= 0.05 * 150
+    assert distinct[None]["rows"] == 1 and distinct[None]["distinct_users"] == 1.0
+    assert "D. 361+ dias inativos" not in distinct
+    quantiles = {r["categoria"]: r for r in V.approx_balance_quantiles(df, day).collect()}
+    band_a = quantiles["A. Ativos 90 dias"]
+    assert band_a["n"] == 401
+    values = sorted([Decimal(i) for i in range(1, 401)] + [Decimal(7)])
+    for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+        target = math.ceil(q * 401)
+        ranks = [i + 1 for i, v in enumerate(values) if v == band_a[col]]
+        assert min(abs(r - target) for r in ranks) <= 0.01 * 401 + 1
+    assert quantiles[None]["p50"] == Decimal("-3.00")
