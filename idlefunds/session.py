@@ -9,8 +9,13 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: ANSI SQL (errors instead of silent wrap-around),
 # adaptive execution (coalesces small shuffles, splits skewed partitions,
-# turns joins into broadcasts when a side proves small at run time).
+# turns joins into broadcasts when a side proves small at run time), and a
+# RocksDB state store so streaming state (one entry per transaction version)
+# lives off the JVM heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
