@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from idlefunds.functions import measures as M
 from idlefunds.functions.dates import as_date, date_literal, days_since, end_of_day
 from idlefunds.operators.dedup import final_ledger_versions, latest_snapshot_rows
-from idlefunds.operators.ledger import POSTED, build_snapshots, daily_activity, posted_ledger
+from idlefunds.operators.ledger import POSTED, daily_activity
 from idlefunds.plans.tables_out import write_table
 from idlefunds.session import ensure_checkpoint_dir
 

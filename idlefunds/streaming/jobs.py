@@ -23,7 +23,7 @@ from idlefunds.sources import schemas
 from idlefunds.session import ensure_checkpoint_dir
 from idlefunds.streaming.tables import merge_partitions
 
-REPORT_COLUMNS = ("balance_date", "categoria", "total_usuarios", "usuarios_com_saldo", "saldo_total", "saldo_medio")
+DATED_REPORT_COLUMNS = ("balance_date", "categoria", "total_usuarios", "usuarios_com_saldo", "saldo_total", "saldo_medio")
 
 
 def _file_stream(
@@ -72,7 +72,7 @@ def snapshot_upsert_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.where(F.col("fox_id").isNotNull() & F.col("balance_date").isNotNull())
         if not keyed.isEmpty():
-            merge_partitions(keyed, target, "balance_date", latest_snapshot_rows)
+            merge_partitions(keyed, target, "balance_date", lambda rows: latest_snapshot_rows(rows.drop("in_batch")))
 
     return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
@@ -105,25 +105,22 @@ def report_by_date_stream(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        updates = finish_report(batch, by=("balance_date",), total_type="bigint", on_zero="null").withColumn(
-            "_fresh", F.lit(1)
-        )
+        updates = finish_report(batch, by=("balance_date",), total_type="bigint", on_zero="null")
+        merge_partitions(updates.select(*DATED_REPORT_COLUMNS), target, "balance_date", _prefer_batch_rows)
 
-        def prefer_fresh(rows: DataFrame) -> DataFrame:
-            return (
-                rows.groupBy("balance_date", "categoria")
-                .agg(F.max_by(F.struct(*REPORT_COLUMNS[2:]), F.col("_fresh")).alias("r"))
-                .select("balance_date", "categoria", *[F.col(f"r.{c}").alias(c) for c in REPORT_COLUMNS[2:]])
-                .withColumn("_fresh", F.lit(0))
-            )
+    return _start(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 
-        merge_partitions(updates.select(*REPORT_COLUMNS, "_fresh"), target, "balance_date", prefer_fresh)
 
-    return _start(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
+def _prefer_batch_rows(rows: DataFrame) -> DataFrame:
+    """Per (date, band): the batch's new totals when present, else the stored ones."""
+    measures = DATED_REPORT_COLUMNS[2:]
+    return rows.groupBy("balance_date", "categoria").agg(
+        *[F.max_by(c, F.col("in_batch")).alias(c) for c in measures]
+    )
 
 
 def read_report_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*REPORT_COLUMNS)
+    return spark.read.parquet(target).select(*DATED_REPORT_COLUMNS)
 
 
 # --- ledger versions as a stream of signed changes ----------------------------------

@@ -35,18 +35,21 @@ def merge_partitions(
     partition_by: str,
     reduce: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Upsert ``batch`` into ``target``: touched partitions become ``reduce(current ∪ batch)``."""
+    """Upsert ``batch`` into ``target``: touched partitions become ``reduce(current ∪ batch)``.
+
+    ``reduce`` receives the union with a boolean ``in_batch`` column (true for
+    the batch's rows) and returns rows with the batch's columns.
+    """
     spark = batch.sparkSession
     columns = batch.columns
+    rows = batch.withColumn("in_batch", F.lit(True))
     current = read_if_exists(spark, target)
     if current is not None:
         # The touched partition values (dates) are few; as literals they prune
         # the read to exactly those partitions.
         touched = [r[0] for r in batch.select(partition_by).distinct().collect()]
         existing = current.where(F.col(partition_by).isin(touched)).select(*columns)
-        batch = batch.unionByName(existing)
+        rows = rows.unionByName(existing.withColumn("in_batch", F.lit(False)))
     ensure_checkpoint_dir(spark)
-    merged = reduce(batch).select(*columns).checkpoint()
+    merged = reduce(rows).select(*columns).checkpoint()
     write_table(merged, target, partition_by=partition_by)
-
-
