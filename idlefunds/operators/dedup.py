@@ -1,35 +1,42 @@
 """Resolving repeated deliveries to one current row per key.
 
-Both resolutions are a single ``groupBy`` with ``max_by`` over a ranking
-struct: no window sort, and Spark's partial aggregation drops losing versions
-before the shuffle. Keys here (account and date, or transaction id) carry a
-handful of versions each, so no group can grow unbounded.
+Both resolutions rank the rows of a key and keep the first. Written as
+``row_number() == 1`` over a window, Spark plans a partial group limit before
+the shuffle (each task keeps one row per key), so repeated copies of a row,
+however many, collapse inside each task before anything moves; the final
+limit after the shuffle picks the winner. Rows tied on every ranking column
+are identical, so the choice is deterministic.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SNAPSHOT_KEY = ("fox_id", "balance_date")
 
 
+def first_per_key(rows: DataFrame, key: tuple[str, ...], ranking: list[Column]) -> DataFrame:
+    """The first row of each ``key`` under ``ranking``, all columns kept."""
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*ranking))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
 def latest_snapshot_rows(snapshot: DataFrame) -> DataFrame:
     """One current row per (fox_id, balance_date).
 
     Rows with a NULL key part are dropped. The winner has the greatest
     ``loaded_at``; ties go to the greatest balance, then last-transaction time,
-    then ``days_inactive``, NULL ranking lowest in each. Rows tied on all of
-    these are identical, so the choice is deterministic.
+    then ``days_inactive``, NULL ranking lowest in each.
     """
-    columns = snapshot.columns
-    rank = F.struct("loaded_at", "balance", "max_transaction_created_at", "days_inactive")
-    return (
-        snapshot.where(F.col("fox_id").isNotNull() & F.col("balance_date").isNotNull())
-        .groupBy(*SNAPSHOT_KEY)
-        .agg(F.max_by(F.struct(*[c for c in columns if c not in SNAPSHOT_KEY]), rank).alias("_row"))
-        .select(*[F.col(c) if c in SNAPSHOT_KEY else F.col(f"_row.{c}").alias(c) for c in columns])
-    )
+    ranking = [
+        F.col("loaded_at").desc_nulls_last(),
+        F.col("balance").desc_nulls_last(),
+        F.col("max_transaction_created_at").desc_nulls_last(),
+        F.col("days_inactive").desc_nulls_last(),
+    ]
+    keyed = snapshot.where(F.col("fox_id").isNotNull() & F.col("balance_date").isNotNull())
+    return first_per_key(keyed, SNAPSHOT_KEY, ranking)
 
 
 def final_ledger_versions(ledger: DataFrame) -> DataFrame:
@@ -39,14 +46,9 @@ def final_ledger_versions(ledger: DataFrame) -> DataFrame:
     arrived at the same time a settled status beats ``pending``, then the
     alphabetically greatest status wins. Exact replays collapse to one row.
     """
-    columns = ledger.columns
-    rank = F.struct(
-        "ingested_at",
-        (F.col("status") != F.lit("pending")).alias("settled"),
-        "status",
-    )
-    return (
-        ledger.groupBy("transaction_id")
-        .agg(F.max_by(F.struct(*[c for c in columns if c != "transaction_id"]), rank).alias("_row"))
-        .select(*[F.col(c) if c == "transaction_id" else F.col(f"_row.{c}").alias(c) for c in columns])
-    )
+    ranking = [
+        F.col("ingested_at").desc_nulls_last(),
+        (F.col("status") != F.lit("pending")).desc_nulls_last(),
+        F.col("status").desc_nulls_last(),
+    ]
+    return first_per_key(ledger, ("transaction_id",), ranking)
