@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it gives the same rows as DuckDB on the same tables."""
+"""Every job that has DuckDB SQL beside it gives the same rows as that SQL on the same tables."""
 
 import pytest
 from oracle import SQL_DIR, assert_same_rows, duckdb_rows
@@ -12,7 +12,7 @@ FOLDERS = ("sf0.01", "odd")
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_reference_sql(spark, data_root, name, folder):
+def test_job_matches_its_sql(spark, data_root, name, folder):
     data_dir = data_root / folder
     job = getattr(queries, name, None) or getattr(building_blocks, name)
     df = job(spark, str(data_dir))
