@@ -83,6 +83,12 @@ def balance_by_inactivity_custom_bands(spark: SparkSession, data_dir: str) -> Da
     return R.inactivity_report(read_snapshot(spark, data_dir), REPORT_DAY, bands=bands)
 
 
+def balance_by_inactivity_monthly_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report with the bands of the configured 'monthly' band set, for month-by-month follow-up."""
+    bands = load_band_set(read_band_sets(spark, data_dir), "monthly")
+    return R.inactivity_report(read_snapshot(spark, data_dir), REPORT_DAY, bands=bands, on_zero="null")
+
+
 def balance_by_inactivity_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report over the snapshot resolved to each account's latest delivered version."""
     return R.inactivity_report(latest_snapshot_rows(read_snapshot(spark, data_dir)), REPORT_DAY)
