@@ -245,3 +245,22 @@ def report_by_account_attribute(snapshot: DataFrame, accounts: DataFrame, day: s
         M.rounded_total("balance_sum", "bigint").alias("saldo_total"),
         M.balance_per_funded_user("balance_sum", "usuarios_com_saldo", "null").alias("saldo_medio"),
     )
+
+
+def dormant_balance_by_region(snapshot: DataFrame, accounts: DataFrame, label: str = DORMANT_LABEL) -> DataFrame:
+    """Per snapshot date and home region: users and exact money in band ``label``.
+
+    Band rows are reduced to one per (account, date) before the register join,
+    so repeated rows and hot accounts collapse inside each task; rows without
+    an account id (or with an unknown one) report under a NULL region.
+    """
+    in_band = eligible_rows(snapshot, None).where(band_label("days_inactive", DEFAULT_BANDS) == F.lit(label))
+    per_account = in_band.groupBy("fox_id", "balance_date").agg(
+        M.count_users("fox_id").alias("users"),
+        M.sum_balance("balance").alias("money"),
+    )
+    located = with_account_attributes(per_account, accounts, {"home_region": F.col("home_region")})
+    return located.groupBy("balance_date", "home_region").agg(
+        F.sum("users").cast(T.LongType()).alias("dormant_users"),
+        M.sum_or_zero(F.col("money")).alias("dormant_balance"),
+    )

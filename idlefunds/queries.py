@@ -162,6 +162,11 @@ def dormant_balance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.dormant_balance_trend(read_snapshot(spark, data_dir))
 
 
+def dormant_balance_by_region_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Band-D users and money per snapshot date and home region, for regional follow-up of idle money."""
+    return V.dormant_balance_by_region(read_snapshot(spark, data_dir), read_accounts(spark, data_dir))
+
+
 def top_dormant_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 largest band-D balances on the report day."""
     return V.top_dormant_balances(read_snapshot(spark, data_dir), REPORT_DAY)
