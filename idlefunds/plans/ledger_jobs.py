@@ -151,9 +151,9 @@ def roll_forward(
 ) -> DataFrame:
     """Daily snapshots from ``start`` + 1 through ``end``, each from the previous day's state.
 
-    The state as of ``start`` comes from the ledger directly; each step adds
-    the day's postings (pre-aggregated once per account and day) to the
-    previous state. Every day's state is written to ``target`` before the
+    The ledger is read once and reduced to per (account, day) activity; the
+    state as of ``start`` sums the days up to it, and each step adds one
+    day's activity to the previous state. Every day's state is written to ``target`` before the
     next step reads it back, so lineage stays one step deep; a day's partition
     becomes visible only when its write commits, so a rerun finds the finished
     days there and resumes after the last one. The state
@@ -172,17 +172,16 @@ def roll_forward(
     pending = [d for d in days if d not in done]
     if pending:
         resume_from = max([d for d in done if d < pending[0]], default=None)
+        # One pass over the ledger: per (account, day) activity up to ``end``,
+        # checkpointed; the starting state and each day's postings come from it.
+        ensure_checkpoint_dir(spark)
+        daily = daily_activity(posted.where(F.col("created_at") < end_of_day(end))).checkpoint()
         if resume_from is None:
-            state = _initial_state(register, posted, start)
+            state = _initial_state(register, daily, start)
         else:
             state = _read_state(spark, state_path, resume_from)
-        activity = daily_activity(
-            posted.where(
-                (F.col("created_at") >= end_of_day(start)) & (F.col("created_at") < end_of_day(end))
-            )
-        ).join(register.select("fox_id"), "fox_id", "left_semi")
         activity_path = f"{target}/activity"
-        write_table(activity, activity_path, partition_by="day")
+        write_table(daily.where(F.col("day") > F.lit(start)), activity_path, partition_by="day")
         for day in pending:
             todays = spark.read.parquet(activity_path).where(F.col("day") == F.lit(day)).select(
                 "fox_id", "amount", "last_at"
@@ -206,11 +205,12 @@ def roll_forward(
     )
 
 
-def _initial_state(register: DataFrame, posted: DataFrame, start: dt.date) -> DataFrame:
+def _initial_state(register: DataFrame, daily: DataFrame, start: dt.date) -> DataFrame:
+    """Register accounts with their totals up to the end of ``start`` (from per-day activity)."""
     totals = (
-        posted.where(F.col("created_at") < end_of_day(start))
+        daily.where(F.col("day") <= F.lit(start))
         .groupBy("fox_id")
-        .agg(F.sum("amount").cast(M.MONEY_SUM).alias("balance"), F.max("created_at").alias("max_transaction_created_at"))
+        .agg(F.sum("amount").cast(M.MONEY_SUM).alias("balance"), F.max("last_at").alias("max_transaction_created_at"))
     )
     return register.join(totals, "fox_id", "left").select(
         "fox_id",

@@ -25,7 +25,7 @@ from idlefunds.plans import dormancy_model as DM
 from idlefunds.plans import ledger_jobs as L
 from idlefunds.plans import publish as P
 from idlefunds.streaming import jobs as S
-from idlefunds.session import work_folder
+from idlefunds.session import ensure_checkpoint_dir, work_folder
 from idlefunds.sources.schemas import DERIVED_SNAPSHOT, SNAPSHOT
 from idlefunds.operators.dedup import latest_snapshot_rows
 from idlefunds.plans import report as R
@@ -387,6 +387,13 @@ def stream_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def dormancy_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on accounts active and funded on 2021-11-30 (label: out of band A on the report day), score the report day."""
     snapshot, accounts = read_snapshot(spark, data_dir), read_accounts(spark, data_dir)
-    posted = _posted(spark, data_dir)
+    # Training and scoring both read the posted ledger of the year before
+    # their day; resolving versions once and checkpointing that window keeps
+    # the ledger to a single pass.
+    ensure_checkpoint_dir(spark)
+    window = (F.col("created_at") >= F.lit("2020-12-01").cast("timestamp_ntz")) & (
+        F.col("created_at") < end_of_day(REPORT_DAY)
+    )
+    posted = _posted(spark, data_dir).where(window).checkpoint()
     model, auc = DM.train(snapshot, posted, accounts, anchor="2021-11-30", label_day=REPORT_DAY)
     return DM.score(model, snapshot, posted, accounts, REPORT_DAY, held_out_auc=auc)
