@@ -7,6 +7,9 @@
 
 Run it with ``spark-submit`` on a cluster (the session comes from the
 submitting environment) or with plain ``python`` for a local session.
+``--input-gib N`` (before the command) sizes scan splits and shuffle
+partitions for about N GiB of input; ``--task-slots`` overrides the core
+count taken from the session.
 """
 
 from __future__ import annotations
@@ -18,12 +21,15 @@ from pyspark.sql import SparkSession
 from idlefunds.plans.ledger_jobs import ingest_ledger
 from idlefunds.plans.publish import load_snapshot_files, publish_report
 from idlefunds.plans.report import inactivity_report
+from idlefunds.session import apply_partition_sizing
 from idlefunds.sources import schemas
 from idlefunds.sources.tables import read_parquet, read_snapshot
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="idlefunds")
+    parser.add_argument("--input-gib", type=float, default=None, help="approximate input size, to size partitions")
+    parser.add_argument("--task-slots", type=int, default=None, help="cores to plan for (default: the session's)")
     sub = parser.add_subparsers(dest="command", required=True)
     report = sub.add_parser("report", help="print the inactivity report for one day")
     report.add_argument("--tables", required=True)
@@ -48,6 +54,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"idlefunds-{args.command}").getOrCreate()
+    if args.input_gib is not None:
+        apply_partition_sizing(spark, int(args.input_gib * 1024**3), args.task_slots)
     if args.command == "report":
         inactivity_report(
             read_snapshot(spark, args.tables), args.day, total_type=args.total_type, on_zero=args.on_zero

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -25,6 +26,59 @@ RECOMMENDED_CONF = {
 }
 
 
+MIB = 1024 * 1024
+
+# Bounds for the sizing rule below: scan splits between 16 and 256 MiB of
+# Parquet, shuffle partitions of about 128 MiB, and at most 50,000 of them
+# (map tasks x reduce partitions is the number of shuffle blocks).
+MIN_SCAN_SPLIT = 16 * MIB
+MAX_SCAN_SPLIT = 256 * MIB
+SHUFFLE_PARTITION_BYTES = 128 * MIB
+MAX_SHUFFLE_PARTITIONS = 50_000
+
+
+def partition_sizing(input_bytes: int, task_slots: int, shuffled_fraction: float = 1.0) -> dict[str, str]:
+    """Partition settings for a job reading about ``input_bytes`` of Parquet on ``task_slots`` cores.
+
+    - Scan splits (``spark.sql.files.maxPartitionBytes``) are as large as
+      256 MiB, but small enough that the scan runs in at least two waves, so
+      the slots stay busy and a lost executor re-runs small pieces.
+    - ``spark.sql.shuffle.partitions`` is the count adaptive execution starts
+      from: one partition per 128 MiB of shuffled data (``shuffled_fraction``
+      of the input; row-level jobs such as version resolution shuffle about
+      their projected input, the band reports almost nothing), never fewer
+      than two per slot and at most 50,000. Adaptive execution then merges
+      partitions up to the advisory size and splits skewed ones.
+    - Merging follows the advisory size rather than maximum parallelism.
+
+    Streaming state is split by the shuffle-partition count in force when a
+    stream first starts; size it for the state the stream will hold.
+    """
+    if input_bytes < 0 or task_slots < 1 or shuffled_fraction < 0:
+        raise ValueError("input_bytes and shuffled_fraction must be >= 0 and task_slots >= 1")
+    split = min(MAX_SCAN_SPLIT, max(MIN_SCAN_SPLIT, input_bytes // (2 * task_slots)))
+    wanted = math.ceil(input_bytes * shuffled_fraction / SHUFFLE_PARTITION_BYTES)
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(2 * task_slots, wanted))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SHUFFLE_PARTITION_BYTES),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * SHUFFLE_PARTITION_BYTES),
+    }
+
+
+def apply_partition_sizing(
+    spark: SparkSession, input_bytes: int, task_slots: int | None = None, shuffled_fraction: float = 1.0
+) -> dict[str, str]:
+    """Set :func:`partition_sizing` on a running session (slots default to its parallelism); returns the settings."""
+    slots = task_slots or spark.sparkContext.defaultParallelism
+    settings = partition_sizing(input_bytes, slots, shuffled_fraction)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "idlefunds") -> SparkSession:
     """A session with the recommended settings (for local runs and tests)."""
     builder = SparkSession.builder.master(master).appName(app_name)
