@@ -42,10 +42,30 @@ def _file_stream(
     return reader.parquet(source)
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _start(writer, checkpoint: str, available_now: bool, state_partitions: int | None = None) -> StreamingQuery:
+    """Start the query; ``state_partitions`` fixes how many parts its state is split into.
+
+    A stateful query splits its state by the shuffle-partition count in force
+    when it first starts, and every restart keeps that count (it is recorded
+    in the checkpoint). The count is set for the query's own session only;
+    the caller's setting is restored once the query has started.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    if state_partitions < 1:
+        raise ValueError("state_partitions must be >= 1")
+    spark = SparkSession.active()
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
 
 
 # --- keyed upsert of snapshot rows ----------------------------------------------
@@ -88,6 +108,7 @@ def report_by_date_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     file_pattern: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the per-date inactivity report in ``target`` current as snapshot rows arrive.
 
@@ -108,7 +129,9 @@ def report_by_date_stream(
         updates = finish_report(batch, by=("balance_date",), total_type="bigint", on_zero="null")
         merge_partitions(updates.select(*DATED_REPORT_COLUMNS), target, "balance_date", _prefer_batch_rows)
 
-    return _start(totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
+    return _start(
+        totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now, state_partitions
+    )
 
 
 def _prefer_batch_rows(rows: DataFrame) -> DataFrame:
@@ -214,6 +237,7 @@ def ledger_changes_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     file_pattern: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append signed ledger changes to ``changes_log`` (partitioned by created month and batch).
 
@@ -243,7 +267,7 @@ def ledger_changes_stream(
             write_table(per_day.checkpoint(), totals, partition_by="created_month")
 
     updates = ledger_versions(stream).writeStream.outputMode("update").foreachBatch(record)
-    return _start(updates, checkpoint, available_now)
+    return _start(updates, checkpoint, available_now, state_partitions)
 
 
 def daily_totals_from_changes(changes: DataFrame) -> DataFrame:

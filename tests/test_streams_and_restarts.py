@@ -1,6 +1,7 @@
 """Streaming jobs and step-wise jobs: results equal the batch definitions, across stops and restarts."""
 
 import tempfile
+from pathlib import Path
 
 import pytest
 from oracle import assert_same_rows
@@ -108,3 +109,20 @@ def test_rollforward_resumes_and_equals_direct_derivation(spark, data_root, work
 def test_registered_stream_job_runs_on_table_folder(spark, data_root):
     df = queries.stream_report_by_date(spark, str(data_root / "sf0.001"))
     assert df.count() > 0
+
+
+def test_state_partitions_are_fixed_at_first_start_and_kept(spark, data_root, work):
+    snapshot = read_snapshot(spark, str(data_root / "odd"))
+    parts = split_into_files(snapshot, f"{work}/parts", 2, [F.rand(5)])
+    landing, target, ckpt = f"{work}/landing", f"{work}/report", f"{work}/ckpt"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for chunk, asked in ((parts[:1], 3), (parts[1:], 5)):
+        _copy_parts(spark, chunk, landing)
+        S.run_to_end(S.report_by_date_stream(spark, landing, target, ckpt, max_files_per_trigger=1, state_partitions=asked))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    # the restart asked for 5, but state keeps the 3 parts it was first split into
+    assert sorted(p.name for p in (Path(ckpt) / "state" / "0").iterdir() if p.name.isdigit()) == ["0", "1", "2"]
+    expected = inactivity_report(snapshot, None, total_type="bigint", on_zero="null", by=("balance_date",), ordered=False)
+    assert_same_rows(rows(S.read_report_table(spark, target)), rows(expected))
+    with pytest.raises(ValueError):
+        S.report_by_date_stream(spark, landing, target, f"{work}/other", state_partitions=0)
