@@ -18,6 +18,7 @@ from idlefunds.functions import measures as M
 from idlefunds.functions.bands import ACTIVE_LABEL, DEFAULT_BANDS, DORMANT_LABEL, band_label
 from idlefunds.functions.dates import as_date, date_literal
 from idlefunds.operators.dedup import latest_snapshot_rows
+from idlefunds.operators.ledger import snapshot_dates
 
 ABSENT = "absent"
 NEVER_TRANSACTED = "never transacted"
@@ -61,6 +62,17 @@ def two_dates(snapshot: DataFrame, before: str | dt.date, after: str | dt.date,
     return rows.groupBy("fox_id").agg(*aggs)
 
 
+# Every state a present row can have, in a fixed order (their codes are positions here).
+STATE_CODES = (NEVER_TRANSACTED, *[b.label for b in DEFAULT_BANDS], UNBANDED)
+
+
+def account_state() -> Column:
+    """'never transacted' without a last transaction, else the band label, or 'unbanded' when none matches."""
+    return F.when(F.col("max_transaction_created_at").isNull(), F.lit(NEVER_TRANSACTED)).otherwise(
+        F.coalesce(band_label("days_inactive", DEFAULT_BANDS), F.lit(UNBANDED))
+    )
+
+
 def _state(present: str, state: str) -> Column:
     return F.when(~F.col(present), F.lit(ABSENT)).otherwise(F.col(state))
 
@@ -71,10 +83,7 @@ def transition_matrix(snapshot: DataFrame, before: str | dt.date, after: str | d
     A state is 'absent' (no row that date), 'never transacted' (no last
     transaction), a band label, or 'unbanded' when no band matches.
     """
-    state = F.when(F.col("max_transaction_created_at").isNull(), F.lit(NEVER_TRANSACTED)).otherwise(
-        F.coalesce(band_label("days_inactive", DEFAULT_BANDS), F.lit(UNBANDED))
-    )
-    pairs = two_dates(snapshot, before, after, {"state": state, "balance": F.col("balance")})
+    pairs = two_dates(snapshot, before, after, {"state": account_state(), "balance": F.col("balance")})
     return (
         pairs.select(
             "fox_id",
@@ -92,6 +101,76 @@ def transition_matrix(snapshot: DataFrame, before: str | dt.date, after: str | d
     )
 
 
+def roll_rates(snapshot: DataFrame) -> DataFrame:
+    """The transition matrix for every pair of consecutive snapshot dates, with each move's share.
+
+    Snapshot dates are those with at least one row carrying an account id.
+    For each pair (previous date, date): accounts and exact balances per
+    (state before, state after), states as in :func:`transition_matrix`, and
+    ``roll_rate``, the share of the accounts in the before-state that made
+    the move (absent before counts as its own state).
+
+    Each latest row is sent twice, as the "after" side of the pair ending on
+    its date and the "before" side of the pair starting there, and the two
+    sides meet in one aggregation per (account, pair): no join between dates,
+    and no group larger than two rows. Dates are numbered by their position
+    in the size-checked date list; states travel as small integer codes so
+    the per-account step stays a hash aggregation.
+    """
+    keyed = snapshot.where(F.col("fox_id").isNotNull())
+    dates = F.array(*[F.lit(d) for d in snapshot_dates(keyed)])
+    states = F.array(*[F.lit(s) for s in STATE_CODES])
+    rows = latest_rows_by_account(keyed).select(
+        "fox_id",
+        F.array_position(dates, F.col("balance_date")).alias("date_no"),
+        F.array_position(states, account_state()).alias("state"),
+        "balance",
+    )
+    sides = rows.select(
+        "fox_id",
+        "state",
+        "balance",
+        F.explode(
+            F.array(
+                F.struct(F.col("date_no").alias("pair_no"), F.lit(True).alias("is_after")),
+                F.struct((F.col("date_no") + 1).alias("pair_no"), F.lit(False).alias("is_after")),
+            )
+        ).alias("side"),
+    ).where((F.col("side.pair_no") > 1) & (F.col("side.pair_no") <= F.size(dates)))
+    after, before = F.col("side.is_after"), ~F.col("side.is_after")
+    pairs = sides.groupBy("fox_id", F.col("side.pair_no").alias("pair_no")).agg(
+        F.max(F.when(before, F.col("state"))).alias("from_code"),
+        F.max(F.when(after, F.col("state"))).alias("to_code"),
+        F.max(F.when(before, F.col("balance"))).alias("balance_before"),
+        F.max(F.when(after, F.col("balance"))).alias("balance_after"),
+    )
+    moves = pairs.groupBy("pair_no", "from_code", "to_code").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        M.sum_balance("balance_before").alias("from_balance"),
+        M.sum_balance("balance_after").alias("to_balance"),
+    )
+
+    def state_name(code: str) -> Column:
+        # An explicit CASE rather than element_at: a missing side has a NULL code.
+        name = F.lit(ABSENT)
+        for position, label in reversed(list(enumerate(STATE_CODES, start=1))):
+            name = F.when(F.col(code) == F.lit(position), F.lit(label)).otherwise(name)
+        return name
+
+    from_total = F.sum("accounts").over(Window.partitionBy("pair_no", "from_code"))
+    pair = F.col("pair_no").cast(T.IntegerType())
+    return moves.select(
+        F.element_at(dates, pair - 1).alias("from_date"),
+        F.element_at(dates, pair).alias("to_date"),
+        state_name("from_code").alias("from_state"),
+        state_name("to_code").alias("to_state"),
+        "accounts",
+        "from_balance",
+        "to_balance",
+        F.round(F.col("accounts") / from_total, 6).alias("roll_rate"),
+    )
+
+
 def newly_dormant(snapshot: DataFrame, before: str | dt.date, after: str | dt.date) -> DataFrame:
     """Accounts in an active or idle band (A to C) before and in band D after."""
     values = {"band": banded(), "balance": F.col("balance"), "days": F.col("days_inactive")}

@@ -230,6 +230,11 @@ def band_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.transition_matrix(read_snapshot(spark, data_dir), PREVIOUS_DAY, REPORT_DAY)
 
 
+def band_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between inactivity states for every pair of consecutive snapshot dates, with their shares."""
+    return TR.roll_rates(read_snapshot(spark, data_dir))
+
+
 def newly_dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts in bands A to C on the previous month end and in band D on the report day."""
     return TR.newly_dormant(read_snapshot(spark, data_dir), PREVIOUS_DAY, REPORT_DAY)
