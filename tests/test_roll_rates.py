@@ -6,6 +6,7 @@ from builders import D, T, snapshot_rows
 from oracle import assert_same_rows
 
 from idlefunds.plans.transitions import roll_rates
+from idlefunds.sources.tables import read_snapshot
 
 A, B, DORMANT = "A. Ativos 90 dias", "B. 91-180 dias inativos", "D. 361+ dias inativos"
 D1, D2, D3 = D(2022, 3, 31), D(2022, 4, 30), D(2022, 5, 29)
@@ -38,3 +39,11 @@ def test_roll_rates_over_consecutive_dates(spark):
         (D2, D3, "absent", DORMANT, 1, None, m("3.00"), 1.0),
     ]
     assert_same_rows(got, expected)
+
+
+def test_roll_rates_aggregate_by_hash_without_joins(spark, data_root):
+    df = roll_rates(read_snapshot(spark, str(data_root / "sf0.001")))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "Python" not in plan
+    assert "partial_max" in plan and "partial_count" in plan
+    assert "Join" not in plan
