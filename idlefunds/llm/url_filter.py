@@ -75,7 +75,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", def
     host, path = url_host(F.col(url_column)), url_path(F.col(url_column))
     pages = pages.drop(into).withColumn("host of this url", host).withColumn("path of this url", path)
     host, path = F.col("`host of this url`"), F.col("`path of this url`")
-    shape = F.explode(F.array(*(F.struct(F.lit(a).alias("labels"), F.lit(b).alias("chars")) for a, b in shapes or [(0, 0)])))
+    shape = F.explode(F.array(*(F.struct(F.lit(a).alias("labels"), F.lit(b).alias("chars")) for a, b in shapes or [(1, 0)])))
     expanded = pages.select(host, path, shape.alias("shape")).where(
         (host != "") & (n_labels(host) >= F.col("shape.labels")) & (F.length(path) >= F.col("shape.chars"))
     )
