@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -37,9 +37,18 @@ MIN_PERCENT = 80
 COMPARED_AT_ONCE = 64
 
 
-def shared_first(n, percent: int):
-    """How many shingles two linked sets share at least among the first ones, ``n`` being the smaller size."""
-    return n * (100 - percent) // 400 + 1
+def shared_first(n: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles two linked sets share at least among the first ones, ``n`` being the smaller size.
+
+    Any number up to the least overlap would do: a larger one keeps more shingles and opens fewer groups.
+    """
+    return np.minimum(n - n * (100 - percent) // 100, n * (100 - percent) // 400 + 4)
+
+
+def enough_shared(held: Column, n: Column, percent: int) -> Column:
+    """Whether ``held`` reaches :func:`shared_first`."""
+    share = lambda parts: F.floor(n * (100 - percent) / parts)
+    return held >= F.least(n - share(100), share(400) + 4)
 
 
 def first_shingles(texts: pa.Array, size: int, percent: int, frequent: np.ndarray) -> pa.Array:
@@ -105,8 +114,9 @@ def open_groups(wanted: DataFrame, members: DataFrame, nodes: DataFrame, docs: D
     compared = ours.union(theirs).checkpoint()
     keys = compared.select("node").distinct().join(nodes.select("node", "key"), "node").select("key", F.col("node").alias("of")).checkpoint()
     sets = F.arrow_udf(lambda texts: block_by_block(lambda block: whole_sets(block, size))(texts), "struct<node:bigint,tokens:binary>")
-    texts = maybe_among(F.col("key"), keys.select("key"), docs).join(keys.select("key").distinct().hint("shuffle_hash"), "key", "left_semi")
-    read = texts.select("key", sets("text").alias("set")).select("key", "set.node", "set.tokens")
+    # Not deterministic for the optimizer, which would else make the sets of all texts to look for NULLs.
+    sets = sets.asNondeterministic()
+    read = maybe_among(F.col("key"), keys.select("key"), docs).select("key", sets("text").alias("set")).select("key", "set.node", "set.tokens")
     read = read.join(keys, (read["key"] == keys["key"]) & (read["node"] == keys["of"]), "left_semi").select("node", "tokens")
     return compared.join(read, "node").groupBy("group", "x", "y").applyInArrow(compare(percent), "a bigint, b bigint").distinct()
 
@@ -137,16 +147,17 @@ def link_similar(
     nodes = signed.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.min("key").alias("key"), F.first("n").alias("n"), F.first("shingles").alias("shingles"))
 
     # Shingles that several nodes have among their first, with the first such node.
-    postings = nodes.select("node", F.col("n").cast("int").alias("n"), F.explode("shingles").alias("shingle"))
-    same = Window.partitionBy("shingle").orderBy("n", "node")
+    # Sets so small that any other differs too much are left out.
+    postings = nodes.where(F.col("n") * 100 >= (F.col("n") + 1) * min_percent).select("node", F.col("n").cast("int").alias("n"), F.explode("shingles").alias("shingle"))
+    same = Window.partitionBy("shingle").orderBy("node")
     shared = postings.select("*", F.first(F.struct("node", "n")).over(same).alias("leader"), F.lead("node").over(same).alias("next"))
     shared = shared.where("leader.node != node or next is not null").select("shingle", "node", "n", "leader").checkpoint()
     similar_size = lambda small, large: small * 100 >= large * min_percent
 
     # Groups: each node and the one leader that it shares most with, if they link.
-    led = shared.where(F.col("leader.node") != F.col("node")).where(similar_size(F.col("leader.n"), F.col("n")))
-    led = led.groupBy("node", F.col("leader.node").alias("group"), F.col("leader.n").alias("least")).agg(F.count("*").alias("held"))
-    led = led.where(F.col("held") >= F.expr(f"least * {100 - min_percent} div 400 + 1"))
+    led = shared.where(F.col("leader.node") != F.col("node"))
+    led = led.groupBy("node", F.col("leader.node").alias("group"), F.least("n", "leader.n").alias("least")).agg(F.count("*").alias("held"))
+    led = led.where(enough_shared(F.col("held"), F.col("least"), min_percent))
     led = led.groupBy("node").agg(F.max_by("group", F.struct("held", "group")).alias("group")).checkpoint()
     sizes = nodes.select("node", "key")
     leaders = led.select("group", F.col("group").alias("node")).distinct()
@@ -160,7 +171,7 @@ def link_similar(
     matrix = matrix.join(several, "shingle", "left_semi").withColumnRenamed("group", "other")
     met = grouped.join(matrix, "shingle").where("group != other and least <= n").where(similar_size(F.col("most"), F.col("n")))
     held = met.groupBy("node", F.col("other").alias("group"), "n").agg(F.count("*").alias("held"), F.min("least").alias("least"))
-    wanted = held.where(F.col("held") >= F.expr(f"least * {100 - min_percent} div 400 + 1")).select("node", "group").checkpoint()
+    wanted = held.where(enough_shared(F.col("held"), F.col("least"), min_percent)).select("node", "group").checkpoint()
     members = grouped.select("group", "node").distinct()
     across = open_groups(wanted, members, sizes, docs, shingle_words, min_percent)
     components = connected_components(links.union(across))

@@ -15,8 +15,6 @@ from idlefunds.llm.texts import LOWER, NON_SPACE, find_words, in_blocks, mix, pr
 SKETCH_CELLS = 1 << 22
 #: Rows that a task's sketch is sent in.
 SKETCH_SLICES = 16
-#: Only shingles with a hash in the lowest quarter are counted, as the order below puts them first.
-COUNTED_BELOW = np.uint64(1 << 62)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,8 +61,7 @@ def frequent_shingles(docs: DataFrame, text_column: str, size: int) -> np.ndarra
         for batch in batches:
             for block in in_blocks(batch.column(0)):
                 token, _ = shingle_sets(block, size)
-                cell, n = np.unique(cells(token[token < COUNTED_BELOW]), return_counts=True)
-                counts[cell] += n.astype(np.int32)
+                counts += np.bincount(cells(token), minlength=SKETCH_CELLS).astype(np.int32)
         # Beyond 255 texts in one task, a shingle is frequent anyway.
         parts = np.minimum(counts, 255).astype(np.uint8).reshape(SKETCH_SLICES, -1)
         yield pa.record_batch([pa.array(range(SKETCH_SLICES), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["slice", "counts"])
@@ -91,9 +88,7 @@ def cells(token: np.ndarray) -> np.ndarray:
 
 def lookup_order(token: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """A key by which all texts sort their shingles alike, with frequent ones last."""
-    counted = token < COUNTED_BELOW
-    late = np.where(counted, np.where(frequent[cells(token)], 2, 0), 1).astype(np.uint64)
-    return (late << np.uint64(62)) | (token >> np.uint64(2))
+    return (frequent[cells(token)].astype(np.uint64) << np.uint64(63)) | (token >> np.uint64(1))
 
 
 def set_digests(token: np.ndarray, first: np.ndarray) -> np.ndarray:

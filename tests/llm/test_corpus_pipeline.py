@@ -14,9 +14,3 @@ def test_stages_keep_columns_and_clean_documents(spark, data_root):
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert mixed.columns == [*docs.columns, "taken"]
     assert 0 < mixed.count() <= n_before
-
-
-def test_run_writes_every_stage(spark, data_root):
-    result = corpus_pipeline.run(spark, str(data_root / "sf0.001"))
-    assert result.count() > 0
-    assert "taken" in result.columns

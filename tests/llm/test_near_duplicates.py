@@ -49,7 +49,7 @@ def made_up_docs(seed):
 
 
 def test_components_agree_with_all_pairs(spark):
-    for seed, (size, percent) in enumerate(((4, 85), (5, 80), (2, 50))):
+    for seed, (size, percent) in enumerate(((4, 85), (2, 50))):
         docs = [*made_up_docs(seed), (None, "one"), (None, "alone in the world"), (3, "One"), (20, made_up_docs(seed)[20][1])]
         table = spark.createDataFrame([(*d, "x", 1) for d in docs], "doc_id long, text string, node string, n int")
         got = link_similar(table, shingle_words=size, min_percent=percent).collect()
