@@ -10,7 +10,7 @@ among the first of any member: the union of the group. How many of a
 document's shingles a group holds bounds its overlap with each member, so a
 group is opened, and its members compared exactly, only where that number
 suffices. Groups are built by the same rule: documents are first compared with
-one other document that shares their shingles, and those that link form a
+a few others that share their shingles, drawn by lot, and those that link form a
 group. A family of near copies thus counts as one group, and no pairs are made
 within it.
 """
@@ -35,6 +35,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 #: Documents of a group, and documents compared with them, that one task holds at once.
 COMPARED_AT_ONCE = 64
+#: Documents, drawn by lot, that those sharing a shingle are first compared with.
+LEADERS = 6
 
 
 def shared_first(n: np.ndarray, percent: int) -> np.ndarray:
@@ -45,10 +47,16 @@ def shared_first(n: np.ndarray, percent: int) -> np.ndarray:
     return np.minimum(n - n * (100 - percent) // 100, n * (100 - percent) // 400 + 4)
 
 
-def enough_shared(held: Column, n: Column, percent: int) -> Column:
-    """Whether ``held`` reaches :func:`shared_first`."""
+def enough_shared(held: Column, n: Column, least: Column, percent: int) -> Column:
+    """Whether a set of size ``n`` can link with one from size ``least`` to ``n`` if they share ``held`` first shingles.
+
+    Linked sets of these sizes overlap in more shingles than ``percent`` of
+    ``n``, and each beyond that must be among the first as well.
+    """
     share = lambda parts: F.floor(n * (100 - percent) / parts)
-    return held >= F.least(n - share(100), share(400) + 4)
+    beyond_first = n - share(100) - F.least(n - share(100), share(400) + 4)
+    overlap = F.ceil((n + F.greatest(least, F.ceil(n * percent / 100))) * percent / (100 + percent))
+    return held >= F.greatest(F.lit(1), overlap - beyond_first - 1)
 
 
 def first_shingles(texts: pa.Array, size: int, percent: int, frequent: np.ndarray) -> pa.Array:
@@ -146,22 +154,23 @@ def link_similar(
     # Equal sets are one node from here on.
     nodes = signed.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.min("key").alias("key"), F.first("n").alias("n"), F.first("shingles").alias("shingles"))
 
-    # Shingles that several nodes have among their first, with the first such node.
+    # Shingles that several nodes have among their first.
     # Sets so small that any other differs too much are left out.
     postings = nodes.where(F.col("n") * 100 >= (F.col("n") + 1) * min_percent).select("node", F.col("n").cast("int").alias("n"), F.explode("shingles").alias("shingle"))
     same = Window.partitionBy("shingle").orderBy("node")
-    shared = postings.select("*", F.first(F.struct("node", "n")).over(same).alias("leader"), F.lead("node").over(same).alias("next"))
-    shared = shared.where("leader.node != node or next is not null").select("shingle", "node", "n", "leader").checkpoint()
+    shared = postings.select("shingle", "node", "n", F.lag("node").over(same).alias("before"), F.lead("node").over(same).alias("after"))
+    shared = shared.where("before is not null or after is not null").drop("before", "after").checkpoint()
     similar_size = lambda small, large: small * 100 >= large * min_percent
 
-    # Groups: each node and the one leader that it shares most with, if they link.
-    led = shared.where(F.col("leader.node") != F.col("node"))
-    led = led.groupBy("node", F.col("leader.node").alias("group"), F.least("n", "leader.n").alias("least")).agg(F.count("*").alias("held"))
-    led = led.where(enough_shared(F.col("held"), F.col("least"), min_percent))
-    led = led.groupBy("node").agg(F.max_by("group", F.struct("held", "group")).alias("group")).checkpoint()
+    # Groups: each node is compared with the few leaders that it shares enough shingles with.
+    lot = lambda k: F.min(F.struct(F.xxhash64(F.lit(k), "node").alias("lot"), F.col("node").alias("group"), F.col("n").alias("size")))
+    leaders = shared.groupBy("shingle").agg(F.array_distinct(F.array(*(lot(k) for k in range(LEADERS)))).alias("leaders"))
+    leaders = leaders.select("shingle", F.explode("leaders").alias("leader")).select("shingle", "leader.group", "leader.size")
+    led = shared.join(leaders, "shingle").where(F.col("node") != F.col("group")).where(similar_size(F.least("n", "size"), F.greatest("n", "size")))
+    led = led.groupBy("node", "group", "n", "size").agg(F.count("*").alias("held"))
+    led = led.where(enough_shared(F.col("held"), F.greatest("n", "size"), F.least("n", "size"), min_percent)).select("node", "group").checkpoint()
     sizes = nodes.select("node", "key")
-    leaders = led.select("group", F.col("group").alias("node")).distinct()
-    links = open_groups(led, leaders, sizes, docs, shingle_words, min_percent).checkpoint()
+    links = open_groups(led, led.select("group", F.col("group").alias("node")).distinct(), sizes, docs, shingle_words, min_percent).checkpoint()
     groups = connected_components(links)
 
     # The matrix, and the groups whose union holds enough of a document's shingles.
@@ -171,7 +180,7 @@ def link_similar(
     matrix = matrix.join(several, "shingle", "left_semi").withColumnRenamed("group", "other")
     met = grouped.join(matrix, "shingle").where("group != other and least <= n").where(similar_size(F.col("most"), F.col("n")))
     held = met.groupBy("node", F.col("other").alias("group"), "n").agg(F.count("*").alias("held"), F.min("least").alias("least"))
-    wanted = held.where(enough_shared(F.col("held"), F.col("least"), min_percent)).select("node", "group").checkpoint()
+    wanted = held.where(enough_shared(F.col("held"), F.col("n"), F.col("least"), min_percent)).select("node", "group").checkpoint()
     members = grouped.select("group", "node").distinct()
     across = open_groups(wanted, members, sizes, docs, shingle_words, min_percent)
     components = connected_components(links.union(across))
