@@ -32,6 +32,8 @@ TRIGGER_BYTES = 24
 FILTER_BITS = 1 << 27
 #: Text from which one part of the triggers, or of the dictionary, is drawn.
 PART_BYTES = 16 << 20
+#: Text parsed at once. Parsing needs about a hundred times as much memory.
+BLOCK_BYTES = 1 << 20
 #: Stands for a missing id, which counts as the last.
 NO_ID = (1 << 63) - 1
 
@@ -87,7 +89,7 @@ def recurring_triggers(docs: DataFrame, window: int, parts: int) -> np.ndarray:
 
     def list_triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in in_blocks(batch.column(0)):
+            for block in in_blocks(batch.column(0), BLOCK_BYTES):
                 phrases = parse(*text_bytes(block), window)
                 order = np.argsort(phrases.trigger, kind="stable")
                 trigger, text = phrases.trigger[order], phrases.text[order]
@@ -129,7 +131,8 @@ def passes(trigger: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
 
 
-DICTIONARY = "part int, doc bigint, phrase bigint, bytes binary"
+#: One row for each block of texts and part, with the fields of all its phrases packed.
+DICTIONARY = "part int, doc binary, phrase binary, size binary, bytes binary"
 FOUND = "doc bigint, phrase bigint, first int, last int"
 
 
@@ -142,7 +145,7 @@ def dictionary(docs: DataFrame, window: int, parts: int, recurring) -> DataFrame
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, start = batch.column("doc").to_numpy(zero_copy_only=False), 0
-            for block in in_blocks(batch.column("text")):
+            for block in in_blocks(batch.column("text"), BLOCK_BYTES):
                 data, offsets = text_bytes(block)
                 phrases = parse(data, offsets, window)
                 kept = np.flatnonzero(passes(phrases.trigger, recurring.value))
@@ -153,13 +156,19 @@ def dictionary(docs: DataFrame, window: int, parts: int, recurring) -> DataFrame
                 new, other = np.ones(len(kept), bool), np.ones(len(kept), bool)
                 new[1:] = digest[1:] != digest[:-1]
                 other[1:] = new[1:] | (doc[1:] != doc[:-1])
-                whole = data.tobytes()
-                texts = [
-                    whole[a : b + window] if full else None
-                    for a, b, full in zip(phrases.start[kept[other]].tolist(), phrases.last[kept[other]].tolist(), new[other].tolist(), strict=True)
-                ]
-                part = (phrases.trigger[kept[other]] % np.uint64(parts)).astype(np.int32)
-                yield pa.record_batch([pa.array(part), pa.array(doc[other]), pa.array(digest[other].view(np.int64)), pa.array(texts, pa.binary())], ["part", "doc", "phrase", "bytes"])
+                part = (phrases.trigger[kept] % np.uint64(parts)).astype(np.int64)
+                order = np.flatnonzero(other)[np.argsort(part[other], kind="stable")]
+                begin = phrases.start[kept[order]]
+                size = np.where(new[order], phrases.last[kept[order]] + window - begin, 0)
+                ends = np.cumsum(size)
+                written = data[np.repeat(begin - ends + size, size) + np.arange(size.sum())].tobytes()
+                edges = np.searchsorted(part[order], np.arange(parts + 1))
+                held = np.flatnonzero(np.diff(edges))
+                pack = lambda x: pa.array([x[edges[p] : edges[p + 1]].tobytes() for p in held], pa.binary())
+                bounds = np.concatenate([[0], ends])[edges]
+                texts = pa.array([written[bounds[p] : bounds[p + 1]] for p in held], pa.binary())
+                columns = [pa.array(held, pa.int32()), pack(doc[order]), pack(digest[order].view(np.int64)), pack(size.astype(np.int32)), texts]
+                yield pa.record_batch(columns, ["part", "doc", "phrase", "size", "bytes"])
 
     return docs.select("doc", "text").mapInArrow(collect, DICTIONARY)
 
@@ -168,14 +177,13 @@ def find_repeats(window: int):
     """Grouped function that sorts one part of the dictionary by window and tells what smaller documents hold."""
 
     def repeats(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)).combine_chunks()
-        known = table.filter(table["bytes"].is_null())
-        named = table.filter(table["bytes"].is_valid())
-        doc, phrase = (named[c].to_numpy() for c in ("doc", "phrase"))
-        texts = named["bytes"].cast(pa.large_binary()).combine_chunks()
-        texts = pa.concat_arrays(texts.chunks) if isinstance(texts, pa.ChunkedArray) else texts
-        sizes = np.array([len(x.as_buffer()) for x in texts], np.int64)
-        data = np.frombuffer(b"".join(x.as_buffer() for x in texts), np.uint8)
+        columns: dict[str, list[np.ndarray]] = {"doc": [], "phrase": [], "size": [], "bytes": []}
+        for batch in batches:
+            for (name, found), kind in zip(columns.items(), (np.int64, np.int64, np.int32, np.uint8), strict=True):
+                found += [np.frombuffer(x.as_buffer(), kind) for x in batch.column(name)]
+        all_docs, all_phrases, all_sizes, data = (np.concatenate(x) for x in columns.values())
+        named = all_sizes > 0
+        doc, phrase, sizes = all_docs[named], all_phrases[named], all_sizes[named].astype(np.int64)
         ends = np.cumsum(sizes)
         n_windows = sizes - window + 1
         owner = np.repeat(np.arange(len(sizes)), n_windows)
@@ -193,10 +201,10 @@ def find_repeats(window: int):
         first = np.flatnonzero(repeated[1:-1] & (~repeated[:-2] | edge[:-1]))
         last = np.flatnonzero(repeated[1:-1] & (~repeated[2:] | edge[1:]))
         # Known repeats go whole; their length follows from the phrase.
-        n_known = len(known)
+        n_known = int((~named).sum())
         out = [
-            np.concatenate([doc[owner[first]], known["doc"].to_numpy()]),
-            np.concatenate([phrase[owner[first]], known["phrase"].to_numpy()]),
+            np.concatenate([doc[owner[first]], all_docs[~named]]),
+            np.concatenate([phrase[owner[first]], all_phrases[~named]]),
             np.concatenate([within[first], np.zeros(n_known, np.int64)]).astype(np.int32),
             np.concatenate([within[last], np.full(n_known, np.iinfo(np.int32).max)]).astype(np.int32),
         ]
@@ -263,7 +271,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     def cut_all(texts: pa.Array, found: pa.Array) -> pa.Array:
         start, results = 0, []
-        for block in in_blocks(texts):
+        for block in in_blocks(texts, BLOCK_BYTES):
             results.append(cut(block, found.slice(start, len(block)), window))
             start += len(block)
         return pa.concat_arrays(results) if results else cut(texts, found, window)
