@@ -59,8 +59,10 @@ def count_grams(texts: pa.Array) -> np.ndarray:
 
 def weigh(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """TF-IDF vectors of length 1 (0 for texts without n-grams)."""
-    vectors = np.sqrt(counts) * idf
-    return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)).astype(np.float32)
+    vectors = np.sqrt(counts, dtype=np.float32)
+    vectors *= idf
+    vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None], 1e-12)
+    return vectors
 
 
 class LanguageModel(NamedTuple):
@@ -85,7 +87,7 @@ def cluster(vectors: np.ndarray, n: int, rounds: int = 12) -> np.ndarray:
 
 def fit(counts: np.ndarray, languages: np.ndarray, centroids: int = CENTROIDS_PER_LANGUAGE, reject_below: float = REJECT_BELOW) -> LanguageModel:
     """Fit the model to n-gram counts of labelled texts."""
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.1
+    idf = (np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))) + 0.1).astype(np.float32)
     vectors = weigh(counts, idf)
     names, centres, least = [], [], []
     for language in np.unique(languages):
@@ -116,7 +118,7 @@ def train(labelled: DataFrame, id_column: str, text_column: str, label_column: s
     grams = pa.concat_arrays(grams.chunks) if isinstance(grams, pa.ChunkedArray) else grams
     order = np.lexsort((mix(np.arange(len(rows))), np.array(rows["label"].to_pylist(), dtype=str)))
     flat = grams.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), FEATURES)
-    return fit(flat[order].astype(np.float32), np.array(rows["label"].to_pylist(), dtype=str)[order])
+    return fit(flat[order], np.array(rows["label"].to_pylist(), dtype=str)[order])
 
 
 def _parts(texts: pa.Array):
