@@ -90,21 +90,16 @@ def rounded_total(total: Column | str, total_type: str = "int") -> Column:
 def round_ratio_to_cents(total: Column | str, count: Column | str) -> Column:
     """``total / count`` rounded half away from zero to cents, exactly.
 
-    With ``c`` the total in cents and ``n`` the count, |c| / n rounded half up
-    is ``(2|c| + n) div 2n``; integral division is exact, so no intermediate
-    decimal scale can flip a cent, however large ``n`` is. ``div`` yields a
-    64-bit result, so totals beyond 4e16 (whose average could not fit the
-    output type anyway) use decimal division rounded to cents instead.
-    ``count`` must be positive.
+    The total is split into whole units per head and a remainder below one
+    unit per head; both divisions are integral and exact, so no intermediate
+    decimal scale can flip a cent. ``count`` must be positive.
     """
-    total, count = _col(total), _col(count)
-    magnitude = F.abs(total)
-    cents = (magnitude * F.lit(100)).cast(T.DecimalType(38, 0))
-    n = count.cast(T.DecimalType(38, 0))
-    exact_cents = F.call_function("div", cents * F.lit(2) + n, n * F.lit(2))
-    exact = exact_cents.cast(T.DecimalType(20, 0)) / F.lit(100)
-    wide = F.round(magnitude / n, 2)
-    unsigned = F.when(magnitude < F.lit(4 * 10**16), exact).otherwise(wide)
+    total, n = _col(total), _col(count).cast(T.DecimalType(19, 0))
+    magnitude = F.abs(total).cast(T.DecimalType(38, 2))
+    units = F.call_function("div", magnitude, n).cast(T.DecimalType(19, 0))
+    rest = ((magnitude - units * n) * F.lit(100)).cast(T.DecimalType(38, 0))
+    cents = F.call_function("div", rest * F.lit(2) + n, n * F.lit(2))
+    unsigned = units + cents.cast(T.DecimalType(20, 0)) / F.lit(100)
     return F.when(total < F.lit(0), -unsigned).otherwise(unsigned).cast(MONEY)
 
 

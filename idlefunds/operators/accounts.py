@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 def normalized_status(status: Column | str = "account_status") -> Column:
     """Status trimmed of surrounding white space and lower-cased; NULL stays NULL."""
     status = F.col(status) if isinstance(status, str) else status
-    return F.lower(F.trim(status))
+    return F.lower(F.btrim(status, F.lit(" \t\n\x0b\f\r")))
 
 
 def with_account_attributes(rows: DataFrame, accounts: DataFrame, attributes: dict[str, Column]) -> DataFrame:

@@ -66,10 +66,11 @@ def order_report(report: DataFrame, by: Sequence[str] = (), bands: tuple[Band, .
 
     The report holds one row per band and group, so it is gathered into a
     single sorted partition instead of paying for a sampled range shuffle.
+    Gathering is a step of its own, so that the aggregation before it stays parallel.
     """
     keys: list[Column] = [F.col(c).asc_nulls_last() for c in by]
     keys.append(band_position("categoria", bands).asc_nulls_last())
-    return report.coalesce(1).sortWithinPartitions(*keys)
+    return report.repartition(1).sortWithinPartitions(*keys)
 
 
 def inactivity_report(

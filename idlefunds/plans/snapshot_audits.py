@@ -118,7 +118,7 @@ def completeness(snapshot: DataFrame, accounts: DataFrame) -> DataFrame:
         .unionByName(dates.select("day", F.lit(0).cast(T.LongType()).alias("opened_count")))
         .groupBy("day")
         .agg(F.sum("opened_count").alias("opened_count"))
-        .coalesce(1)
+        .repartition(1)
     )
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     open_by_date = timeline.select(

@@ -115,7 +115,7 @@ def threshold_sweep(snapshot: DataFrame, day: str | dt.date, step: int = 30, cou
     )
     thresholds = spark.range(count).select(F.col("id").cast(T.IntegerType()).alias("idx"))
     from_top = Window.orderBy(F.col("idx").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = thresholds.join(per_index, "idx", "left").coalesce(1)
+    joined = thresholds.join(per_index, "idx", "left").repartition(1)
     return joined.select(
         (F.col("idx") * F.lit(step)).cast(T.IntegerType()).alias("threshold_days"),
         F.sum(F.coalesce("u", F.lit(0))).over(from_top).cast(T.LongType()).alias("users"),
@@ -140,7 +140,7 @@ def dormant_balance_trend(snapshot: DataFrame, label: str = DORMANT_LABEL) -> Da
     )
     # One row per snapshot date: the calendar bounds this window's single partition.
     by_date = Window.orderBy("balance_date")
-    return per_date.coalesce(1).select(
+    return per_date.repartition(1).select(
         "balance_date",
         "dormant_users",
         "dormant_balance",

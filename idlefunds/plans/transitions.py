@@ -216,7 +216,7 @@ def dormancy_streaks(snapshot: DataFrame, day: str | dt.date, label: str = DORMA
     """
     target = date_literal(day)
     all_rows = snapshot.where(F.col("balance_date").isNotNull() & (F.col("balance_date") <= target))
-    dates = all_rows.select("balance_date").distinct().coalesce(1)
+    dates = all_rows.select("balance_date").distinct().repartition(1)
     numbered = dates.select(
         "balance_date", F.row_number().over(Window.orderBy("balance_date")).alias("date_no")
     )

@@ -14,6 +14,8 @@ the month end before it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,6 +57,18 @@ def balance_by_inactivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.inactivity_report(read_snapshot(spark, data_dir), REPORT_DAY)
 
 
+def balance_by_inactivity_for_date(
+    spark: SparkSession, data_dir: str, day: str | dt.date = PREVIOUS_DAY, table: str | None = None
+) -> DataFrame:
+    """The report for a chosen day, from the snapshot in ``data_dir`` or from the named ``table``.
+
+    Text that is not an ISO date is an error; a day without eligible rows gives no rows.
+    """
+    day = day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
+    snapshot = read_snapshot(spark, data_dir) if table is None else spark.table(table)
+    return R.inactivity_report(snapshot, day)
+
+
 def balance_by_inactivity_all_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report for every snapshot date, 64-bit totals, NULL average when nobody is funded."""
     return R.inactivity_report(
@@ -341,11 +355,16 @@ def balance_report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.publish_report(spark, table_path(data_dir, SNAPSHOT_TABLE), target)
 
 
+def stream_path(data_dir: str, table: str) -> str:
+    """Where a stream finds the files of ``table``, be it one file or a folder of them."""
+    return f"{table_path(data_dir, table)}*"
+
+
 def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the snapshot rows into a current-state table keyed by account and date."""
     work = work_folder(spark, "snapshot_upsert", fresh=True)
     query = S.snapshot_upsert_stream(
-        spark, data_dir, f"{work}/table", f"{work}/checkpoint", file_pattern=f"{SNAPSHOT_TABLE}.parquet"
+        spark, stream_path(data_dir, SNAPSHOT_TABLE), f"{work}/table", f"{work}/checkpoint"
     )
     S.run_to_end(query)
     return spark.read.parquet(f"{work}/table").select(*SNAPSHOT.fieldNames())
@@ -355,7 +374,7 @@ def stream_report_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the snapshot rows and keep the per-date report table current."""
     work = work_folder(spark, "report_stream", fresh=True)
     query = S.report_by_date_stream(
-        spark, data_dir, f"{work}/report", f"{work}/checkpoint", file_pattern=f"{SNAPSHOT_TABLE}.parquet"
+        spark, stream_path(data_dir, SNAPSHOT_TABLE), f"{work}/report", f"{work}/checkpoint"
     )
     S.run_to_end(query)
     return S.read_report_table(spark, f"{work}/report")
@@ -365,12 +384,7 @@ def stream_daily_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ledger feed and keep per-day, per-type posted totals current."""
     work = work_folder(spark, "ledger_totals_stream", fresh=True)
     query = S.ledger_changes_stream(
-        spark,
-        data_dir,
-        f"{work}/changes",
-        f"{work}/checkpoint",
-        totals=f"{work}/totals",
-        file_pattern=f"{LEDGER_TABLE}.parquet",
+        spark, stream_path(data_dir, LEDGER_TABLE), f"{work}/changes", f"{work}/checkpoint", totals=f"{work}/totals"
     )
     S.run_to_end(query)
     return S.read_daily_totals(spark, f"{work}/totals")
@@ -380,7 +394,7 @@ def stream_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ledger feed and maintain each account's last posted transaction, count and balance."""
     work = work_folder(spark, "last_activity_stream", fresh=True)
     query = S.ledger_changes_stream(
-        spark, data_dir, f"{work}/changes", f"{work}/checkpoint", file_pattern=f"{LEDGER_TABLE}.parquet"
+        spark, stream_path(data_dir, LEDGER_TABLE), f"{work}/changes", f"{work}/checkpoint"
     )
     S.run_to_end(query)
     return S.last_activity_from_changes(spark.read.parquet(f"{work}/changes"))

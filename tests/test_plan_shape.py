@@ -38,5 +38,7 @@ def test_ledger_jobs_do_not_read_free_text(spark, data_root):
 def test_report_aggregates_partially_before_its_shuffle(spark, data_root):
     df = inactivity_report(read_snapshot(spark, str(data_root / "sf0.01")), "2022-05-29")
     plan = plan_text(df)
-    assert plan.count("Exchange") == 1
+    # One shuffle of partial aggregates, then the finished rows are gathered.
+    assert plan.count("Exchange") == 2
+    assert plan.index("SinglePartition") < plan.index("hashpartitioning")
     assert "partial_count" in plan and "partial_sum" in plan
