@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 
 from idlefunds.llm.components import connected_components
 from idlefunds.llm.shingles import frequent_shingles, lookup_order, maybe_among, set_digests, shingle_sets
-from idlefunds.llm.texts import block_by_block, read_table
+from idlefunds.llm.texts import block_by_block, checkpointed, read_table
 from idlefunds.session import ensure_checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -119,8 +119,8 @@ def open_groups(wanted: DataFrame, members: DataFrame, nodes: DataFrame, docs: D
     every = lambda part: F.explode(F.sequence(F.lit(0), F.col(part) - 1))
     ours = wanted.join(parts, "group").select("group", "node", F.lit(False).alias("member"), part_of("wanted_parts").alias("x"), every("member_parts").alias("y"))
     theirs = members.join(parts, "group").select("group", "node", F.lit(True).alias("member"), every("wanted_parts").alias("x"), part_of("member_parts").alias("y"))
-    compared = ours.union(theirs).checkpoint()
-    keys = compared.select("node").distinct().join(nodes.select("node", "key"), "node").select("key", F.col("node").alias("of")).checkpoint()
+    compared = checkpointed(ours.union(theirs))
+    keys = checkpointed(compared.select("node").distinct().join(nodes.select("node", "key"), "node").select("key", F.col("node").alias("of")))
     sets = F.arrow_udf(lambda texts: block_by_block(lambda block: whole_sets(block, size))(texts), "struct<node:bigint,tokens:binary>")
     # Not deterministic for the optimizer, which would else make the sets of all texts to look for NULLs.
     sets = sets.asNondeterministic()
@@ -150,7 +150,7 @@ def link_similar(
         lambda texts: block_by_block(lambda block: first_shingles(block, shingle_words, min_percent, frequent.value))(texts),
         "struct<n:bigint,node:bigint,shingles:array<bigint>>",
     )
-    signed = docs.select("key", "id", sign("text").alias("set")).select("key", "id", "set.*").checkpoint()
+    signed = checkpointed(docs.select("key", "id", sign("text").alias("set")).select("key", "id", "set.*"))
     # Equal sets are one node from here on.
     nodes = signed.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.min("key").alias("key"), F.first("n").alias("n"), F.first("shingles").alias("shingles"))
 
@@ -159,7 +159,7 @@ def link_similar(
     postings = nodes.where(F.col("n") * 100 >= (F.col("n") + 1) * min_percent).select("node", F.col("n").cast("int").alias("n"), F.explode("shingles").alias("shingle"))
     same = Window.partitionBy("shingle").orderBy("node")
     shared = postings.select("shingle", "node", "n", F.lag("node").over(same).alias("before"), F.lead("node").over(same).alias("after"))
-    shared = shared.where("before is not null or after is not null").drop("before", "after").checkpoint()
+    shared = checkpointed(shared.where("before is not null or after is not null").drop("before", "after"))
     similar_size = lambda small, large: small * 100 >= large * min_percent
 
     # Groups: each node is compared with the few leaders that it shares enough shingles with.
@@ -168,19 +168,19 @@ def link_similar(
     leaders = leaders.select("shingle", F.explode("leaders").alias("leader")).select("shingle", "leader.group", "leader.size")
     led = shared.join(leaders, "shingle").where(F.col("node") != F.col("group")).where(similar_size(F.least("n", "size"), F.greatest("n", "size")))
     led = led.groupBy("node", "group", "n", "size").agg(F.count("*").alias("held"))
-    led = led.where(enough_shared(F.col("held"), F.greatest("n", "size"), F.least("n", "size"), min_percent)).select("node", "group").checkpoint()
+    led = checkpointed(led.where(enough_shared(F.col("held"), F.greatest("n", "size"), F.least("n", "size"), min_percent)).select("node", "group"))
     sizes = nodes.select("node", "key")
-    links = open_groups(led, led.select("group", F.col("group").alias("node")).distinct(), sizes, docs, shingle_words, min_percent).checkpoint()
+    links = checkpointed(open_groups(led, led.select("group", F.col("group").alias("node")).distinct(), sizes, docs, shingle_words, min_percent))
     groups = connected_components(links)
 
     # The matrix, and the groups whose union holds enough of a document's shingles.
-    grouped = shared.join(groups, "node", "left").select("shingle", "node", "n", F.coalesce("component", "node").alias("group")).checkpoint()
+    grouped = checkpointed(shared.join(groups, "node", "left").select("shingle", "node", "n", F.coalesce("component", "node").alias("group")))
     matrix = grouped.groupBy("shingle", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     several = matrix.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1").select("shingle")
     matrix = matrix.join(several, "shingle", "left_semi").withColumnRenamed("group", "other")
     met = grouped.join(matrix, "shingle").where("group != other and least <= n").where(similar_size(F.col("most"), F.col("n")))
     held = met.groupBy("node", F.col("other").alias("group"), "n").agg(F.count("*").alias("held"), F.min("least").alias("least"))
-    wanted = held.where(enough_shared(F.col("held"), F.col("n"), F.col("least"), min_percent)).select("node", "group").checkpoint()
+    wanted = checkpointed(held.where(enough_shared(F.col("held"), F.col("n"), F.col("least"), min_percent)).select("node", "group"))
     members = grouped.select("group", "node").distinct()
     across = open_groups(wanted, members, sizes, docs, shingle_words, min_percent)
     components = connected_components(links.union(across))

@@ -31,6 +31,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows``, computed and written to the checkpoint folder, after the shuffle files of earlier steps were released.
+
+    Spark deletes the shuffle files of finished steps only once the driver's JVM
+    collects garbage. A job of many steps would else hold all of them on disk.
+    """
+    rows.sparkSession.sparkContext._jvm.System.gc()
+    return rows.checkpoint()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over the whole range (the splitmix64 finaliser)."""
     values = values.astype(np.uint64)
