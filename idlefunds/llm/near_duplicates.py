@@ -37,6 +37,8 @@ MIN_PERCENT = 80
 COMPARED_AT_ONCE = 64
 #: Documents, drawn by lot, that those sharing a shingle are first compared with.
 LEADERS = 6
+#: Shingles in more groups than this are looked up only where a document's other shingles don't suffice.
+WIDESPREAD = 4
 
 
 def shared_first(n: np.ndarray, percent: int) -> np.ndarray:
@@ -47,8 +49,8 @@ def shared_first(n: np.ndarray, percent: int) -> np.ndarray:
     return np.minimum(n - n * (100 - percent) // 100, n * (100 - percent) // 400 + 4)
 
 
-def enough_shared(held: Column, n: Column, least: Column, percent: int) -> Column:
-    """Whether a set of size ``n`` can link with one from size ``least`` to ``n`` if they share ``held`` first shingles.
+def least_shared(n: Column, least: Column, percent: int) -> Column:
+    """How many first shingles a set of size ``n`` shares at least with a linked one from size ``least`` to ``n``.
 
     Linked sets of these sizes overlap in more shingles than ``percent`` of
     ``n``, and each beyond that must be among the first as well.
@@ -56,7 +58,27 @@ def enough_shared(held: Column, n: Column, least: Column, percent: int) -> Colum
     share = lambda parts: F.floor(n * (100 - percent) / parts)
     beyond_first = n - share(100) - F.least(n - share(100), share(400) + 4)
     overlap = F.ceil((n + F.greatest(least, F.ceil(n * percent / 100))) * percent / (100 + percent))
-    return held >= F.greatest(F.lit(1), overlap - beyond_first - 1)
+    return F.greatest(F.lit(1), overlap - beyond_first - 1)
+
+
+def enough_shared(held: Column, n: Column, least: Column, percent: int) -> Column:
+    """Whether a set of size ``n`` can link with one from size ``least`` to ``n`` if they share ``held`` first shingles."""
+    return held >= least_shared(n, least, percent)
+
+
+def without_widespread(postings: DataFrame, percent: int) -> DataFrame:
+    """``postings`` (``node``, ``n``, ``shingle``, ``groups`` that hold it) without each node's most widespread shingles.
+
+    So few are left out, ``left_out`` of each node, that every linked set still
+    shares one of the others. A passage that many different texts quote then
+    doesn't bring all of them together.
+    """
+    spare = least_shared(F.col("n"), F.lit(0), percent) - 1
+    widespread = F.col("groups") > WIDESPREAD
+    of_node = Window.partitionBy("node")
+    ranked = postings.withColumn("place", F.row_number().over(of_node.orderBy(F.desc("groups"), "shingle")))
+    ranked = ranked.withColumn("left_out", F.least(spare, F.count_if(widespread).over(of_node)))
+    return ranked.where("place > left_out").drop("place", "groups")
 
 
 def first_shingles(texts: pa.Array, size: int, percent: int, frequent: np.ndarray) -> pa.Array:
@@ -176,11 +198,13 @@ def link_similar(
     # The matrix, and the groups whose union holds enough of a document's shingles.
     grouped = checkpointed(shared.join(groups, "node", "left").select("shingle", "node", "n", F.coalesce("component", "node").alias("group")))
     matrix = grouped.groupBy("shingle", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    several = matrix.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1").select("shingle")
+    several = matrix.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1")
     matrix = matrix.join(several, "shingle", "left_semi").withColumnRenamed("group", "other")
-    met = grouped.join(matrix, "shingle").where("group != other and least <= n").where(similar_size(F.col("most"), F.col("n")))
-    held = met.groupBy("node", F.col("other").alias("group"), "n").agg(F.count("*").alias("held"), F.min("least").alias("least"))
-    wanted = checkpointed(held.where(enough_shared(F.col("held"), F.col("n"), F.col("least"), min_percent)).select("node", "group"))
+    sought = checkpointed(without_widespread(grouped.join(several, "shingle"), min_percent))
+    met = sought.join(matrix, "shingle").where("group != other and least <= n").where(similar_size(F.col("most"), F.col("n")))
+    held = met.groupBy("node", F.col("other").alias("group"), "n", "left_out").agg(F.count("*").alias("held"), F.min("least").alias("least"))
+    wanted = held.where(enough_shared(F.col("held") + F.col("left_out"), F.col("n"), F.col("least"), min_percent))
+    wanted = checkpointed(wanted.select("node", "group"))
     members = grouped.select("group", "node").distinct()
     across = open_groups(wanted, members, sizes, docs, shingle_words, min_percent)
     components = connected_components(links.union(across))
