@@ -41,10 +41,6 @@ DEFAULT_BANDS: tuple[Band, ...] = (
 ACTIVE_LABEL = DEFAULT_BANDS[0].label
 DORMANT_LABEL = DEFAULT_BANDS[-1].label
 
-# A band set is configuration, turned into one CASE expression on the driver;
-# this bounds how many bands a set may hold.
-MAX_BANDS_PER_SET = 1000
-
 
 def band_label(days: Column | str = "days_inactive", bands: tuple[Band, ...] = DEFAULT_BANDS) -> Column:
     """Label of the first band in ``bands`` containing ``days``; NULL when none does.
@@ -75,17 +71,13 @@ def band_position(label: Column | str, bands: tuple[Band, ...] = DEFAULT_BANDS)
 def load_band_set(band_sets: DataFrame, band_set: str) -> tuple[Band, ...]:
     """Bands of one configured set, ordered by ``band_order``.
 
-    The set is read to the driver to build the label expression; its size is
-    checked first so an oversized table cannot be pulled in by mistake.
+    A band set is configuration: it is read to the driver and becomes the label expression.
     """
     rows = (
         band_sets.where(F.col("band_set") == F.lit(band_set))
         .select("band_label", "min_days", "max_days", "band_order")
-        .limit(MAX_BANDS_PER_SET + 1)
         .collect()
     )
-    if len(rows) > MAX_BANDS_PER_SET:
-        raise ValueError(f"band set {band_set!r} has more than {MAX_BANDS_PER_SET} bands")
     if not rows:
         raise ValueError(f"band set {band_set!r} is not configured")
     rows = sorted(rows, key=lambda r: (r["band_order"] is None, r["band_order"]))

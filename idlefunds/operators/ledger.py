@@ -30,11 +30,6 @@ from idlefunds.functions.dates import as_date, date_literal, days_since, end_of_
 
 POSTED = "posted"
 
-# Snapshot dates are collected to the driver to build the date array; a list
-# longer than this is refused rather than pulled in.
-MAX_SNAPSHOT_DATES = 100_000
-
-
 # Columns the balance and activity jobs use; projecting them before version
 # resolution keeps free text (descriptions) out of the scan and the shuffle.
 BALANCE_COLUMNS = ("transaction_id", "fox_id", "created_at", "amount", "transaction_type", "status", "ingested_at")
@@ -52,16 +47,8 @@ def posted_ledger(final_versions: DataFrame) -> DataFrame:
 
 
 def snapshot_dates(snapshot: DataFrame) -> list[dt.date]:
-    """Distinct non-NULL snapshot dates, sorted (size-checked before collecting)."""
-    rows = (
-        snapshot.where(F.col("balance_date").isNotNull())
-        .select("balance_date")
-        .distinct()
-        .limit(MAX_SNAPSHOT_DATES + 1)
-        .collect()
-    )
-    if len(rows) > MAX_SNAPSHOT_DATES:
-        raise ValueError(f"more than {MAX_SNAPSHOT_DATES} snapshot dates")
+    """Distinct non-NULL snapshot dates, sorted: at most one per calendar day."""
+    rows = snapshot.where(F.col("balance_date").isNotNull()).select("balance_date").distinct().collect()
     return sorted(r["balance_date"] for r in rows)
 
 
@@ -77,23 +64,6 @@ def _date_array(dates: Sequence[dt.date]) -> Column:
     return F.array(*[F.lit(d) for d in dates])
 
 
-# The calendar that maps posting days to snapshot dates has one row per day
-# of the snapshot span; it is broadcast, so its size is checked first.
-MAX_CALENDAR_DAYS = 100_000
-
-
-def snapshot_calendar(spark, dates: Sequence[dt.date]) -> DataFrame:
-    """One row per day in (first date, last date]: the first snapshot date on or after it."""
-    first, last = dates[0], dates[-1]
-    span = (last - first).days
-    if span > MAX_CALENDAR_DAYS:
-        raise ValueError(f"snapshot dates span more than {MAX_CALENDAR_DAYS} days")
-    day = F.date_add(F.lit(first), (F.col("id") + 1).cast("int"))
-    return spark.range(span).select(
-        day.alias("day"), F.element_at(F.filter(_date_array(dates), lambda d: d >= day), 1).alias("balance_date")
-    )
-
-
 def build_snapshots(accounts: DataFrame, posted: DataFrame, dates: Sequence[str | dt.date]) -> DataFrame:
     """One row per (register account opened by the end of D, D) for each snapshot date D.
 
@@ -105,22 +75,9 @@ def build_snapshots(accounts: DataFrame, posted: DataFrame, dates: Sequence[str
     dates = sorted({as_date(d) for d in dates})
     if not dates:
         raise ValueError("at least one snapshot date is required")
-    if len(dates) > MAX_SNAPSHOT_DATES:
-        raise ValueError(f"more than {MAX_SNAPSHOT_DATES} snapshot dates")
-    first, last = dates[0], dates[-1]
-
-    # Each posting goes to the first snapshot date on or after its day: days
-    # up to the first date map to it, later days through the broadcast
-    # calendar, days after the last date are not needed.
-    calendar = F.broadcast(snapshot_calendar(posted.sparkSession, dates))
-    postings = posted.select("fox_id", "created_at", "amount", F.to_date("created_at").alias("day")).where(
-        F.col("day") <= F.lit(last)
-    )
-    bucket = F.when(F.col("day") <= F.lit(first), F.lit(first)).otherwise(F.col("calendar_date"))
-    per_date = (
-        postings.join(calendar.withColumnRenamed("balance_date", "calendar_date"), "day", "left")
-        .groupBy("fox_id", bucket.alias("balance_date"))
-        .agg(F.sum("amount").cast(M.MONEY_SUM).alias("amount"), F.max("created_at").alias("last_at"))
+    per_day = (
+        daily_activity(posted.where(F.to_date("created_at") <= F.lit(dates[-1])))
+        .withColumnRenamed("day", "balance_date")
         .withColumn("listed", F.lit(False))
     )
     register = accounts.where(F.col("fox_id").isNotNull()).select(
@@ -137,13 +94,13 @@ def build_snapshots(accounts: DataFrame, posted: DataFrame, dates: Sequence[str
     # activity first on the same date, so running sums read at a register row
     # cover everything up to its date; no join is needed. Activity of accounts
     # missing from the register has no register row and is dropped. A window
-    # partition holds at most two rows per snapshot date.
+    # partition holds at most one row per active day and one per snapshot date.
     upto = (
         Window.partitionBy("fox_id")
         .orderBy("balance_date", "listed")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = per_date.unionByName(grid).select(
+    running = per_day.unionByName(grid).select(
         "fox_id",
         "balance_date",
         "listed",

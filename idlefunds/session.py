@@ -29,12 +29,10 @@ RECOMMENDED_CONF = {
 MIB = 1024 * 1024
 
 # Bounds for the sizing rule below: scan splits between 16 and 256 MiB of
-# Parquet, shuffle partitions of about 128 MiB, and at most 50,000 of them
-# (map tasks x reduce partitions is the number of shuffle blocks).
+# Parquet, and shuffle partitions of about 128 MiB.
 MIN_SCAN_SPLIT = 16 * MIB
 MAX_SCAN_SPLIT = 256 * MIB
 SHUFFLE_PARTITION_BYTES = 128 * MIB
-MAX_SHUFFLE_PARTITIONS = 50_000
 
 
 def partition_sizing(input_bytes: int, task_slots: int, shuffled_fraction: float = 1.0) -> dict[str, str]:
@@ -47,7 +45,7 @@ def partition_sizing(input_bytes: int, task_slots: int, shuffled_fraction: float
       from: one partition per 128 MiB of shuffled data (``shuffled_fraction``
       of the input; row-level jobs such as version resolution shuffle about
       their projected input, the band reports almost nothing), never fewer
-      than two per slot and at most 50,000. Adaptive execution then merges
+      than two per slot. Adaptive execution then merges
       partitions up to the advisory size and splits skewed ones.
     - Merging follows the advisory size rather than maximum parallelism.
 
@@ -58,7 +56,7 @@ def partition_sizing(input_bytes: int, task_slots: int, shuffled_fraction: float
         raise ValueError("input_bytes and shuffled_fraction must be >= 0 and task_slots >= 1")
     split = min(MAX_SCAN_SPLIT, max(MIN_SCAN_SPLIT, input_bytes // (2 * task_slots)))
     wanted = math.ceil(input_bytes * shuffled_fraction / SHUFFLE_PARTITION_BYTES)
-    partitions = min(MAX_SHUFFLE_PARTITIONS, max(2 * task_slots, wanted))
+    partitions = max(2 * task_slots, wanted)
     return {
         "spark.sql.files.maxPartitionBytes": str(split),
         "spark.sql.shuffle.partitions": str(partitions),
@@ -95,14 +93,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-written tables.
 
     Taken from the context's checkpoint folder or ``spark.checkpoint.dir``.
-    Only when neither is set, as in a local test, a fresh local folder is
-    created and registered.
+    When neither is set, a session on one machine gets a fresh local folder;
+    on a cluster, where executors could not see it, that is an error.
     """
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         conf_dir = tempfile.mkdtemp(prefix="idlefunds-ckpt-")
     spark.sparkContext.setCheckpointDir(conf_dir)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from builders import snapshot_rows
 
+from idlefunds.operators.ledger import build_snapshots
 from idlefunds.plans import snapshot_audits as A
 from idlefunds.plans import snapshot_views as V
 from idlefunds.plans import transitions as TR
@@ -66,3 +67,14 @@ def test_band_set_validation_counts_overlaps_and_gaps(spark):
     assert got["overlap"] == (2, -1, True, 3, 0, False)
     # 'gap': -1 and 11..14 uncovered, lowest day 0, no open end.
     assert got["gap"] == (2, 0, False, 0, 5, False)
+
+
+def test_a_stray_far_date_does_not_stop_the_snapshot_derivation(spark):
+    accounts = spark.sql("select 'a' fox_id, timestamp_ntz '2022-01-01 08:00:00' created_at")
+    posted = spark.sql(
+        "select 'a' fox_id, timestamp_ntz '2022-01-02 09:00:00' created_at, cast(5 as decimal(19,2)) amount"
+        " union all select 'a', timestamp_ntz '2022-01-05 09:00:00', cast(-2 as decimal(19,2))"
+    )
+    rows = build_snapshots(accounts, posted, ["2022-01-03", "2022-01-05", "9999-12-31"]).orderBy("balance_date").collect()
+    assert [(str(r["balance_date"]), float(r["balance"])) for r in rows] == [("2022-01-03", 5.0), ("2022-01-05", 3.0), ("9999-12-31", 3.0)]
+    assert [r["days_inactive"] for r in rows[:2]] == [1, 0]

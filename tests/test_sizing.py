@@ -5,7 +5,6 @@ import pytest
 from idlefunds import cli
 from idlefunds.session import (
     MAX_SCAN_SPLIT,
-    MAX_SHUFFLE_PARTITIONS,
     MIB,
     MIN_SCAN_SPLIT,
     SHUFFLE_PARTITION_BYTES,
@@ -37,7 +36,7 @@ def test_medium_input_splits_for_two_waves():
 def test_hundred_terabytes_on_a_thousand_executors():
     split, partitions = _ints(partition_sizing(100 * TIB, 8000))
     assert split == MAX_SCAN_SPLIT
-    assert partitions == MAX_SHUFFLE_PARTITIONS
+    assert partitions == 100 * TIB // (128 * MIB)
     # a job that shuffles a thousandth of its input falls back to two partitions per slot
     _, small = _ints(partition_sizing(100 * TIB, 8000, shuffled_fraction=0.001))
     assert small == 2 * 8000
