@@ -32,6 +32,10 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, rebal
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder under the shared checkpoint root for ``job`` run over ``source``."""
+    """A new folder under the shared checkpoint root for one run of ``job`` over all of ``source``.
+
+    Each run's table holds what the source holds now, without dates that have
+    since gone from it, and earlier runs' tables stay as they are for their readers.
+    """
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
-    return work_folder(spark, f"{job}/{tag}")
+    return work_folder(spark, f"{job}/{tag}/run", fresh=True)

@@ -8,6 +8,7 @@ from builders import EDGE_ROWS, snapshot_rows
 from oracle import assert_same_rows
 from pyspark.sql import functions as F
 
+from idlefunds import queries as Q
 from idlefunds.plans.publish import load_snapshot_files, publish_report
 from idlefunds.plans.report import inactivity_report
 from idlefunds.sources.tables import SchemaMismatchError, conform, is_lossless
@@ -73,3 +74,12 @@ def test_publish_replaces_requested_dates_only(spark, work):
 def test_conform_selects_declared_columns_in_order(spark):
     df = snapshot_rows(spark, EDGE_ROWS).withColumn("extra", F.lit(1)).select("extra", "balance", *schemas.SNAPSHOT.fieldNames()[:4], "loaded_at")
     assert conform(df, schemas.SNAPSHOT).columns == schemas.SNAPSHOT.fieldNames()
+
+
+@pytest.mark.parametrize("job", [Q.snapshot_load_validated, Q.balance_report_publish])
+def test_a_date_that_left_the_source_leaves_the_written_table(spark, tmp_path, job):
+    table = f"{tmp_path}/active_inactive_accounts_balance.parquet"
+    snapshot_rows(spark, EDGE_ROWS).write.parquet(table)
+    assert dt.date(2022, 5, 28) in {r["balance_date"] for r in job(spark, str(tmp_path)).collect()}
+    snapshot_rows(spark, [r for r in EDGE_ROWS if r[1] != dt.date(2022, 5, 28)]).write.mode("overwrite").parquet(table)
+    assert {r["balance_date"] for r in job(spark, str(tmp_path)).collect()} == {dt.date(2022, 5, 29)}
