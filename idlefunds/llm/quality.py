@@ -1,12 +1,12 @@
 """Quality rules with risk-controlled cutoffs.
 
 A few measures of each text (share of symbols, of repeated lines, ...) are
-compared with cutoffs that labelled texts select. A cutoff is only used if an
-exact binomial test shows that it rejects few good texts: for every stratum
-(language) and measure, the strictest cutoff is taken whose true share of
-rejected good texts lies below the allowed risk, at a confidence that holds for
-all strata and measures together. Too few labels thus mean no rejection, not a
-guess.
+compared with cutoffs that labelled texts select. The cutoffs of all measures
+move together along one fixed path from lenient to strict. Every stratum
+(language) gets the strictest place on it for which an exact binomial test
+shows that all measures together reject few good texts, at a confidence that
+holds for all strata. Too few labels thus mean no rejection, not a guess: four
+strata need 217 good texts each.
 
 Everything runs on built-in column functions.
 """
@@ -22,9 +22,9 @@ from pyspark.sql.window import Window
 from idlefunds.llm.texts import read_table
 from idlefunds.session import ensure_checkpoint_dir
 
-#: Share of good texts of a stratum that all measures together may reject.
+#: Share of a stratum's good texts that all measures together may reject, of those that don't fail outright.
 MAX_FALSE_REJECTION = 0.02
-#: Probability that any stratum or measure breaks that limit.
+#: Probability that any stratum breaks that limit.
 MAX_ERROR = 0.05
 #: Cutoffs are whole steps of 1/STEPS of a measure.
 STEPS = 100
@@ -40,6 +40,9 @@ SHARES = {
     "repeated_words": ("n_repeat_words", "n_words"),
     "capitals": ("n_capitals", "word_chars"),
 }
+#: Steps by which each cutoff grows from one place on the path to the next, in
+#: proportion to customary limits for web text: 10% symbols, 30% of the others.
+PATH = {"symbols": 1, "repeated_lines": 3, "repeated_words": 3, "capitals": 3}
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -130,28 +133,30 @@ def _steps(measures: Column) -> Column:
 
 
 def select_cutoffs(good: DataFrame, max_false_rejection: float = MAX_FALSE_REJECTION, max_error: float = MAX_ERROR) -> DataFrame:
-    """Per stratum the cutoff of each measure that passes the test, as a map ``cutoffs``.
+    """Per stratum that passes the test the cutoff of each measure, as a map ``cutoffs``.
 
-    ``good`` holds ``stratum`` and ``steps`` of texts labelled good. Candidates
-    are tried from the most lenient on, so only strata and measures need a
-    correction for multiple tests (Bonferroni).
+    ``good`` holds ``stratum`` and ``steps`` of texts labelled good. Places on
+    the path are tried from the most lenient on, and the path doesn't depend on
+    labels, so only strata need a correction for multiple tests (Bonferroni).
     """
-    risk = max_false_rejection / len(SHARES)
-    counts = good.select("stratum", F.inline("steps")).groupBy("stratum", "measure", "step").count()
-    whole = Window.partitionBy("stratum", "measure")
-    above = whole.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
-    # A text is rejected if its step lies above the cutoff.
+    growth = F.create_map(*(F.lit(x) for pair in PATH.items() for x in pair))
+    # The strictest place on the path that keeps the text.
+    place = F.array_max(F.transform("steps", lambda x: F.ceil(x["step"] / growth[x["measure"]])))
+    counts = good.select("stratum", F.col("steps.measure").alias("measures"), place.alias("place")).groupBy("stratum", "measures", "place").count()
+    whole = Window.partitionBy("stratum")
+    above = whole.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
     tried = counts.select(
         "stratum",
-        "measure",
-        F.col("step").alias("cutoff"),
+        "measures",
+        "place",
         F.coalesce(F.sum("count").over(above), F.lit(0)).alias("rejected"),
         F.sum("count").over(whole).alias("good"),
     )
-    n_tests = good.agg((F.count_distinct("stratum") * len(SHARES)).alias("n_tests"))
-    passed = tried.join(F.broadcast(n_tests)).where(binomial_tail(F.col("rejected"), F.col("good"), risk) * F.col("n_tests") <= max_error)
-    least = passed.groupBy("stratum", "measure").agg(F.min("cutoff").alias("cutoff"))
-    return least.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("cutoffs"))
+    n_tests = good.agg(F.count_distinct("stratum").alias("n_tests"))
+    passed = tried.join(F.broadcast(n_tests)).where(binomial_tail(F.col("rejected"), F.col("good"), max_false_rejection) * F.col("n_tests") <= max_error)
+    strictest = passed.groupBy("stratum", "measures").agg(F.min("place").alias("place"))
+    cutoffs = F.transform("measures", lambda measure: (F.col("place") * growth[measure]).cast("int"))
+    return strictest.select("stratum", F.map_from_arrays("measures", cutoffs).alias("cutoffs"))
 
 
 def judge_quality(
@@ -178,12 +183,12 @@ def judge_quality(
     measured = docs.select(F.col(id_column).alias("id"), stratum, text_measures(F.col(text_column)).alias("measures"))
     # Read twice below; a checkpoint is small and saves measuring the texts again.
     measured = measured.withColumn("steps", _steps(F.col("measures"))).checkpoint()
+    n_words, n_repeated = F.col("measures.n_words"), F.col("measures.n_repeat_words")
+    failed = (n_words < LEAST_WORDS) | (n_repeated * 100 > n_words * MAX_REPEATED_PERCENT)
     good = labels.where(F.col(label_column) == 1).select(F.col(id_column).alias("id")).distinct()
-    cutoffs = select_cutoffs(measured.select("id", "stratum", "steps").join(good, "id", "left_semi"), **risk)
+    cutoffs = select_cutoffs(measured.where(~failed).select("id", "stratum", "steps").join(good, "id", "left_semi"), **risk)
     judged = measured.join(cutoffs, "stratum", "left")
     rejected = F.filter("steps", lambda x: F.coalesce(x["step"] > F.try_element_at(F.col("cutoffs"), x["measure"]), F.lit(False)))
-    n_words, n_repeated = F.col("measures.n_words"), F.col("measures.n_repeat_words")
-    failed = (n_words < LEAST_WORDS) | (n_repeated * 100 > n_words * MAX_REPEATED_PERCENT)
     return judged.select(
         F.col("id").alias(id_column),
         "measures",

@@ -47,6 +47,14 @@ def test_cutoffs_follow_the_labels(spark):
     assert got == {"=a": {"symbols": 5}}
 
 
+def test_few_hundred_labels_suffice_in_each_stratum(spark):
+    """All measures share one risk: 217 good texts give a cutoff in each of four strata, 216 don't."""
+    steps = F.array(*(F.struct(F.lit(name).alias("measure"), F.lit(step).alias("step")) for name, step in (("symbols", 2), ("capitals", 4))))
+    good = spark.range(4 * 217 - 1).select((F.col("id") % 4).cast("string").alias("stratum"), steps.alias("steps"))
+    got = {r.stratum: r.cutoffs for r in select_cutoffs(good, 0.02, 0.05).collect()}
+    assert got == dict.fromkeys("012", {"symbols": 2, "capitals": 6})
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(i, t, None, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, lang string, kept string")
     labels = spark.createDataFrame([(3, 1), (3, 1), (4, None), (None, 1), (99, 1)], "doc_id long, quality int")
@@ -71,6 +79,10 @@ def test_query_on_the_small_tables(spark, data_root):
 def test_good_documents_are_kept_and_bad_ones_found(spark, data_root):
     folder = str(data_root / "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    rows = {r.quality: r for r in document_quality(spark, folder).where("not base_failed").join(labels, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    judged = document_quality(spark, folder).where("not base_failed").join(labels, "doc_id")
+    judged = judged.join(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang"), "doc_id")
+    kept = F.avg(F.col("kept").cast("int")).alias("kept")
+    rows = {r.quality: r for r in judged.groupBy("quality").agg(kept).collect()}
     assert rows[1].kept >= 0.98
-    assert rows[0].kept <= 0.6
+    assert rows[0].kept <= 0.1
+    assert all(r.kept <= 0.5 for r in judged.where("quality = 0").groupBy("lang").agg(kept).collect())
