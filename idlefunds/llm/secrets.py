@@ -97,8 +97,8 @@ def update_ledger(versions: DataFrame, ledger: str, id_column: str, text_column:
     """Scan what ``ledger`` lacks and return its findings (``blob``, ``spans``) under the current rules.
 
     The ledger is a Parquet folder partitioned by rule version. Of the rows
-    that hold an unseen blob, the one with the smallest id is read; only that
-    row's text reaches the scan.
+    that hold an unseen blob, one with the smallest id is read; only texts with
+    that id and that content reach the scan.
     """
     spark, version = versions.sparkSession, rules_version(rules)
     seen = _ledger_rows(spark, ledger, version)
@@ -106,9 +106,10 @@ def update_ledger(versions: DataFrame, ledger: str, id_column: str, text_column:
     unseen = addressed.groupBy("blob").agg(F.min("id").alias("id"))
     if seen is not None:
         unseen = unseen.join(seen.select("blob"), "blob", "left_anti")
-    texts = versions.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    # A hash table of ids is small beside the texts, which then needn't be sorted.
-    scanned = texts.join(unseen.hint("shuffle_hash"), "id").select("blob", span_finder(rules)("text").alias("spans"))
+    texts = versions.select(F.col(id_column).alias("text id"), F.col(text_column).alias("text"), _address(F.col(text_column)).alias("text blob"))
+    # A hash table of ids and addresses is small beside the texts, which then needn't be sorted.
+    of_blob = F.col("text id").eqNullSafe(F.col("id")) & (F.col("text blob") == F.col("blob"))
+    scanned = texts.join(unseen.hint("shuffle_hash"), of_blob).select("blob", span_finder(rules)("text").alias("spans"))
     scanned.write.mode("append").parquet(f"{ledger}/rules={version}")
     return spark.read.schema(f"blob binary, spans {SPANS}").parquet(f"{ledger}/rules={version}").dropDuplicates(["blob"])
 
@@ -130,15 +131,21 @@ def scan_secrets(
     in code points, sorted by start, then in the order of the rules.
 
     A NULL text counts as empty and has no spans. Rows with equal texts get
-    equal spans; the ids should be unique and not NULL (the text of a row
-    without an id is scanned only if another row has the same). An empty table
-    gives an empty result.
+    equal spans. Ids may be NULL or repeated, as those of several versions of a
+    file are: each row gets the spans of its own text. An empty table gives an
+    empty result.
     """
+    return _scan_rows(versions, ledger, id_column, text_column, rules).select(F.col("id").alias(id_column), "spans")
+
+
+def _scan_rows(
+    versions: DataFrame, ledger: str | None = None, id_column: str = "doc_id", text_column: str = "text", rules: tuple[SecretRule, ...] = RULES
+) -> DataFrame:
+    """``id``, ``blob`` and ``spans`` of each row; arguments as in :func:`scan_secrets`."""
     ledger = ledger or work_folder(versions.sparkSession, "secret-ledger", fresh=True)
     findings = update_ledger(versions, ledger, id_column, text_column, rules).where(F.size("spans") > 0)
-    addressed = versions.select(F.col(id_column), _address(F.col(text_column)).alias("blob of this text"))
-    joined = addressed.join(findings.withColumnRenamed("blob", "blob of this text"), "blob of this text", "left")
-    return joined.select(F.col(id_column), F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
+    addressed = versions.select(F.col(id_column).alias("id"), _address(F.col(text_column)).alias("blob"))
+    return addressed.join(findings, "blob", "left").select("id", "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", mark: str = "[secret]", **options) -> DataFrame:
@@ -146,8 +153,8 @@ def redact_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Overlapping spans are replaced together. ``options`` as in :func:`scan_secrets`.
     """
-    found = scan_secrets(docs, id_column=id_column, text_column=text_column, **options).where(F.size("spans") > 0)
-    found = found.select(F.col(id_column), F.col("spans").alias("secrets of this text"))
+    found = _scan_rows(docs, id_column=id_column, text_column=text_column, **options).where(F.size("spans") > 0).dropDuplicates(["id", "blob"])
+    found = found.select(F.col("id").alias("id of this text"), F.col("blob").alias("blob of this text"), F.col("spans").alias("secrets of this text"))
     text, spans = F.col(text_column), F.col("`secrets of this text`")
     cut = F.aggregate(
         spans,
@@ -161,7 +168,9 @@ def redact_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str
         ).otherwise(F.struct(acc["text"].alias("text"), F.greatest(acc["until"], span["end"]).alias("until"))),
         lambda acc: F.concat(acc["text"], F.substring(text, acc["until"] + 1, F.length(text))),
     )
-    joined = docs.join(found.hint("shuffle_hash"), id_column, "left")
+    # With the id, copies of one text are spread over the tasks.
+    of_text = F.col(id_column).eqNullSafe(F.col("id of this text")) & (_address(text) == F.col("blob of this text"))
+    joined = docs.join(found.hint("shuffle_hash"), of_text, "left")
     return joined.withColumn(text_column, F.when(spans.isNull(), text).otherwise(cut)).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
