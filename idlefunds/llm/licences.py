@@ -46,11 +46,23 @@ def _versions(label: str, keyword: str, name: str, tag: str, link: str, versions
     return [*numbered, Family(label, keyword, name, tag, link)]
 
 
+#: Terms of Creative Commons licences, short and written out.
+CC_TERMS = {"by": "by|attribution", "nc": "nc|non[ -]?commercial", "nd": "nd|no[ -]?deriv(?:ative)?s?(?: works)?", "sa": "sa|share[ -]?alike"}
+
+
+def _creative_commons(part: str) -> str:
+    """Name pattern of the licence with exactly the terms of ``part``."""
+    between = "(?: - |[ \u2013-])"
+    terms = between.join(f"(?:{CC_TERMS[term]})" for term in part.split("-"))
+    further = "|".join(CC_TERMS[term] for term in ("nc", "nd", "sa"))
+    return rf"(?:cc|creative commons)[ -]{terms}(?!{between}(?:{further})\b)(?: licen[sc]e)?"
+
+
 #: Licence families, most specific first.
 FAMILIES = [
     *_versions("apache", "apache", r"apache(?: software)?(?: licen[sc]e)?", "apache", r"apache\.org/licenses/license-", ("2.0", "1.1", "1.0")),
     *_versions("agpl", "affero", r"(?:gnu )?affero general public licen[sc]e", "agpl", r"gnu\.org/licenses/agpl-", ("3.0", "1.0")),
-    *_versions("lgpl", "lesser", r"(?:gnu )?(?:lesser|library) general public licen[sc]e", "lgpl", r"gnu\.org/licenses/lgpl-", ("3.0", "2.1", "2.0")),
+    *_versions("lgpl", "general public", r"(?:gnu )?(?:lesser|library) general public licen[sc]e", "lgpl", r"gnu\.org/licenses/lgpl-", ("3.0", "2.1", "2.0")),
     *_versions("gpl", "general public", r"(?:gnu )?general public licen[sc]e", "gpl", r"gnu\.org/licenses/gpl-", ("3.0", "2.0", "1.0")),
     *_versions("gfdl", "free documentation", r"(?:gnu )?free documentation licen[sc]e", "gfdl", r"gnu\.org/licenses/fdl-", ("1.3", "1.2", "1.1")),
     *(
@@ -59,7 +71,7 @@ FAMILIES = [
         for family in _versions(
             f"cc-{part}",
             "cc",
-            rf"(?:cc|creative commons)[ -]{part.replace('-', '[ -]')}(?![ -](?:nc|nd|sa)\b)",
+            _creative_commons(part),
             f"cc-{part}",
             rf"creativecommons\.org/licenses/{part}/",
             ("4.0", "3.0", "2.5", "2.0", "1.0"),
@@ -71,7 +83,7 @@ FAMILIES = [
     *_versions("cddl", "common development", r"common development and distribution licen[sc]e", "cddl", "", ("1.1", "1.0")),
     *_versions("artistic", "artistic", r"artistic licen[sc]e", "artistic", r"opensource\.org/licenses/artistic-", ("2.0", "1.0")),
     *_versions("ofl", "open font", r"(?:sil )?open font licen[sc]e", "ofl", r"scripts\.sil\.org/ofl", ("1.1", "1.0")),
-    Family("cc0-1.0", "cc0", r"cc0(?:[ -]1\.0)?", r"cc0-1\.0", r"creativecommons\.org/publicdomain/zero/"),
+    Family("cc0-1.0", "cc0", r"(?:cc0|creative commons zero)(?:[ -]v?1\.0)?", r"cc0-1\.0", r"creativecommons\.org/publicdomain/zero/"),
     Family("mit", "mit", r"mit licen[sc]e", "mit", r"opensource\.org/licenses?/mit"),
     Family("bsd-3-clause", "bsd", r"(?:new |modified |3[ -]clause |three[ -]clause )bsd(?: licen[sc]e)?|bsd[ -]3[ -]clause", r"bsd-3-clause"),
     Family("bsd-2-clause", "bsd", r"(?:simplified |2[ -]clause |two[ -]clause )bsd(?: licen[sc]e)?|bsd[ -]2[ -]clause", r"bsd-2-clause"),
@@ -112,11 +124,12 @@ def signature_rules() -> dict[str, list[Rule]]:
     for rank, (kind, phrasing, score) in enumerate(PHRASINGS):
         for family in FAMILIES:
             if getattr(family, kind, family.name):
-                keyword = family.keyword if kind in ("grant", "name") else "spdx-license-identifier" if kind == "tag" else "://" if "/" not in family.link else family.link.split("/")[0].replace("\\", "")
+                host = family.link.split("/")[0].replace("\\", "")
+                keyword = {"tag": "spdx-license-identifier", "link": host}.get(kind, family.keyword)
                 pattern = phrasing.format(name=family.name, tag=family.tag, link=family.link)
                 rules.setdefault(keyword, []).append(Rule(family.label, rank, score, re.compile(pattern)))
     # Creative Commons names are also written out.
-    rules["creative commons"] = [rule for rule in rules["cc"] if rule.label.startswith("cc-")]
+    rules["creative commons"] = rules["cc"] + rules["cc0"]
     return rules
 
 

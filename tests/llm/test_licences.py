@@ -1,4 +1,6 @@
+import random
 import re
+from re import _parser
 
 import pytest
 
@@ -29,12 +31,50 @@ def phrase_places(text):
         ("see https://creativecommons.org/licenses/by/4.0/", ["cc-by-4.0"]),
         ("MIT License or the Mozilla Public License 2.0", ["mit", "mpl-2.0"]),
         ("a permit licence for summits", []),
+        ("GNU Library General Public License, version 2", ["lgpl-2.0"]),
+        ("For more, see unlicense.org", ["unlicense"]),
+        ("Creative Commons Attribution 4.0 International License", ["cc-by-4.0"]),
+        ("under a Creative Commons Attribution-ShareAlike 4.0 licence", ["cc-by-sa-4.0"]),
+        ("Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported", ["cc-by-nc-nd-3.0"]),
+        ("Creative Commons Attribution - Non-Commercial - Share Alike", ["cc-by-nc-sa"]),
+        ("Creative Commons Attribution License", ["cc-by"]),
+        ("Creative Commons Zero", ["cc0-1.0"]),
     ],
 )
 def test_declared_licences(text, labels):
     assert sorted({rule.label for _, _, rule in detect(text.lower())}) == labels
 
 
+def sample(parsed, chance):
+    """A text that a parsed pattern matches, apart from what it demands of the surroundings."""
+    out = ""
+    for kind, value in parsed:
+        kind = str(kind)
+        if kind == "LITERAL":
+            out += chr(value)
+        elif kind == "IN":
+            out += chr(value[0][1]) if str(value[0][0]) == "LITERAL" else " "
+        elif kind == "BRANCH":
+            out += sample(chance.choice(value[1]), chance)
+        elif kind == "SUBPATTERN":
+            out += sample(value[3], chance)
+        elif kind == "MAX_REPEAT":
+            out += sample(value[2], chance) * chance.randint(value[0], min(value[1], value[0] + 1))
+    return out
+
+
+def test_every_match_of_a_rule_passes_a_gate_of_it():
+    chance, gates = random.Random(1), {}
+    for gate, rules in signature_rules().items():
+        for rule in rules:
+            gates.setdefault(rule, []).append(gate)
+    for rule, its_gates in gates.items():
+        texts = [sample(_parser.parse(rule.pattern.pattern), chance) for _ in range(30)]
+        texts = [text for text in texts if rule.pattern.search(text)]
+        assert texts, rule
+        assert all(any(gate in text for gate in its_gates) for text in texts), rule
+
+
 def test_there_are_hundreds_of_rules():
     assert sum(map(len, signature_rules().values())) > 200
 
