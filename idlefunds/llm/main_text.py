@@ -44,21 +44,26 @@ STOP_WORDS = frozenset(
 
 #: Elements that never hold main text.
 SKIPPED = frozenset(
-    "nav footer aside form head title script style noscript template button select option textarea iframe object svg canvas audio video dialog menu".split()
+    "nav footer aside head title script style noscript template button select option textarea iframe object svg canvas audio video dialog menu".split()
 )
 #: Elements without an end tag.
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements within a line of text; every other element begins and ends a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Words in class, id and role that name page furniture.
+#: Whole names in class, id and role that mark page furniture, without hyphens and underscores. Names that articles
+#: use as well (related, search, social, notice, share) are left to the block rules.
 FURNITURE = frozenset(
     """
-    ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices alert popup
-    modal overlay newsletter subscribe signup login sidebar aside rail complementary menu nav navbar navigation breadcrumb breadcrumbs
-    toolbar pagination pager footer contentinfo copyright masthead comment comments commentlist disqus respond replies reply share sharing
-    social related recommended recommendations widget search skip hidden
+    ad ads adsbygoogle adbanner adcontainer adslot adunit advert adverts advertisement advertising sponsored promo banner cookiebanner cookiebar
+    cookieconsent cookienotice gdpr popup modal overlay newsletter newslettersignup subscribe signup login sidebar complementary menu mainmenu
+    mobilemenu nav navbar navmenu mainnav sitenav navigation breadcrumb breadcrumbs toolbar pagination pager footer sitefooter pagefooter
+    contentinfo siteheader pageheader masthead widget skiplink hidden
     """.split()
 )
+#: The same for readers' comments, which may be articles themselves.
+COMMENTS = frozenset("comment comments commentlist commentbody commentsarea commentssection disqus disqusthread respond".split())
+#: Elements whose id often repeats a title, such as "login" or "navigation".
+TITLED = frozenset("section h1 h2 h3 h4 h5 h6".split())
 #: Elements that hold a page's article.
 ARTICLE = frozenset(("article", "main"))
 
@@ -68,15 +73,18 @@ class Block(NamedTuple):
     linked: int  # characters inside links
     in_article: bool
     heading: bool
+    furniture: frozenset[int] = frozenset()  # elements around it that are furniture unless they hold the article
 
 
 class PageReader(HTMLParser):
-    """Collects the text blocks outside page furniture."""
+    """Collects the text blocks outside elements that never hold main text."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool]] = []  # element, and whether it is furniture
+        self.open: list[tuple[str, bool, int]] = []  # element, whether it is skipped, and its number if it may be furniture, else 0
+        self.n_furniture = 0
+        self.holders: set[int] = set()  # numbers of elements that hold an article
         self.skipped = self.articles = self.links = self.headings = 0
         self.parts: list[str] = []
         self.linked = 0
@@ -84,11 +92,14 @@ class PageReader(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.linked, self.articles > 0, self.headings > 0))
+            self.blocks.append(Block(text, self.linked, self.articles > 0, self.headings > 0, self.around()))
         self.parts, self.linked = [], 0
 
-    def count(self, tag: str, furniture: bool, by: int) -> None:
-        self.skipped += by * furniture
+    def around(self) -> frozenset[int]:
+        return frozenset(number for _, _, number in self.open if number)
+
+    def count(self, tag: str, skipped: bool, by: int) -> None:
+        self.skipped += by * skipped
         self.articles += by * (tag in ARTICLE)
         self.links += by * (tag == "a")
         self.headings += by * bool(re.fullmatch("h[1-6]", tag))
@@ -101,21 +112,26 @@ class PageReader(HTMLParser):
         if tag in EMPTY:
             return
         # A new paragraph ends an open one, which may hold unclosed inline elements.
-        if tag in ("p", "li") and any(name == tag for name, _ in self.open):
-            last = max(i for i, (name, _) in enumerate(self.open) if name == tag)
-            if all(name in INLINE for name, _ in self.open[last + 1 :]):
+        if tag in ("p", "li") and any(name == tag for name, *_ in self.open):
+            last = max(i for i, (name, *_) in enumerate(self.open) if name == tag)
+            if all(name in INLINE for name, *_ in self.open[last + 1 :]):
                 self.close_from(last)
-        named = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
+        names = {key: re.sub("[-_]", "", value or "").lower().split() for key, value in attrs if key in ("class", "id", "role")}
+        comments = not COMMENTS.isdisjoint(name for some in names.values() for name in some) and not re.fullmatch("h[1-6]", tag)
+        if tag in TITLED:
+            names.pop("id", None)
+        named = tag not in ("html", "body", *ARTICLE) and not FURNITURE.isdisjoint(name for some in names.values() for name in some)
         hidden = any(key == "hidden" or key == "aria-hidden" and value == "true" or key == "style" and re.search(r"display\s*:\s*none", value or "") for key, value in attrs)
-        furniture = (
-            tag in SKIPPED
-            or tag == "header" and not self.articles
-            or hidden
-            or tag not in ("html", "body", *ARTICLE) and not FURNITURE.isdisjoint(re.split(r"[^a-z]+", named.lower()))
-            or tag in ARTICLE and not {"comment", "comments", "related", "sidebar"}.isdisjoint(re.split(r"[^a-z]+", named.lower()))
-        )
-        self.open.append((tag, furniture))
-        self.count(tag, furniture, 1)
+        # Elements within a line hold no article.
+        skipped = tag in SKIPPED or tag == "header" and not self.articles or hidden or tag not in ("html", "body") and comments or named and tag in INLINE
+        number = 0
+        if not skipped and (named or tag == "form"):
+            self.n_furniture += 1
+            number = self.n_furniture
+        if tag in ARTICLE and not skipped and not self.skipped:
+            self.holders |= self.around()
+        self.open.append((tag, skipped, number))
+        self.count(tag, skipped, 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -123,8 +139,10 @@ class PageReader(HTMLParser):
             self.handle_endtag(tag)
 
     def close_from(self, position: int) -> None:
-        for name, furniture in self.open[position:]:
-            self.count(name, furniture, -1)
+        if any(number for _, _, number in self.open[position:]):
+            self.end_block()
+        for name, skipped, _ in self.open[position:]:
+            self.count(name, skipped, -1)
         del self.open[position:]
 
     def handle_endtag(self, tag: str) -> None:
@@ -180,17 +198,26 @@ def settle(labels: list[bool | None], headings: list[bool], otherwise: bool) ->
     return out
 
 
+def main_text(blocks: list[Block]) -> str:
+    """The main text among the blocks, joined by empty lines."""
+    has_article = any(block.in_article for block in blocks)
+    labels = [judge(block, has_article) for block in blocks]
+    kept = settle(labels, [block.heading for block in blocks], otherwise=has_article)
+    return "\n\n".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
+
+
 def extract(html: str) -> str:
     """The main text of one page, its blocks joined by empty lines."""
     reader = PageReader()
     reader.feed(html)
     reader.close()
     reader.end_block()
-    blocks = reader.blocks
-    has_article = any(block.in_article for block in blocks)
-    labels = [judge(block, has_article) for block in blocks]
-    kept = settle(labels, [block.heading for block in blocks], otherwise=has_article)
-    return "\n\n".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
+    outside = [block for block in reader.blocks if not block.furniture]
+    text = main_text(outside)
+    if reader.holders and not any(block.in_article for block in outside):
+        # The article may stand in an element named like furniture, or only teasers do: the longer text is the page's.
+        text = max(main_text([block for block in reader.blocks if block.furniture <= reader.holders]), text, key=len)
+    return text
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", into: str = "text") -> DataFrame:

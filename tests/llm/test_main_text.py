@@ -19,6 +19,13 @@ LONG = "The committee said on Monday that it was going to look at the matter aga
         (f"<script>var t = '</p>{LONG}'</script><style>p {{}}</style><!-- {LONG} --><p>{LONG}</p>", LONG),
         ("<article>Text with stray </div></p> tags</article></b>", "Text with stray\n\ntags"),
         ("<article><p>1 < 2 &am &#233; &bogus;</p></article>", "1 < 2 &am é &bogus;"),
+        (f"<div class='has-sidebar'><p>{LONG}</p></div>", LONG),
+        (f"<article class='has-sidebar'><section id='related-work'><h2 id='search'>Search</h2><p>{LONG}</p></section></article>", f"Search\n\n{LONG}"),
+        (f"<article><div class='notice'>{LONG}</div><section id='login'><h2 id='navigation'>T</h2><p>{LONG}</p></section></article>", f"{LONG}\n\nT\n\n{LONG}"),
+        (f"<div class='page sidebar'><div class='ad'>{LONG}</div><article><p>{LONG}</p><div class='ad'>{LONG}</div></article></div>", LONG),
+        (f"<form id='aspnetForm'><p>x</p><main><p>{LONG}</p></main></form>", LONG),
+        (f"<p>{LONG}</p><p>{LONG}</p><div class='sidebar'><article>{LONG}</article></div>", f"{LONG}\n\n{LONG}"),
+        (f"<article><p>{LONG}</p></article><div class='cookie-banner'>{LONG}</div><ol class='comment-list'><li><article>{LONG}</article></ol>", LONG),
     ],
 )
 def test_extraction(html, text):
