@@ -165,8 +165,19 @@ def link_similar(
     repeated ones; a row with a NULL id gets the smallest id of those it links
     with, or NULL.
     """
+    placed = _place(docs, id_column, text_column, shingle_words, min_percent)
+    return placed.select(
+        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")
+    )
+
+
+def _place(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
+) -> DataFrame:
+    """Per row its ``key``, ``id``, ``n`` shingles, and the ``component`` with its smallest id; see :func:`link_similar`."""
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.xxhash64(id_column).alias("key"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    # Ids may be repeated or NULL, so the text belongs to the key.
+    docs = docs.select(F.xxhash64(id_column, text_column).alias("key"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, "text", shingle_words))
     sign = F.arrow_udf(
         lambda texts: block_by_block(lambda block: first_shingles(block, shingle_words, min_percent, frequent.value))(texts),
@@ -211,20 +222,22 @@ def link_similar(
 
     named = nodes.select("node", "id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    placed = named.select("node", "component").join(smallest, "component").select("node", "component_id")
-    return signed.join(placed, "node", "left").select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")
-    )
+    placed = named.select("node", "component").join(smallest, "component").select("node", "component", "component_id")
+    return signed.join(placed, "node", "left").select("key", "id", "n", "component", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """``docs`` with one document of each group of linked ones, that with the smallest id; columns unchanged.
 
-    Of rows with the same id one stays. ``options`` as in :func:`link_similar`.
+    Different texts that don't link all stay, also with equal or missing ids; of
+    equal rows one stays. ``options`` as in :func:`link_similar`.
     """
-    placed = link_similar(docs, id_column, text_column, **options)
-    kept = placed.where(F.col("component_id").eqNullSafe(F.col(id_column))).select(F.xxhash64(id_column).alias("key of this text")).distinct()
-    keyed = docs.withColumn("key of this text", F.xxhash64(id_column))
+    has_words = F.col("n") > 0
+    group = F.when(has_words, F.col("component")).otherwise(F.col("key"))
+    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "key")).alias("first")
+    kept = _place(docs, id_column, text_column, **options).groupBy(has_words.alias("has_words"), group.alias("group")).agg(first)
+    kept = kept.select(F.col("first.key").alias("key of this text"))
+    keyed = docs.withColumn("key of this text", F.xxhash64(id_column, text_column))
     return keyed.join(kept, "key of this text", "left_semi").dropDuplicates(["key of this text"]).drop("key of this text")
 
 

@@ -65,6 +65,13 @@ def test_one_of_each_group_stays(spark):
     assert keep_one_of_each(table.limit(0)).count() == 0
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = ["one two three four five six", "a b c d e f g", "red green blue white black grey"]
+    rows = [(i, text) for i in (None, 1) for text in texts] + [(None, "seven eight nine ten"), (1, "h i j k l m")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == sorted([*((text, 1) for text in texts), rows[-2][::-1], rows[-1][::-1]])
+
+
 def test_components_of_chains_and_hubs(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     hub = [(7, i) for i in range(1000, 1200)] + [(1100, 3)]
