@@ -23,6 +23,7 @@ from idlefunds.functions.bands import load_band_set
 from idlefunds.functions.dates import end_of_day
 from idlefunds.operators.dedup import final_ledger_versions
 from idlefunds.operators.ledger import balance_columns, build_snapshots, last_activity, posted_ledger, snapshot_dates
+from idlefunds.plans import account_histories as H
 from idlefunds.plans import dormancy_model as DM
 from idlefunds.plans import ledger_jobs as L
 from idlefunds.plans import publish as P
@@ -302,6 +303,26 @@ def longest_inactivity_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.inactivity_gaps(_posted(spark, data_dir), REPORT_DAY)
 
 
+def ledger_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account statements: every posted transaction with the account's balance after it."""
+    return H.statements(_posted(spark, data_dir))
+
+
+def account_band_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each account entered and left every inactivity band, up to the report day."""
+    return H.band_history(_posted(spark, data_dir), REPORT_DAY)
+
+
+def cohort_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of account opening, accounts still used and money held in each later month up to the report day's."""
+    return H.retention_curve(read_accounts(spark, data_dir), _posted(spark, data_dir), REPORT_DAY)
+
+
+def closed_accounts_with_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed accounts that still hold or owe money on the report day."""
+    return H.closed_with_balance(read_snapshot(spark, data_dir), read_accounts(spark, data_dir), REPORT_DAY)
+
+
 def build_balance_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the snapshot for every delivered snapshot date from the register and ledger; write it by date."""
     dates = snapshot_dates(read_snapshot(spark, data_dir))
