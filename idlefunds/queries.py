@@ -25,6 +25,7 @@ from idlefunds.operators.dedup import final_ledger_versions
 from idlefunds.operators.ledger import balance_columns, build_snapshots, last_activity, posted_ledger, snapshot_dates
 from idlefunds.plans import account_histories as H
 from idlefunds.plans import dormancy_model as DM
+from idlefunds.plans import dormant_forecast as DF
 from idlefunds.plans import ledger_jobs as L
 from idlefunds.plans import publish as P
 from idlefunds.streaming import jobs as S
@@ -421,7 +422,12 @@ def stream_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.last_activity_from_changes(spark.read.parquet(f"{work}/changes"))
 
 
-# --- dormancy risk ------------------------------------------------------------------
+# --- outlook ------------------------------------------------------------------
+
+
+def dormant_balance_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money expected in accounts inactive for more than 360 days at each of the next six month ends, with past errors."""
+    return DF.forecast_dormant_money(read_accounts(spark, data_dir), _posted(spark, data_dir), REPORT_DAY)
 
 
 def dormancy_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
