@@ -100,6 +100,23 @@ def band_history(posted: DataFrame, day: str | dt.date, bands: Sequence[Band] =
     return parts.select("fox_id", "part.*", "balance_end").where("first_day <= last_day")
 
 
+def wakeups(posted: DataFrame, quiet_days: int = 360, by: Sequence[str] = ()) -> DataFrame:
+    """Transactions that come more than ``quiet_days`` days after the account's preceding one, with the balance until then.
+
+    Only the first transaction of a day can be one, so accounts are reduced to
+    one row per day with postings. Columns ``by``, the same for all rows of an
+    account, are kept.
+    """
+    first = F.min(F.struct("created_at", "transaction_id", "transaction_type", "channel", "amount"))
+    per_day = posted.groupBy(*by, "fox_id", F.to_date("created_at").alias("day")).agg(first.alias("first"), F.sum("amount").alias("total"))
+    in_order = Window.partitionBy(*by, "fox_id").orderBy("day")
+    before = F.sum("total").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    quiet = per_day.withColumn("quiet_days", F.datediff("day", F.lag("day").over(in_order))).withColumn("balance_before", before.cast(M.MONEY_SUM))
+    return quiet.where(F.col("quiet_days") > quiet_days).select(
+        *by, "first.transaction_id", "fox_id", "first.created_at", "quiet_days", "first.transaction_type", "first.channel", "first.amount", "balance_before"
+    )
+
+
 def retention_curve(accounts: DataFrame, posted: DataFrame, last_month: str | dt.date) -> DataFrame:
     """Per month of account opening and later month up to ``last_month``: accounts used in it and the money they hold at its end.
 

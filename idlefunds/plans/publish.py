@@ -1,9 +1,8 @@
 """Loading delivered snapshot files and publishing the report table.
 
-Both jobs write date-partitioned Parquet with dynamic partition overwrite:
-a date's slice is staged by the commit protocol and swapped in when the job
-commits, reruns replace slices instead of appending, and dates a run does not
-produce keep their earlier rows.
+Both jobs publish one slice per date (see :mod:`idlefunds.plans.slices`): all
+dates of a run become visible at once, and reruns replace slices instead of
+appending.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from idlefunds.functions.dates import as_date
 from idlefunds.plans.report import inactivity_report
+from idlefunds.plans.slices import publish_slices, read_slices
 from idlefunds.plans.tables_out import write_table
 from idlefunds.sources import schemas
 from idlefunds.sources.tables import conform, read_parquet
@@ -24,22 +24,21 @@ QUARANTINE_NULL_DATE = "null_balance_date"
 
 
 def load_snapshot_files(spark: SparkSession, source: str, target: str, quarantine: str) -> DataFrame:
-    """Load snapshot files under the declared schema into ``target``, partitioned by ``balance_date``.
+    """Load snapshot files under the declared schema into ``target``, in slices by ``balance_date``.
 
     The schema check runs on the driver before anything is written, so a
     missing or lossy column fails the load with the table untouched. Every
     row with a date is loaded unchanged (repeats, NULL ids and balances,
     out-of-range days included); rows without a date go to ``quarantine``
-    with a reason. Reloading the same files rewrites the same partitions with
-    the same rows.
+    with a reason. Reloading the same files gives the same slices.
     """
     rows = conform(spark.read.parquet(source), schemas.SNAPSHOT, source=source)
-    write_table(rows.where(F.col("balance_date").isNotNull()), target, partition_by="balance_date")
+    publish_slices(rows.where(F.col("balance_date").isNotNull()), target, "balance_date")
     write_table(
         rows.where(F.col("balance_date").isNull()).withColumn("reason", F.lit(QUARANTINE_NULL_DATE)),
         quarantine,
     )
-    return read_parquet(spark, target, schemas.SNAPSHOT)
+    return read_slices(spark, target, schemas.SNAPSHOT)
 
 
 def publish_report(
@@ -53,8 +52,8 @@ def publish_report(
     """Compute the per-date report for ``dates`` (default: every date in ``source``) and publish it.
 
     ``source`` is snapshot Parquet (read under the declared schema), ``target``
-    the report table. Each requested date's slice is replaced as a whole;
-    other dates are left as they are. Returns the full report table.
+    the report table. Each requested date's slice is replaced as a whole, or
+    goes if the date has no rows any more; other dates are left as they are. Returns the full report table.
     """
     snapshot = read_parquet(spark, source, schemas.SNAPSHOT)
     if dates is not None:
@@ -62,7 +61,5 @@ def publish_report(
     report = inactivity_report(
         snapshot, None, total_type=total_type, on_zero=on_zero, by=("balance_date",), ordered=False
     )
-    write_table(report, target, partition_by="balance_date")
-    return spark.read.parquet(target).select(
-        "balance_date", "categoria", "total_usuarios", "usuarios_com_saldo", "saldo_total", "saldo_medio"
-    )
+    publish_slices(report, target, "balance_date", replace=None if dates is None else map(as_date, dates), everything=dates is None)
+    return read_slices(spark, target, schemas.DATED_REPORT)

@@ -31,6 +31,15 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, rebal
     writer.parquet(path)
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:  # nothing has been written there yet
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """A new folder under the shared checkpoint root for one run of ``job`` over all of ``source``.
 

@@ -30,11 +30,12 @@ from idlefunds.plans import ledger_jobs as L
 from idlefunds.plans import publish as P
 from idlefunds.streaming import jobs as S
 from idlefunds.session import ensure_checkpoint_dir, work_folder
-from idlefunds.sources.schemas import DERIVED_SNAPSHOT, SNAPSHOT
+from idlefunds.sources.schemas import DAILY_TOTALS, DERIVED_SNAPSHOT, LAST_ACTIVITY, SNAPSHOT, WAKEUPS
 from idlefunds.operators.dedup import latest_snapshot_rows
 from idlefunds.plans import report as R
 from idlefunds.plans import snapshot_audits as A
 from idlefunds.plans import transitions as TR
+from idlefunds.plans.slices import read_slices
 from idlefunds.plans.tables_out import job_folder, write_table
 from idlefunds.plans import snapshot_views as V
 from idlefunds.sources.tables import (
@@ -377,49 +378,42 @@ def balance_report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.publish_report(spark, table_path(data_dir, SNAPSHOT_TABLE), target)
 
 
-def stream_path(data_dir: str, table: str) -> str:
-    """Where a stream finds the files of ``table``, be it one file or a folder of them."""
-    return f"{table_path(data_dir, table)}*"
-
-
 def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the snapshot rows into a current-state table keyed by account and date."""
     work = work_folder(spark, "snapshot_upsert", fresh=True)
-    query = S.snapshot_upsert_stream(
-        spark, stream_path(data_dir, SNAPSHOT_TABLE), f"{work}/table", f"{work}/checkpoint"
-    )
+    query = S.snapshot_upsert_stream(spark, table_path(data_dir, SNAPSHOT_TABLE), f"{work}/table", f"{work}/checkpoint")
     S.run_to_end(query)
-    return spark.read.parquet(f"{work}/table").select(*SNAPSHOT.fieldNames())
+    return read_slices(spark, f"{work}/table", SNAPSHOT)
 
 
 def stream_report_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the snapshot rows and keep the per-date report table current."""
     work = work_folder(spark, "report_stream", fresh=True)
-    query = S.report_by_date_stream(
-        spark, stream_path(data_dir, SNAPSHOT_TABLE), f"{work}/report", f"{work}/checkpoint"
-    )
+    query = S.report_by_date_stream(spark, table_path(data_dir, SNAPSHOT_TABLE), f"{work}/report", f"{work}/checkpoint")
     S.run_to_end(query)
     return S.read_report_table(spark, f"{work}/report")
 
 
+def _ledger_view(spark: SparkSession, data_dir: str, name: str, view, place, schema) -> DataFrame:
+    """Stream the whole ledger feed into the view ``name`` and read it."""
+    work = work_folder(spark, name, fresh=True)
+    S.run_to_end(S.ledger_view_stream(spark, table_path(data_dir, LEDGER_TABLE), work, f"{work}/checkpoint", view, place))
+    return S.read_view(spark, work, schema)
+
+
 def stream_daily_ledger_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ledger feed and keep per-day, per-type posted totals current."""
-    work = work_folder(spark, "ledger_totals_stream", fresh=True)
-    query = S.ledger_changes_stream(
-        spark, stream_path(data_dir, LEDGER_TABLE), f"{work}/changes", f"{work}/checkpoint", totals=f"{work}/totals"
-    )
-    S.run_to_end(query)
-    return S.read_daily_totals(spark, f"{work}/totals")
+    return _ledger_view(spark, data_dir, "ledger_totals_stream", S.daily_totals_by_month, S.created_month, DAILY_TOTALS)
 
 
 def stream_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ledger feed and maintain each account's last posted transaction, count and balance."""
-    work = work_folder(spark, "last_activity_stream", fresh=True)
-    query = S.ledger_changes_stream(
-        spark, stream_path(data_dir, LEDGER_TABLE), f"{work}/changes", f"{work}/checkpoint"
-    )
-    S.run_to_end(query)
-    return S.last_activity_from_changes(spark.read.parquet(f"{work}/changes"))
+    return _ledger_view(spark, data_dir, "last_activity_stream", S.last_activity_by_group, S.account_group(), LAST_ACTIVITY)
+
+
+def stream_dormant_account_wakeups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the ledger feed and keep alerts on money moving in accounts quiet for more than 360 days."""
+    return _ledger_view(spark, data_dir, "wakeups_stream", S.wakeups_by_group, S.account_group(), WAKEUPS)
 
 
 # --- outlook ------------------------------------------------------------------

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(19, 2)
+MONEY_SUM = T.DecimalType(29, 2)
 
 # Daily balance snapshot: one row per account per snapshot date, as delivered.
 SNAPSHOT = T.StructType(
@@ -63,3 +64,46 @@ BAND_SETS = T.StructType(
         T.StructField("band_order", T.IntegerType(), True),
     ]
 )
+
+# Published results.
+DATED_REPORT = T.StructType(
+    [
+        T.StructField("balance_date", T.DateType(), True),
+        T.StructField("categoria", T.StringType(), True),
+        T.StructField("total_usuarios", T.LongType(), True),
+        T.StructField("usuarios_com_saldo", T.LongType(), True),
+        T.StructField("saldo_total", T.LongType(), True),
+        T.StructField("saldo_medio", MONEY, True),
+    ]
+)
+DAILY_TOTALS = T.StructType(
+    [
+        T.StructField("created_date", T.DateType(), True),
+        T.StructField("transaction_type", T.StringType(), True),
+        T.StructField("transactions", T.LongType(), True),
+        T.StructField("accounts", T.LongType(), True),
+        T.StructField("credit_total", MONEY_SUM, True),
+        T.StructField("debit_total", MONEY_SUM, True),
+        T.StructField("net_total", MONEY_SUM, True),
+    ]
+)
+LAST_ACTIVITY = T.StructType(
+    [
+        T.StructField("fox_id", T.LongType(), True),
+        T.StructField("last_transaction_at", T.TimestampNTZType(), True),
+        T.StructField("posted_count", T.LongType(), True),
+        T.StructField("posted_balance", MONEY_SUM, True),
+    ]
+)
+WAKEUPS = T.StructType(
+    [
+        T.StructField("transaction_id", T.LongType(), True),
+        T.StructField("fox_id", T.LongType(), True),
+        T.StructField("created_at", T.TimestampNTZType(), True),
+        T.StructField("quiet_days", T.IntegerType(), True),
+        T.StructField("transaction_type", T.StringType(), True),
+        T.StructField("channel", T.StringType(), True),
+        T.StructField("amount", MONEY, True),
+        T.StructField("balance_before", MONEY_SUM, True),
+    ]
+)

@@ -10,18 +10,23 @@ the query keeps running.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from idlefunds.functions import measures as M
-from idlefunds.operators.dedup import latest_snapshot_rows
+from idlefunds.operators.dedup import final_ledger_versions, latest_snapshot_rows
+from idlefunds.operators.ledger import posted_ledger
+from idlefunds.plans.account_histories import wakeups
+from idlefunds.plans.ledger_jobs import daily_totals
 from idlefunds.plans.report import band_aggregates, finish_report, labelled_rows
-from idlefunds.plans.tables_out import write_table
+from idlefunds.plans.slices import publish_slices, read_slices
 from idlefunds.sources import schemas
 from idlefunds.session import ensure_checkpoint_dir
-from idlefunds.streaming.tables import merge_partitions
+from idlefunds.streaming.tables import merge_slices
 
 DATED_REPORT_COLUMNS = ("balance_date", "categoria", "total_usuarios", "usuarios_com_saldo", "saldo_total", "saldo_medio")
 
@@ -33,13 +38,17 @@ def _file_stream(
     max_files_per_trigger: int | None,
     file_pattern: str | None,
 ) -> DataFrame:
-    """Parquet files arriving in the folder ``source`` (only names matching ``file_pattern``, if given)."""
-    reader = spark.readStream.schema(schema)
+    """Parquet files arriving in the folder ``source``, which may be partitioned (only names matching ``file_pattern``, if given).
+
+    A single file also serves as ``source``.
+    """
+    # The pattern finds a file or a folder; partitions are named below the folder that holds either.
+    reader = spark.readStream.schema(schema).option("basePath", source.rstrip("/").rpartition("/")[0] or "/")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    return reader.parquet(source)
+    return reader.parquet(f"{source.rstrip('/')}*")
 
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -91,8 +100,7 @@ def snapshot_upsert_stream(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.where(F.col("fox_id").isNotNull() & F.col("balance_date").isNotNull())
-        if not keyed.isEmpty():
-            merge_partitions(keyed, target, "balance_date", lambda rows: latest_snapshot_rows(rows.drop("in_batch")))
+        merge_slices(keyed, target, "balance_date", lambda rows: latest_snapshot_rows(rows.drop("in_batch")))
 
     return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
@@ -124,10 +132,8 @@ def report_by_date_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         updates = finish_report(batch, by=("balance_date",), total_type="bigint", on_zero="null")
-        merge_partitions(updates.select(*DATED_REPORT_COLUMNS), target, "balance_date", _prefer_batch_rows)
+        merge_slices(updates.select(*DATED_REPORT_COLUMNS), target, "balance_date", _prefer_batch_rows)
 
     return _start(
         totals.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now, state_partitions
@@ -143,178 +149,114 @@ def _prefer_batch_rows(rows: DataFrame) -> DataFrame:
 
 
 def read_report_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*DATED_REPORT_COLUMNS)
+    return read_slices(spark, target, schemas.DATED_REPORT)
 
 
-# --- ledger versions as a stream of signed changes ----------------------------------
+# --- views of the posted ledger ------------------------------------------------------
 
 # Fields of a delivery in ranking order: the greatest struct is the final
 # version (latest arrival; settled beats pending; then the greatest status).
-_VERSION_FIELDS = ("ingested_at", "settled", "status", "fox_id", "created_at", "amount", "transaction_type")
-
-
-def _version(v) -> Column:
-    return F.struct(*[v[f].alias(f) for f in _VERSION_FIELDS])
-
-
-def _contribution(version: Column, sign: int) -> Column:
-    counted = (version["status"] == F.lit("posted")) & version["fox_id"].isNotNull() & version["amount"].isNotNull()
-    return F.when(
-        counted,
-        F.struct(
-            version["fox_id"].alias("fox_id"),
-            version["created_at"].alias("created_at"),
-            version["transaction_type"].alias("transaction_type"),
-            version["amount"].alias("amount"),
-            F.lit(sign).alias("sign"),
-        ),
-    )
+_VERSION_FIELDS = ("ingested_at", "settled", "status", "fox_id", "created_at", "amount", "transaction_type", "channel")
 
 
 def ledger_versions(ledger_stream: DataFrame) -> DataFrame:
-    """Per transaction id, every delivery seen so far, kept in the streaming state store.
+    """Per transaction id, its distinct versions seen so far, kept in the streaming state store.
 
-    Each delivery is tagged with its micro-batch time (``current_timestamp``
-    is fixed per batch in a streaming query, and replayed batches keep it).
-    In update mode a batch emits only the transactions it touched. The list
-    per transaction holds one entry per distinct version.
+    In update mode a batch emits only the transactions it touched.
     """
-    delivery = F.struct(
-        F.current_timestamp().alias("seen_at"),
-        "ingested_at",
-        (F.col("status") != F.lit("pending")).alias("settled"),
-        "status",
-        "fox_id",
-        "created_at",
-        "amount",
-        "transaction_type",
-    )
     # Rows equal in (transaction_id, status) are copies: dropping repeats first
-    # keeps each list to one entry per distinct version, however often a
-    # delivery is replayed.
+    # keeps each list short, however often a delivery is replayed.
     distinct_versions = ledger_stream.dropDuplicates(["transaction_id", "status"])
-    tagged = distinct_versions.select("transaction_id", delivery.alias("delivery"))
-    return tagged.groupBy("transaction_id").agg(F.collect_list("delivery").alias("deliveries"))
+    version = F.struct(*[(F.col("status") != "pending").alias(f) if f == "settled" else F.col(f) for f in _VERSION_FIELDS])
+    return distinct_versions.groupBy("transaction_id").agg(F.collect_set(version).alias("versions"))
 
 
-def version_changes(touched: DataFrame) -> DataFrame:
-    """Signed changes from a batch of touched transactions (output of :func:`ledger_versions`).
+def final_versions_by_place(touched: DataFrame, place: Callable[[Column], Column]) -> DataFrame:
+    """The final version of each touched transaction, once for every ``place`` that any of its versions belongs to.
 
-    The final version before the batch is the greatest among deliveries seen
-    in earlier batches; the final version after it is the greatest among all.
-    When they differ, the old one's contribution is withdrawn (-1) and the new
-    one's added (+1), for posted versions with an account and an amount.
+    ``place`` takes a version. A version that moves a transaction elsewhere is
+    thus also known where the transaction no longer counts.
     """
-    deliveries = F.col("deliveries")
-    batch_at = F.array_max(F.transform(deliveries, lambda d: d["seen_at"]))
-    earlier = F.filter(deliveries, lambda d: d["seen_at"] < batch_at)
-    before = F.array_max(F.transform(earlier, _version))
-    after = F.array_max(F.transform(deliveries, _version))
-    changed = touched.select("transaction_id", before.alias("before"), after.alias("after")).where(
-        ~F.col("before").eqNullSafe(F.col("after"))
-    )
-    signed = F.filter(
-        F.array(_contribution(F.col("before"), -1), _contribution(F.col("after"), 1)), lambda c: c.isNotNull()
-    )
-    return changed.select("transaction_id", F.explode(signed).alias("c")).select(
-        "transaction_id",
-        "c.fox_id",
-        "c.created_at",
-        F.to_date("c.created_at").alias("created_date"),
-        F.trunc(F.col("c.created_at"), "month").alias("created_month"),
-        "c.transaction_type",
-        "c.amount",
-        "c.sign",
-    )
+    places = F.array_distinct(F.filter(F.transform("versions", place), lambda p: p.isNotNull()))
+    final = touched.select("transaction_id", F.array_max("versions").alias("final"), F.explode(places).alias("place"))
+    here = F.coalesce(place(F.col("final")) == F.col("place"), F.lit(False))
+    return final.select("transaction_id", "final.*", "place", here.alias("here"))
+
 
+def posted_in(log: DataFrame) -> DataFrame:
+    """The posted ledger from logged versions: a later version ranks higher, so neither clock nor batch order matters."""
+    return posted_ledger(final_ledger_versions(log)).where("here")
 
-def ledger_changes_stream(
+
+def ledger_view_stream(
     spark: SparkSession,
     source: str,
-    changes_log: str,
+    target: str,
     checkpoint: str,
-    totals: str | None = None,
+    view: Callable[[DataFrame], DataFrame],
+    place: Callable[[Column], Column],
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     file_pattern: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append signed ledger changes to ``changes_log`` (partitioned by created month and batch).
-
-    Each batch's changes land in their own (month, batch) partitions, written
-    with overwrite, so a replayed batch replaces itself. When ``totals`` is
-    given, the per-day posted totals of every month the batch touched are
-    recomputed from the log and replace those months in ``totals``: a late
-    row updates the day of its creation, and nothing is dropped.
+    """Keep ``view`` of the posted ledger current in ``target`` while deliveries arrive.
+
+    ``place`` divides the ledger into parts (months, groups of accounts) whose
+    views don't depend on each other. Each batch logs the final versions of the
+    transactions it touched by part, and publishes the view of the touched
+    parts anew, all at once. Late rows, later versions and cancelled
+    transactions correct what was published; nothing is dropped for being late.
+    A replayed batch replaces its own log and gives the same view.
     """
     stream = _file_stream(spark, source, schemas.LEDGER, max_files_per_trigger, file_pattern)
+    log = f"{target}/log"
 
-    def record(touched: DataFrame, batch_id: int) -> None:
+    def refresh(touched: DataFrame, batch_id: int) -> None:
         ensure_checkpoint_dir(spark)
-        changes = version_changes(touched).withColumn("batch_id", F.lit(batch_id).cast(T.LongType())).checkpoint()
-        months = [r["created_month"] for r in changes.select("created_month").distinct().collect()]
-        if not months:
+        changes = final_versions_by_place(touched, place).withColumn("batch_id", F.lit(batch_id)).checkpoint()
+        places = [r["place"] for r in changes.select("place").distinct().collect()]
+        if not places:
             return
-        (
-            changes.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("created_month", "batch_id")
-            .parquet(changes_log)
-        )
-        if totals is not None:
-            log = spark.read.parquet(changes_log).where(F.col("created_month").isin(months))
-            per_day = daily_totals_from_changes(log).withColumn("created_month", F.trunc("created_date", "month"))
-            write_table(per_day.checkpoint(), totals, partition_by="created_month")
-
-    updates = ledger_versions(stream).writeStream.outputMode("update").foreachBatch(record)
+        changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("place", "batch_id").parquet(log)
+        rows = spark.read.schema(changes.schema).parquet(log).where(F.col("place").isin(places))
+        fresh = view(posted_in(rows).drop("here", "settled", "batch_id"))
+        publish_slices(fresh, f"{target}/view", "place", replace=places)
+
+    updates = ledger_versions(stream).writeStream.outputMode("update").foreachBatch(refresh)
     return _start(updates, checkpoint, available_now, state_partitions)
 
 
-def daily_totals_from_changes(changes: DataFrame) -> DataFrame:
-    """Per (created date, type): the posted totals implied by the signed changes."""
-    signed = F.col("sign") * F.col("amount")
-    per_account = changes.groupBy("created_date", "transaction_type", "fox_id").agg(
-        F.sum("sign").alias("n"),
-        F.sum(F.when(F.col("amount") > 0, signed)).alias("credit"),
-        F.sum(F.when(F.col("amount") < 0, signed)).alias("debit"),
-    )
-    return (
-        per_account.groupBy("created_date", "transaction_type")
-        .agg(
-            F.sum("n").cast(T.LongType()).alias("transactions"),
-            M.count_where(F.col("n") > 0).alias("accounts"),
-            M.sum_or_zero(F.col("credit")).alias("credit_total"),
-            M.sum_or_zero(F.col("debit")).alias("debit_total"),
-        )
-        .where(F.col("transactions") > 0)
-        .withColumn("net_total", (F.col("credit_total") + F.col("debit_total")).cast(M.MONEY_SUM))
-    )
+def created_month(version: Column) -> Column:
+    return F.trunc(version["created_at"], "month")
 
 
-def last_activity_from_changes(changes: DataFrame) -> DataFrame:
-    """Per account: latest posted creation time, posted count and exact posted balance.
+def account_group(groups: int = 64) -> Callable[[Column], Column]:
+    """Places of whole accounts: ``groups`` parts of about equal numbers of them."""
+    return lambda version: F.when(version["fox_id"].isNotNull(), F.pmod(F.xxhash64(version["fox_id"]), F.lit(groups)).cast("int"))
 
-    Changes net out per transaction version; what remains with a positive
-    count is the set of currently posted final versions.
-    """
-    current = (
-        changes.groupBy("transaction_id", "fox_id", "created_at", "amount")
-        .agg(F.sum("sign").alias("n"))
-        .where(F.col("n") > 0)
-    )
-    return current.groupBy("fox_id").agg(
-        F.max("created_at").alias("last_transaction_at"),
-        F.count(F.lit(1)).alias("posted_count"),
-        M.sum_balance("amount").alias("posted_balance"),
-    )
 
+def daily_totals_by_month(posted: DataFrame) -> DataFrame:
+    return daily_totals(posted).withColumn("place", F.trunc("created_date", "month"))
 
-def read_daily_totals(spark: SparkSession, totals: str) -> DataFrame:
-    return spark.read.parquet(totals).select(
-        "created_date", "transaction_type", "transactions", "accounts", "credit_total", "debit_total", "net_total"
+
+def last_activity_by_group(posted: DataFrame) -> DataFrame:
+    """Per account: latest posted creation time, posted count and exact posted balance."""
+    return posted.groupBy("place", "fox_id").agg(
+        F.max("created_at").alias("last_transaction_at"), F.count(F.lit(1)).alias("posted_count"), M.sum_balance("amount").alias("posted_balance")
     )
 
 
+def wakeups_by_group(posted: DataFrame) -> DataFrame:
+    """Transactions that end an account's quiet period of more than 360 days."""
+    return wakeups(posted, by=("place",))
+
+
+def read_view(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The current view that :func:`ledger_view_stream` keeps in ``target``."""
+    return read_slices(spark, f"{target}/view", schema)
+
+
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait for an available-now query to finish; re-raise its failure."""
     query.awaitTermination(timeout_s)

@@ -1,55 +1,36 @@
-"""Merging micro-batches into date-partitioned Parquet tables.
-
-Without a transactional table format, a keyed upsert is done per partition:
-the batch's rows are combined with the current rows of the partitions the
-batch touches, reduced to one row per key, checkpointed (so the write does
-not read the files it replaces) and written back with dynamic partition
-overwrite. Work per batch grows with the touched partitions only, and
-replaying a batch yields the same partitions, so a restart that repeats a
-batch changes nothing.
+"""Merging micro-batches into tables that are published in slices.
+
+Without a transactional table format, a keyed upsert is done per slice: the
+batch's rows are combined with the current rows of the slices the batch
+touches, reduced to one row per key, and published together (see
+:mod:`idlefunds.plans.slices`). Work per batch grows with the touched slices
+only, readers never see a slice half-way, and replaying a batch gives the same
+slices, so a restart that repeats a batch changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlefunds.plans.tables_out import write_table
+from idlefunds.plans.slices import publish_slices, read_slices
 from idlefunds.session import ensure_checkpoint_dir
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # nothing has been written there yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
-def merge_partitions(
-    batch: DataFrame,
-    target: str,
-    partition_by: str,
-    reduce: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Upsert ``batch`` into ``target``: touched partitions become ``reduce(current ∪ batch)``.
+def merge_slices(batch: DataFrame, target: str, by: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
+    """Upsert ``batch`` into ``target``: touched slices become ``reduce(current ∪ batch)``.
 
     ``reduce`` receives the union with a boolean ``in_batch`` column (true for
     the batch's rows) and returns rows with the batch's columns.
     """
-    spark = batch.sparkSession
-    columns = batch.columns
-    rows = batch.withColumn("in_batch", F.lit(True))
-    current = read_if_exists(spark, target)
-    if current is not None:
-        # The touched partition values (dates) are few; as literals they prune
-        # the read to exactly those partitions.
-        touched = [r[0] for r in batch.select(partition_by).distinct().collect()]
-        existing = current.where(F.col(partition_by).isin(touched)).select(*columns)
-        rows = rows.unionByName(existing.withColumn("in_batch", F.lit(False)))
-    ensure_checkpoint_dir(spark)
-    merged = reduce(rows).select(*columns).checkpoint()
-    write_table(merged, target, partition_by=partition_by)
+    ensure_checkpoint_dir(batch.sparkSession)
+    batch = batch.checkpoint()  # computed once, however often it is used below
+    # The touched slices (dates) are few; as literals they prune the read.
+    touched = [r[0] for r in batch.select(by).distinct().collect()]
+    if not touched:
+        return
+    current = read_slices(batch.sparkSession, target, batch.schema).where(F.col(by).isin(touched))
+    rows = batch.withColumn("in_batch", F.lit(True)).unionByName(current.withColumn("in_batch", F.lit(False)))
+    publish_slices(reduce(rows).select(*batch.columns), target, by, replace=touched)

@@ -5,6 +5,8 @@ import tempfile
 from oracle import assert_same_rows
 
 from idlefunds import cli, queries
+from idlefunds.plans.slices import read_slices
+from idlefunds.sources import schemas
 
 
 def test_publish_twice_then_report(spark, data_root, capsys):
@@ -13,9 +15,7 @@ def test_publish_twice_then_report(spark, data_root, capsys):
     source = str(data_dir / "active_inactive_accounts_balance.parquet")
     for _ in range(2):
         cli.main(["publish", "--source", source, "--target", target])
-    published = spark.read.parquet(target).select(
-        "balance_date", "categoria", "total_usuarios", "usuarios_com_saldo", "saldo_total", "saldo_medio"
-    )
+    published = read_slices(spark, target, schemas.DATED_REPORT)
     expected = queries.balance_by_inactivity_all_dates(spark, str(data_dir))
     assert_same_rows([tuple(r) for r in published.collect()], [tuple(r) for r in expected.collect()])
     cli.main(["report", "--tables", str(data_dir), "--day", "2022-05-29"])

@@ -1,6 +1,8 @@
 """Streaming jobs and step-wise jobs: results equal the batch definitions, across stops and restarts."""
 
+import datetime as dt
 import tempfile
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -12,7 +14,10 @@ from idlefunds import queries
 from idlefunds.operators.dedup import final_ledger_versions, latest_snapshot_rows
 from idlefunds.operators.ledger import build_snapshots, posted_ledger
 from idlefunds.plans import ledger_jobs as L
+from idlefunds.plans.account_histories import wakeups
+from idlefunds.plans.slices import read_slices
 from idlefunds.plans.report import inactivity_report
+from idlefunds.sources import schemas
 from idlefunds.sources.tables import read_accounts, read_ledger, read_snapshot
 from idlefunds.streaming import jobs as S
 
@@ -46,7 +51,7 @@ def test_snapshot_upsert_survives_restarts_and_any_order(spark, data_root, work)
     for chunk in (parts[:1], parts[1:3], parts[3:]):
         _copy_parts(spark, chunk, landing)
         S.run_to_end(S.snapshot_upsert_stream(spark, landing, target, ckpt, max_files_per_trigger=1))
-    got = spark.read.parquet(target).select(*snapshot.columns)
+    got = read_slices(spark, target, snapshot.schema)
     assert_same_rows(rows(got), rows(latest_snapshot_rows(snapshot)))
 
 
@@ -61,37 +66,65 @@ def test_report_stream_equals_all_dates_report(spark, data_root, work):
     assert_same_rows(rows(S.read_report_table(spark, target)), rows(expected))
 
 
-def test_ledger_streams_equal_batch_definitions_across_restarts(spark, data_root, work):
+VIEWS = {
+    "totals": (S.daily_totals_by_month, S.created_month, schemas.DAILY_TOTALS, L.daily_totals),
+    "activity": (S.last_activity_by_group, S.account_group(8), schemas.LAST_ACTIVITY, lambda p: S.last_activity_by_group(p.withColumn("place", F.lit(0))).drop("place")),
+    "wakeups": (S.wakeups_by_group, S.account_group(8), schemas.WAKEUPS, wakeups),
+}
+
+
+@pytest.mark.parametrize("name", VIEWS)
+def test_ledger_views_equal_batch_definitions_in_any_order_across_restarts(spark, data_root, work, name):
+    view, place, schema, definition = VIEWS[name]
     ledger = read_ledger(spark, str(data_root / "sf0.001"))
-    parts = split_into_files(ledger, f"{work}/parts", 5, ["ingested_at", "transaction_id", "status"])
-    landing, log, totals, ckpt = f"{work}/landing", f"{work}/log", f"{work}/totals", f"{work}/ckpt"
-    for chunk in (parts[:2], parts[2:4], parts[4:]):
+    parts = split_into_files(ledger, f"{work}/parts", 4, [F.rand(11)])
+    landing = f"{work}/landing"
+    for chunk in (parts[:1], parts[1:3], parts[3:]):
         _copy_parts(spark, chunk, landing)
-        S.run_to_end(S.ledger_changes_stream(spark, landing, log, ckpt, totals=totals, max_files_per_trigger=1))
-    posted = posted_ledger(final_ledger_versions(ledger))
-    assert_same_rows(rows(S.read_daily_totals(spark, totals)), rows(L.daily_totals(posted)))
-    last = S.last_activity_from_changes(spark.read.parquet(log))
-    expected = posted.groupBy("fox_id").agg(
-        F.max("created_at"), F.count(F.lit(1)), F.sum("amount").cast("decimal(29,2)")
-    )
-    assert_same_rows(rows(last), rows(expected))
+        S.run_to_end(S.ledger_view_stream(spark, landing, f"{work}/out", f"{work}/ckpt", view, place, max_files_per_trigger=2))
+    expected = definition(posted_ledger(final_ledger_versions(ledger)))
+    assert_same_rows(rows(S.read_view(spark, f"{work}/out", schema)), rows(expected))
 
 
-def test_version_changes_withdraw_superseded_posting(spark, work):
-    import datetime as dt
-    from decimal import Decimal
+def _deliver(spark, work, versions, name):
+    """Stream made-up deliveries one file at a time and read the view after each."""
+    view, place, schema, _ = VIEWS[name]
+    for n, (id_, account, created, amount, status, arrived) in enumerate(versions):
+        row = (id_, account, created, Decimal(amount), "deposit", status, "app", None, arrived)
+        spark.createDataFrame([row], schemas.LEDGER).write.mode("append").parquet(f"{work}/landing")
+        S.run_to_end(S.ledger_view_stream(spark, f"{work}/landing", f"{work}/out", f"{work}/ckpt", view, place))
+        yield S.read_view(spark, f"{work}/out", schema).collect()
+
+
+def test_a_month_whose_only_posting_is_reversed_leaves_the_totals(spark, work):
+    t = dt.datetime
+    versions = [
+        (1, 10, t(2022, 5, 1), "5.00", "posted", t(2022, 5, 1, 1)),
+        (1, 10, t(2022, 5, 1), "5.00", "reversed", t(2022, 5, 3)),
+        (2, 10, t(2022, 4, 1), "1.00", "posted", t(2022, 5, 4)),
+        (2, 11, t(2022, 3, 1), "1.00", "a status that ranks lower", t(2022, 5, 2)),
+    ]
+    assert [[r.created_date.month for r in view] for view in _deliver(spark, work, versions, "totals")] == [[5], [], [4], [4]]
 
-    from idlefunds.sources import schemas
 
+def test_alerts_are_withdrawn_and_corrected(spark, work):
     t = dt.datetime
-    first = [(1, 10, t(2022, 5, 1), Decimal("5.00"), "deposit", "posted", "app", None, t(2022, 5, 1, 1))]
-    later = [(1, 10, t(2022, 5, 1), Decimal("5.00"), "deposit", "reversed", "app", None, t(2022, 5, 3))]
-    landing, log, totals, ckpt = f"{work}/landing", f"{work}/log", f"{work}/totals", f"{work}/ckpt"
-    for batch in (first, later):
-        spark.createDataFrame(batch, schemas.LEDGER).write.mode("append").parquet(landing)
-        S.run_to_end(S.ledger_changes_stream(spark, landing, log, ckpt, totals=totals))
-    assert rows(S.last_activity_from_changes(spark.read.parquet(log))) == []
-    assert rows(spark.read.parquet(log).groupBy().agg(F.sum("sign"))) == [(0,)]
+    versions = [
+        (1, 10, t(2020, 1, 1), "5.00", "posted", t(2020, 1, 1)),
+        (2, 10, t(2022, 1, 1), "1.00", "posted", t(2022, 1, 1)),  # quiet for 731 days
+        (3, 10, t(2020, 2, 1), "2.00", "posted", t(2022, 1, 2)),  # late: quiet for 700 days, with more money
+        (4, 10, t(2021, 6, 1), "9.00", "posted", t(2022, 1, 3)),  # late: another alert takes the place of the first
+        (4, 10, t(2021, 6, 1), "9.00", "failed", t(2022, 1, 4)),
+    ]
+    seen = [[(r.transaction_id, r.quiet_days, str(r.balance_before)) for r in view] for view in _deliver(spark, work, versions, "wakeups")]
+    assert seen == [[], [(2, 731, "5.00")], [(2, 700, "7.00")], [(4, 486, "7.00")], [(2, 700, "7.00")]]
+
+
+def test_streams_read_partitioned_tables(spark, data_root, work):
+    folder, name = str(data_root / "sf0.001"), "active_inactive_accounts_balance"
+    read_snapshot(spark, folder).write.partitionBy("balance_date").parquet(f"{work}/{name}.parquet")
+    for job in (queries.stream_report_by_date, queries.stream_snapshot_upsert):
+        assert_same_rows(rows(job(spark, work)), rows(job(spark, folder)))
 
 
 def test_rollforward_resumes_and_equals_direct_derivation(spark, data_root, work):
