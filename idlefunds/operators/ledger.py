@@ -9,11 +9,10 @@ Deriving snapshots. A snapshot for date D holds, per register account opened
 by the end of D, the exact sum of its posted amounts created by the end of D
 and its latest such transaction. Activity is aggregated per (account, day)
 first, which collapses hot accounts (one settlement account may carry a large
-share of all rows) inside each task before anything is shuffled. Each
-posting is assigned to the first snapshot date on or after its day (a
-broadcast calendar lookup), and a running sum per account over the snapshot
-dates gives every date's state. Per-account window
-partitions hold at most one row per snapshot date.
+share of all rows) inside each task before anything is shuffled. A
+running sum per account over these days and the snapshot dates gives every
+date's state. Per-account window
+partitions hold at most one row per active day and one per snapshot date.
 """
 
 from __future__ import annotations
@@ -27,6 +26,7 @@ from pyspark.sql import types as T
 
 from idlefunds.functions import measures as M
 from idlefunds.functions.dates import as_date, date_literal, days_since, end_of_day
+from idlefunds.sources.schemas import DERIVED_SNAPSHOT
 
 POSTED = "posted"
 
@@ -74,7 +74,7 @@ def build_snapshots(accounts: DataFrame, posted: DataFrame, dates: Sequence[str
     """
     dates = sorted({as_date(d) for d in dates})
     if not dates:
-        raise ValueError("at least one snapshot date is required")
+        return accounts.sparkSession.createDataFrame([], DERIVED_SNAPSHOT)
     per_day = (
         daily_activity(posted.where(F.to_date("created_at") <= F.lit(dates[-1])))
         .withColumnRenamed("day", "balance_date")

@@ -130,11 +130,13 @@ def train(
     anchor: str | dt.date,
     label_day: str | dt.date,
     held_out_share: float = 0.25,
-) -> tuple[PipelineModel, float]:
-    """Fit the model on accounts active and funded on ``anchor``; return it and its held-out AUC."""
+) -> tuple[PipelineModel | None, float | None]:
+    """Fit the model on accounts active and funded on ``anchor``; return it and its held-out AUC (None if there are none)."""
     examples = features_at(snapshot, posted, accounts, anchor).join(labels_at(snapshot, label_day), "fox_id")
     ensure_checkpoint_dir(snapshot.sparkSession)
     examples = examples.withColumn("held_out", _held_out(held_out_share)).checkpoint()
+    if examples.where("not held_out").isEmpty():
+        return None, None
     model = _pipeline().fit(examples.where(~F.col("held_out")))
     test = model.transform(examples.where(F.col("held_out")))
     auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(test)
@@ -142,7 +144,7 @@ def train(
 
 
 def score(
-    model: PipelineModel,
+    model: PipelineModel | None,
     snapshot: DataFrame,
     posted: DataFrame,
     accounts: DataFrame,
@@ -152,14 +154,16 @@ def score(
     """Risk of leaving band A for every account active and funded on ``day``.
 
     ``model_auc`` carries the model's held-out area under the ROC curve so
-    every scored row states how far its score can be trusted.
+    every scored row states how far its score can be trusted. Without a model
+    the risk is NULL.
     """
-    scored = model.transform(features_at(snapshot, posted, accounts, day))
+    features = features_at(snapshot, posted, accounts, day)
+    scored = model.transform(features) if model else features
     return scored.select(
         "fox_id",
         "balance",
         F.col("days_inactive").cast(T.IntegerType()).alias("days_inactive"),
         F.col("posted_90d").cast(T.LongType()).alias("posted_90d"),
-        vector_to_array("probability")[1].alias("dormancy_risk"),
+        (vector_to_array("probability")[1] if model else F.lit(None).cast("double")).alias("dormancy_risk"),
         F.lit(held_out_auc).cast(T.DoubleType()).alias("model_auc"),
     )

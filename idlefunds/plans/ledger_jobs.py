@@ -141,6 +141,9 @@ def reconcile(snapshot: DataFrame, derived: DataFrame, day: str | dt.date) -> Da
     )
 
 
+STATE = "fox_id bigint, opened date, balance decimal(29,2), max_transaction_created_at timestamp_ntz, balance_date date"
+
+
 def roll_forward(
     spark: SparkSession,
     accounts: DataFrame,
@@ -183,7 +186,7 @@ def roll_forward(
         activity_path = f"{target}/activity"
         write_table(daily.where(F.col("day") > F.lit(start)), activity_path, partition_by="day")
         for day in pending:
-            todays = spark.read.parquet(activity_path).where(F.col("day") == F.lit(day)).select(
+            todays = spark.read.schema("fox_id bigint, amount decimal(29,2), last_at timestamp_ntz, day date").parquet(activity_path).where(F.col("day") == F.lit(day)).select(
                 "fox_id", "amount", "last_at"
             )
             step = state.join(todays, "fox_id", "left").select(
@@ -195,7 +198,7 @@ def roll_forward(
             )
             write_table(step, state_path, partition_by="balance_date", rebalance=False)
             state = _read_state(spark, state_path, day)
-    out = spark.read.parquet(state_path).where(F.col("balance_date").isin(days))
+    out = spark.read.schema(STATE).parquet(state_path).where(F.col("balance_date").isin(days))
     return out.where(F.col("opened") <= F.col("balance_date")).select(
         "fox_id",
         "balance_date",
@@ -222,7 +225,7 @@ def _initial_state(register: DataFrame, daily: DataFrame, start: dt.date) -> Dat
 
 def _read_state(spark: SparkSession, state_path: str, day: dt.date) -> DataFrame:
     return (
-        spark.read.parquet(state_path)
+        spark.read.schema(STATE).parquet(state_path)
         .where(F.col("balance_date") == F.lit(day))
         .select("fox_id", "opened", F.col("balance").cast(M.MONEY_SUM).alias("balance"), "max_transaction_created_at")
     )

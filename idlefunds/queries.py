@@ -331,7 +331,7 @@ def build_balance_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     derived = build_snapshots(read_accounts(spark, data_dir), _posted(spark, data_dir), dates)
     target = job_folder(spark, "derived_snapshot", data_dir)
     write_table(derived, target, partition_by="balance_date")
-    return spark.read.parquet(target).select(*DERIVED_SNAPSHOT.fieldNames())
+    return spark.read.schema(DERIVED_SNAPSHOT).parquet(target).select(*DERIVED_SNAPSHOT.fieldNames())
 
 
 def build_balance_snapshot_as_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
