@@ -1,18 +1,18 @@
 """N-gram Jaccard join with a token-group matrix.
 
 Documents are sets of word shingles; two link when their sets' Jaccard
-similarity reaches a limit. Every set's shingles are sorted in one global order
-with frequent ones last. Linked sets must then share several of their first
-shingles, so only those are kept.
-
-Similar documents form groups. The matrix says which groups hold a shingle
-among the first of any member: the union of the group. How many of a
-document's shingles a group holds bounds its overlap with each member, so a
-group is opened, and its members compared exactly, only where that number
-suffices. Groups are built by the same rule: documents are first compared with
-a few others that share their shingles, drawn by lot, and those that link form a
-group. A family of near copies thus counts as one group, and no pairs are made
-within it.
+similarity reaches a limit. Every set is cut into parts by its shingles' hashes,
+a few more parts than shingles in which linked sets can differ. So linked sets
+have several equal parts, while texts that merely quote the same passages, which
+stand scattered over all parts, have hardly any.
+
+Similar documents form groups. The matrix says which groups hold a part: the
+union of the group's shingles, part by part. How many of a document's parts a
+group holds bounds its overlap with each member, so a group is opened, and its
+members compared exactly, only where that number suffices. Groups are built by
+the same rule: documents are first compared with a few others that share their
+parts, drawn by lot, and those that link form a group. A family of near copies
+thus counts as one group, and no pairs are made within it.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from idlefunds.llm.components import connected_components
-from idlefunds.llm.shingles import frequent_shingles, lookup_order, maybe_among, set_digests, shingle_sets
+from idlefunds.llm.shingles import maybe_among, set_digests, set_parts, shingle_sets
 from idlefunds.llm.texts import block_by_block, checkpointed, read_table
 from idlefunds.session import ensure_checkpoint_dir
 
@@ -37,66 +37,37 @@ MIN_PERCENT = 80
 COMPARED_AT_ONCE = 64
 #: Documents, drawn by lot, that those sharing a shingle are first compared with.
 LEADERS = 6
-#: Shingles in more groups than this are looked up only where a document's other shingles don't suffice.
-WIDESPREAD = 4
 
 
-def shared_first(n: np.ndarray, percent: int) -> np.ndarray:
-    """How many shingles two linked sets share at least among the first ones, ``n`` being the smaller size.
-
-    Any number up to the least overlap would do: a larger one keeps more shingles and opens fewer groups.
-    """
-    return np.minimum(n - n * (100 - percent) // 100, n * (100 - percent) // 400 + 4)
-
-
-def least_shared(n: Column, least: Column, percent: int) -> Column:
-    """How many first shingles a set of size ``n`` shares at least with a linked one from size ``least`` to ``n``.
-
-    Linked sets of these sizes overlap in more shingles than ``percent`` of
-    ``n``, and each beyond that must be among the first as well.
-    """
-    share = lambda parts: F.floor(n * (100 - percent) / parts)
-    beyond_first = n - share(100) - F.least(n - share(100), share(400) + 4)
-    overlap = F.ceil((n + F.greatest(least, F.ceil(n * percent / 100))) * percent / (100 + percent))
-    return F.greatest(F.lit(1), overlap - beyond_first - 1)
-
-
-def enough_shared(held: Column, n: Column, least: Column, percent: int) -> Column:
-    """Whether a set of size ``n`` can link with one from size ``least`` to ``n`` if they share ``held`` first shingles."""
-    return held >= least_shared(n, least, percent)
+def enough_shared(held: Column, parts: Column, sizes: Column, percent: int) -> Column:
+    """Whether a set of which ``held`` of ``parts`` parts are also another's can link with it, ``sizes`` being the sum of their sizes."""
+    return held >= parts - F.floor(sizes * (100 - percent) / (100 + percent))
 
 
-def without_widespread(postings: DataFrame, percent: int) -> DataFrame:
-    """``postings`` (``node``, ``n``, ``shingle``, ``groups`` that hold it) without each node's most widespread shingles.
+def sign_sets(texts: pa.Array, size: int, percent: int) -> pa.Array:
+    """For each text its number of shingles, its set's digest, and the parts of its set.
 
-    So few are left out, ``left_out`` of each node, that every linked set still
-    shares one of the others. A passage that many different texts quote then
-    doesn't bring all of them together.
-    """
-    spare = least_shared(F.col("n"), F.lit(0), percent) - 1
-    widespread = F.col("groups") > WIDESPREAD
-    of_node = Window.partitionBy("node")
-    ranked = postings.withColumn("place", F.row_number().over(of_node.orderBy(F.desc("groups"), "shingle")))
-    ranked = ranked.withColumn("left_out", F.least(spare, F.count_if(widespread).over(of_node)))
-    return ranked.where("place > left_out").drop("place", "groups")
-
-
-def first_shingles(texts: pa.Array, size: int, percent: int, frequent: np.ndarray) -> pa.Array:
-    """For each text its number of shingles, its set's digest, and the first shingles in the global order.
-
-    A linked set shares at least ``percent`` of the shingles. The first that are
-    kept are so many that at least :func:`shared_first` of the shared ones are among them.
+    Linked sets are cut alike on the larger one's level, the power of two that
+    its size reaches. So a set is cut on its own level (``own`` parts), and also
+    on the next (``next``) if a larger one with which it can link is there.
     """
     token, first = shingle_sets(texts, size)
     n = np.diff(first)
-    kept = np.where(n > 0, n + (-n * percent // 100) + shared_first(n, percent), 0)
-    order = lookup_order(token, frequent)
-    owner = np.repeat(np.arange(len(n)), n)
-    sorting = np.argsort(order)
-    sorting = sorting[np.argsort(owner[sorting].astype(np.int32), kind="stable")]
-    among = np.arange(len(token)) - first[:-1][owner] < kept[owner]
-    lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(kept)]).astype(np.int32)), pa.array(order[sorting][among].view(np.int64)))
-    return pa.StructArray.from_arrays([pa.array(n.astype(np.int64)), pa.array(set_digests(token, first).view(np.int64)), lists], ["n", "node", "shingles"])
+    level = np.frexp(n)[1].astype(np.int64) - 1
+    # Sets so small that any other differs too much link with equal ones only.
+    alone = n * 100 < (n + 1) * percent
+    own, own_first = set_parts(token, first, np.where(alone, -1, level), percent)
+    further, further_first = set_parts(token, first, np.where(alone | (n * 100 < percent * 2 ** (level + 1)), -1, level + 1), percent)
+    n_own, n_further = np.diff(own_first), np.diff(further_first)
+    ends = np.concatenate([[0], np.cumsum(n_own + n_further)])
+    parts = np.empty(ends[-1], np.uint64)
+    parts[np.arange(len(own)) + np.repeat(further_first[:-1], n_own)] = own
+    parts[np.arange(len(further)) + np.repeat(own_first[1:], n_further)] = further
+    lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(parts.view(np.int64)))
+    numbers = [pa.array(x.astype(np.int32)) for x in (n_own, n_further, level & 1)]
+    return pa.StructArray.from_arrays(
+        [pa.array(n.astype(np.int64)), pa.array(set_digests(token, first).view(np.int64)), *numbers, lists], ["n", "node", "own", "next", "odd", "parts"]
+    )
 
 
 def whole_sets(texts: pa.Array, size: int) -> pa.Array:
@@ -178,44 +149,44 @@ def _place(
     ensure_checkpoint_dir(docs.sparkSession)
     # Ids may be repeated or NULL, so the text belongs to the key.
     docs = docs.select(F.xxhash64(id_column, text_column).alias("key"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, "text", shingle_words))
     sign = F.arrow_udf(
-        lambda texts: block_by_block(lambda block: first_shingles(block, shingle_words, min_percent, frequent.value))(texts),
-        "struct<n:bigint,node:bigint,shingles:array<bigint>>",
+        lambda texts: block_by_block(lambda block: sign_sets(block, shingle_words, min_percent))(texts),
+        "struct<n:bigint,node:bigint,own:int,next:int,odd:int,parts:array<bigint>>",
     )
     signed = checkpointed(docs.select("key", "id", sign("text").alias("set")).select("key", "id", "set.*"))
     # Equal sets are one node from here on.
-    nodes = signed.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.min("key").alias("key"), F.first("n").alias("n"), F.first("shingles").alias("shingles"))
-
-    # Shingles that several nodes have among their first.
-    # Sets so small that any other differs too much are left out.
-    postings = nodes.where(F.col("n") * 100 >= (F.col("n") + 1) * min_percent).select("node", F.col("n").cast("int").alias("n"), F.explode("shingles").alias("shingle"))
-    same = Window.partitionBy("shingle").orderBy("node")
-    shared = postings.select("shingle", "node", "n", F.lag("node").over(same).alias("before"), F.lead("node").over(same).alias("after"))
-    shared = checkpointed(shared.where("before is not null or after is not null").drop("before", "after"))
-    similar_size = lambda small, large: small * 100 >= large * min_percent
-
-    # Groups: each node is compared with the few leaders that it shares enough shingles with.
+    nodes = signed.where("n > 0").groupBy("node").agg(*(F.min(c).alias(c) for c in ("id", "key", "n", "own", "next", "odd")))
+    nodes = checkpointed(nodes)
+
+    # Parts that several nodes have. Copies of one set bring each part once per task.
+    part_of_node = signed.select("node", F.explode("parts").alias("part")).distinct()
+    same = Window.partitionBy("part").orderBy("node")
+    shared = part_of_node.select("part", "node", F.lag("node").over(same).alias("before"), F.lead("node").over(same).alias("after"))
+    shared = shared.where("before is not null or after is not null").select("part", "node")
+    n_parts = F.when(F.col("part").bitwiseAND(1) == F.col("odd"), F.col("own")).otherwise(F.col("next"))
+    shared = checkpointed(shared.join(nodes, "node").select("part", "node", F.col("n").cast("int").alias("n"), n_parts.alias("parts")))
+    similar_size = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * min_percent
+
+    # Groups: each node is compared with the few leaders that it shares enough parts with.
     lot = lambda k: F.min(F.struct(F.xxhash64(F.lit(k), "node").alias("lot"), F.col("node").alias("group"), F.col("n").alias("size")))
-    leaders = shared.groupBy("shingle").agg(F.array_distinct(F.array(*(lot(k) for k in range(LEADERS)))).alias("leaders"))
-    leaders = leaders.select("shingle", F.explode("leaders").alias("leader")).select("shingle", "leader.group", "leader.size")
-    led = shared.join(leaders, "shingle").where(F.col("node") != F.col("group")).where(similar_size(F.least("n", "size"), F.greatest("n", "size")))
-    led = led.groupBy("node", "group", "n", "size").agg(F.count("*").alias("held"))
-    led = checkpointed(led.where(enough_shared(F.col("held"), F.greatest("n", "size"), F.least("n", "size"), min_percent)).select("node", "group"))
+    leaders = shared.groupBy("part").agg(F.array_distinct(F.array(*(lot(k) for k in range(LEADERS)))).alias("leaders"))
+    leaders = leaders.select("part", F.explode("leaders").alias("leader")).select("part", "leader.group", "leader.size")
+    led = shared.join(leaders, "part").where(F.col("node") != F.col("group")).where(similar_size("n", "size"))
+    led = led.groupBy("node", "group", "n", "size", "parts").agg(F.count("*").alias("held"))
+    led = checkpointed(led.where(enough_shared(F.col("held"), F.col("parts"), F.col("n") + F.col("size"), min_percent)).select("node", "group").distinct())
     sizes = nodes.select("node", "key")
     links = checkpointed(open_groups(led, led.select("group", F.col("group").alias("node")).distinct(), sizes, docs, shingle_words, min_percent))
     groups = connected_components(links)
 
-    # The matrix, and the groups whose union holds enough of a document's shingles.
-    grouped = checkpointed(shared.join(groups, "node", "left").select("shingle", "node", "n", F.coalesce("component", "node").alias("group")))
-    matrix = grouped.groupBy("shingle", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    several = matrix.groupBy("shingle").agg(F.count("*").alias("groups")).where("groups > 1")
-    matrix = matrix.join(several, "shingle", "left_semi").withColumnRenamed("group", "other")
-    sought = checkpointed(without_widespread(grouped.join(several, "shingle"), min_percent))
-    met = sought.join(matrix, "shingle").where("group != other and least <= n").where(similar_size(F.col("most"), F.col("n")))
-    held = met.groupBy("node", F.col("other").alias("group"), "n", "left_out").agg(F.count("*").alias("held"), F.min("least").alias("least"))
-    wanted = held.where(enough_shared(F.col("held") + F.col("left_out"), F.col("n"), F.col("least"), min_percent))
-    wanted = checkpointed(wanted.select("node", "group"))
+    # The matrix: the union of each group's parts, and the groups whose union holds enough of a document's.
+    grouped = checkpointed(shared.join(groups, "node", "left").select("part", "node", "n", "parts", F.coalesce("component", "node").alias("group")))
+    matrix = grouped.groupBy("part", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    several = matrix.groupBy("part").agg(F.count("*").alias("groups")).where("groups > 1")
+    matrix = matrix.join(several, "part", "left_semi").withColumnRenamed("group", "other")
+    met = grouped.join(matrix, "part").where("group != other and least <= n").where(F.col("most") * 100 >= F.col("n") * min_percent)
+    held = met.groupBy("node", F.col("other").alias("group"), "n", "parts").agg(F.count("*").alias("held"), F.max("most").alias("most"))
+    wanted = held.where(enough_shared(F.col("held"), F.col("parts"), F.col("n") + F.least("most", "n"), min_percent))
+    wanted = checkpointed(wanted.select("node", "group").distinct())
     members = grouped.select("group", "node").distinct()
     across = open_groups(wanted, members, sizes, docs, shingle_words, min_percent)
     components = connected_components(links.union(across))

@@ -1,9 +1,7 @@
-"""Shingle sets of texts, and the order of shingles that a similarity join looks them up in."""
+"""Shingle sets of texts, and the parts of sets by which a similarity join finds near copies."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,10 +9,8 @@ from pyspark.sql import functions as F
 
 from idlefunds.llm.texts import LOWER, NON_SPACE, find_words, in_blocks, mix, prefix_hashes, span_hashes, text_bytes
 
-#: Counters of the frequency sketch; its size doesn't depend on the corpus.
-SKETCH_CELLS = 1 << 22
-#: Rows that a task's sketch is sent in.
-SKETCH_SLICES = 16
+#: Parts of a set beyond those in which a linked one may differ: the least number of equal parts.
+SPARE_PARTS = 4
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,45 +46,37 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return token, np.searchsorted(owner, np.arange(len(texts) + 1))
 
 
-def frequent_shingles(docs: DataFrame, text_column: str, size: int) -> np.ndarray:
-    """Which sketch cells hold shingles that stand in clearly more texts than others do.
+def most_different(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """In how many shingles two linked sets differ at most, ``sizes`` being the sum of their sizes."""
+    return sizes * (100 - percent) // (100 + percent)
 
-    All texts are counted; each task sends one sketch, and the sums are made in slices.
-    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SKETCH_CELLS, np.int32)
-        for batch in batches:
-            for block in in_blocks(batch.column(0)):
-                token, _ = shingle_sets(block, size)
-                counts += np.bincount(cells(token), minlength=SKETCH_CELLS).astype(np.int32)
-        # Beyond 255 texts in one task, a shingle is frequent anyway.
-        parts = np.minimum(counts, 255).astype(np.uint8).reshape(SKETCH_SLICES, -1)
-        yield pa.record_batch([pa.array(range(SKETCH_SLICES), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], ["slice", "counts"])
-
-    def add(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SKETCH_CELLS // SKETCH_SLICES, np.int64)
-        for batch in batches:
-            for part in batch.column("counts"):
-                total += np.frombuffer(part.as_buffer(), np.uint8)
-        frequent = np.packbits(total > 2 * total.mean() + 32)
-        yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([frequent.tobytes()], pa.binary())], ["slice", "counts"])
-
-    schema = "slice int, counts binary"
-    sketch = docs.select(F.col(text_column)).mapInArrow(count, schema).groupBy("slice").applyInArrow(add, schema)
-    slices = {row["slice"]: row["counts"] for row in sketch.collect()}  # SKETCH_CELLS bits in all
-    if not slices:
-        return np.zeros(SKETCH_CELLS, bool)
-    return np.unpackbits(np.concatenate([np.frombuffer(slices[k], np.uint8) for k in range(SKETCH_SLICES)])).astype(bool)
-
-
-def cells(token: np.ndarray) -> np.ndarray:
-    return (token % np.uint64(SKETCH_CELLS)).astype(np.int64)
-
-
-def lookup_order(token: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """A key by which all texts sort their shingles alike, with frequent ones last."""
-    return (frequent[cells(token)].astype(np.uint64) << np.uint64(63)) | (token >> np.uint64(1))
+def set_parts(token: np.ndarray, first: np.ndarray, level: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the parts that each set is cut into on its ``level`` (below 0: none), and the offset where each set starts.
+
+    A shingle's hash names its part. There are :data:`SPARE_PARTS` more parts than
+    shingles in which two linked sets of less than 2 ** (level + 1) shingles
+    can differ, so at least as many parts are equal. Empty parts are left out
+    unless so many are empty that only these might be equal. The lowest
+    bit of a hash tells whether the level is odd.
+    """
+    sizes = np.diff(first)
+    limit = most_different(2 * (2 ** (np.maximum(level, 0) + 1) - 1), percent)
+    n_parts = np.where(level >= 0, limit + SPARE_PARTS, 0)
+    ends = np.cumsum(n_parts)
+    owner = np.repeat(np.arange(len(sizes)), np.where(n_parts > 0, sizes, 0))
+    used = token[np.repeat(n_parts > 0, sizes)]
+    part = (ends - n_parts)[owner] + ((used >> np.uint64(20)) % n_parts[owner].astype(np.uint64)).astype(np.int64)
+    content = np.zeros(n_parts.sum(), np.uint64)
+    np.add.at(content, part, mix(used + np.uint64(0x632BE59BD9B4E019)))
+    filled = np.bincount(part, minlength=len(content)) > 0
+    of_set = np.repeat(np.arange(len(sizes)), n_parts)
+    n_filled = np.bincount(of_set[filled], minlength=len(sizes))
+    shown = filled | (n_filled <= limit)[of_set]
+    number = np.arange(len(content)) - (ends - n_parts)[of_set]
+    hashes = mix(content + mix(number * 64 + level[of_set] + 1))
+    hashes = hashes & ~np.uint64(1) | (level[of_set] & 1).astype(np.uint64)
+    return hashes[shown], np.concatenate([[0], np.cumsum(np.bincount(of_set[shown], minlength=len(sizes)))])
 
 
 def set_digests(token: np.ndarray, first: np.ndarray) -> np.ndarray:
