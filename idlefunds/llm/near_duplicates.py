@@ -7,9 +7,10 @@ have several equal parts, while texts that merely quote the same passages, which
 stand scattered over all parts, have hardly any.
 
 Similar documents form groups. The matrix says which groups hold a part: the
-union of the group's shingles, part by part. How many of a document's parts a
-group holds bounds its overlap with each member, so a group is opened, and its
-members compared exactly, only where that number suffices. Groups are built by
+union of the group's shingles, part by part. How many parts two groups both hold
+bounds the overlap of their documents, so a group is opened, and its members
+compared exactly with a smaller group's documents, only where that number
+suffices. Groups are built by
 the same rule: documents are first compared with a few others that share their
 parts, drawn by lot, and those that link form a group. A family of near copies
 thus counts as one group, and no pairs are made within it.
@@ -50,9 +51,10 @@ def sign_sets(texts: pa.Array, size: int, percent: int) -> pa.Array:
     Linked sets are cut alike on the larger one's level, the power of two that
     its size reaches. So a set is cut on its own level (``own`` parts), and also
     on the next (``next``) if a larger one with which it can link is there.
+    Of equal sets among ``texts``, the first lists the parts for all.
     """
     token, first = shingle_sets(texts, size)
-    n = np.diff(first)
+    n, digests = np.diff(first), set_digests(token, first)
     level = np.frexp(n)[1].astype(np.int64) - 1
     # Sets so small that any other differs too much link with equal ones only.
     alone = n * 100 < (n + 1) * percent
@@ -63,17 +65,21 @@ def sign_sets(texts: pa.Array, size: int, percent: int) -> pa.Array:
     parts = np.empty(ends[-1], np.uint64)
     parts[np.arange(len(own)) + np.repeat(further_first[:-1], n_own)] = own
     parts[np.arange(len(further)) + np.repeat(own_first[1:], n_further)] = further
-    lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(parts.view(np.int64)))
+    listed = np.zeros(len(n), bool)
+    listed[np.unique(digests, return_index=True)[1]] = True
+    shown = np.where(listed, np.diff(ends), 0)
+    parts = parts[np.repeat(listed, np.diff(ends))]
+    lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(shown)]).astype(np.int32)), pa.array(parts.view(np.int64)))
     numbers = [pa.array(x.astype(np.int32)) for x in (n_own, n_further, level & 1)]
     return pa.StructArray.from_arrays(
-        [pa.array(n.astype(np.int64)), pa.array(set_digests(token, first).view(np.int64)), *numbers, lists], ["n", "node", "own", "next", "odd", "parts"]
+        [pa.array(n.astype(np.int64)), pa.array(digests.view(np.int64)), *numbers, lists], ["n", "node", "own", "next", "odd", "parts"]
     )
 
 
 def whole_sets(texts: pa.Array, size: int) -> pa.Array:
-    """For each text its set's digest and all its shingles, as packed sorted 64-bit numbers."""
+    """For each text its set's digest and all its shingles, sorted as unsigned numbers."""
     token, first = shingle_sets(texts, size)
-    sets = pa.array([token[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
+    sets = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(token.view(np.int64)))
     return pa.StructArray.from_arrays([pa.array(set_digests(token, first).view(np.int64)), sets], ["node", "tokens"])
 
 
@@ -84,7 +90,7 @@ def compare(percent: int):
         sets: dict[bool, dict[int, np.ndarray]] = {True: {}, False: {}}
         for batch in batches:
             for node, member, tokens in zip(*(batch.column(c) for c in ("node", "member", "tokens")), strict=True):
-                sets[member.as_py()][node.as_py()] = np.frombuffer(tokens.as_buffer(), np.uint64)
+                sets[member.as_py()][node.as_py()] = tokens.values.to_numpy().view(np.uint64)
         found: list[tuple[int, int]] = []
         if sets[False] and sets[True]:
             nodes, sizes = np.array(list(sets[False])), np.array([len(s) for s in sets[False].values()])
@@ -99,11 +105,33 @@ def compare(percent: int):
     return links
 
 
+def read_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``node`` and ``tokens``, all its shingles, of the nodes in ``wanted``. Only their texts are read into sets."""
+    keys = checkpointed(wanted.select("node").distinct().join(nodes.select("node", "key"), "node").select("key", F.col("node").alias("of")))
+    sets = F.arrow_udf(lambda texts: block_by_block(lambda block: whole_sets(block, size))(texts), "struct<node:bigint,tokens:array<bigint>>")
+    # Not deterministic for the optimizer, which would else make the sets of all texts to look for NULLs.
+    sets = sets.asNondeterministic()
+    read = maybe_among(F.col("key"), keys.select("key"), docs).select("key", sets("text").alias("set")).select("key", "set.node", "set.tokens")
+    return read.join(keys, (read["key"] == keys["key"]) & (read["node"] == keys["of"]), "left_semi").select("node", "tokens")
+
+
+def rooms(wanted: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``node`` and ``room`` of the nodes in ``wanted``: two of them can link only if their rooms add up to 0 or more.
+
+    Linked sets differ in a limited share of their shingles. What no other node
+    of ``wanted`` has uses up a node's half of it. So texts around one common
+    core, each with too much of its own, are told apart without being compared.
+    """
+    tokens = read_sets(wanted, nodes, docs, size).select("node", F.explode("tokens").alias("token"))
+    alone = tokens.groupBy("token").agg(F.count("*").alias("nodes"), F.min("node").alias("node")).where("nodes = 1").groupBy("node").count()
+    room = F.col("n") * (100 - percent) - F.coalesce("count", F.lit(0)) * (100 + percent)
+    return wanted.select("node", "n").distinct().join(alone, "node", "left").select("node", room.cast("bigint").alias("room"))
+
+
 def open_groups(wanted: DataFrame, members: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between the documents of ``wanted`` (``node``, ``group``) and the members of their groups, compared exactly.
 
-    Large groups, and groups wanted by many, are compared part by part. Only
-    texts that take part are read into sets.
+    Large groups, and groups wanted by many, are compared part by part.
     """
     spread = lambda rows, part: rows.groupBy("group").agg(F.ceil(F.count("*") / COMPARED_AT_ONCE).cast("int").alias(part))
     members = members.join(wanted.select("group").distinct(), "group", "left_semi")
@@ -113,12 +141,7 @@ def open_groups(wanted: DataFrame, members: DataFrame, nodes: DataFrame, docs: D
     ours = wanted.join(parts, "group").select("group", "node", F.lit(False).alias("member"), part_of("wanted_parts").alias("x"), every("member_parts").alias("y"))
     theirs = members.join(parts, "group").select("group", "node", F.lit(True).alias("member"), every("wanted_parts").alias("x"), part_of("member_parts").alias("y"))
     compared = checkpointed(ours.union(theirs))
-    keys = checkpointed(compared.select("node").distinct().join(nodes.select("node", "key"), "node").select("key", F.col("node").alias("of")))
-    sets = F.arrow_udf(lambda texts: block_by_block(lambda block: whole_sets(block, size))(texts), "struct<node:bigint,tokens:binary>")
-    # Not deterministic for the optimizer, which would else make the sets of all texts to look for NULLs.
-    sets = sets.asNondeterministic()
-    read = maybe_among(F.col("key"), keys.select("key"), docs).select("key", sets("text").alias("set")).select("key", "set.node", "set.tokens")
-    read = read.join(keys, (read["key"] == keys["key"]) & (read["node"] == keys["of"]), "left_semi").select("node", "tokens")
+    read = read_sets(compared, nodes, docs, size)
     return compared.join(read, "node").groupBy("group", "x", "y").applyInArrow(compare(percent), "a bigint, b bigint").distinct()
 
 
@@ -158,13 +181,17 @@ def _place(
     nodes = signed.where("n > 0").groupBy("node").agg(*(F.min(c).alias(c) for c in ("id", "key", "n", "own", "next", "odd")))
     nodes = checkpointed(nodes)
 
-    # Parts that several nodes have. Copies of one set bring each part once per task.
-    part_of_node = signed.select("node", F.explode("parts").alias("part")).distinct()
+    # Parts that several nodes have, moved once for both steps.
+    part_of_node = signed.select("node", F.explode("parts").alias("part")).repartition("part").distinct()
     same = Window.partitionBy("part").orderBy("node")
     shared = part_of_node.select("part", "node", F.lag("node").over(same).alias("before"), F.lead("node").over(same).alias("after"))
     shared = shared.where("before is not null or after is not null").select("part", "node")
     n_parts = F.when(F.col("part").bitwiseAND(1) == F.col("odd"), F.col("own")).otherwise(F.col("next"))
-    shared = checkpointed(shared.join(nodes, "node").select("part", "node", F.col("n").cast("int").alias("n"), n_parts.alias("parts")))
+    shared = shared.join(nodes, "node").select("part", "node", F.col("n").cast("int").alias("n"), n_parts.alias("parts"))
+    # A node with too many parts of its own can't link with anything.
+    with_largest = F.col("n") + F.floor(F.col("n") * 100 / min_percent)
+    held = F.count("*").over(Window.partitionBy("node", "parts"))
+    shared = checkpointed(shared.withColumn("held", held).where(enough_shared(F.col("held"), F.col("parts"), with_largest, min_percent)).drop("held"))
     similar_size = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * min_percent
 
     # Groups: each node is compared with the few leaders that it shares enough parts with.
@@ -180,14 +207,26 @@ def _place(
 
     # The matrix: the union of each group's parts, and the groups whose union holds enough of a document's.
     grouped = checkpointed(shared.join(groups, "node", "left").select("part", "node", "n", "parts", F.coalesce("component", "node").alias("group")))
-    matrix = grouped.groupBy("part", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    several = matrix.groupBy("part").agg(F.count("*").alias("groups")).where("groups > 1")
-    matrix = matrix.join(several, "part", "left_semi").withColumnRenamed("group", "other")
-    met = grouped.join(matrix, "part").where("group != other and least <= n").where(F.col("most") * 100 >= F.col("n") * min_percent)
-    held = met.groupBy("node", F.col("other").alias("group"), "n", "parts").agg(F.count("*").alias("held"), F.max("most").alias("most"))
-    wanted = held.where(enough_shared(F.col("held"), F.col("parts"), F.col("n") + F.least("most", "n"), min_percent))
-    wanted = checkpointed(wanted.select("node", "group").distinct())
-    members = grouped.select("group", "node").distinct()
+    in_several = lambda rows: rows.join(rows.groupBy("part").agg(F.count_distinct("group").alias("groups")).where("groups > 1"), "part")
+    meeting = checkpointed(in_several(grouped).drop("groups"))
+    roomy = meeting.join(rooms(meeting, sizes, docs, shingle_words, min_percent), "node")
+    roomy = roomy.withColumn("most_room", F.max("room").over(Window.partitionBy("part"))).where("room + most_room >= 0").drop("most_room")
+    roomy = checkpointed(in_several(roomy).drop("groups"))
+    # The least number of equal parts that a member has with any linked set that isn't larger.
+    need = F.col("parts") - F.floor(F.col("n") * 2 * (100 - min_percent) / (100 + min_percent))
+    matrix = roomy.groupBy("part", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("room").alias("room"), F.min(need).alias("need"))
+    other = matrix.select("part", *(F.col(c).alias(f"other_{c}") for c in ("group", "least", "most", "room", "need")))
+    fit = F.col("most") * 100 >= F.col("other_least") * min_percent
+    fit &= F.col("other_most") * 100 >= F.col("least") * min_percent
+    met = matrix.join(other, "part").where("group < other_group and room + other_room >= 0").where(fit)
+    met = met.groupBy("group", F.col("other_group").alias("other")).agg(F.count("*").alias("held"), F.min(F.least("need", "other_need")).alias("need")).where("held >= need")
+    # The documents of the smaller group are compared with the members of the larger one.
+    members = checkpointed(roomy.select("group", "node").distinct())
+    counts = members.groupBy("group").count()
+    pairs = met.join(counts, "group").join(counts.select(F.col("group").alias("other"), F.col("count").alias("other_count")), "other")
+    smaller = F.col("count") < F.col("other_count")
+    pairs = pairs.select(F.when(smaller, F.col("group")).otherwise(F.col("other")).alias("of"), F.when(smaller, F.col("other")).otherwise(F.col("group")).alias("into"))
+    wanted = checkpointed(pairs.join(members, F.col("of") == F.col("group")).select("node", F.col("into").alias("group")))
     across = open_groups(wanted, members, sizes, docs, shingle_words, min_percent)
     components = connected_components(links.union(across))
 
