@@ -108,9 +108,10 @@ def train(labelled: DataFrame, id_column: str, text_column: str, label_column: s
     text is classified whole.
     """
     labelled = labelled.where(F.col(label_column).isNotNull() & F.col(text_column).rlike(r"\p{L}"))
+    # One row for each language, so the texts needn't move.
     sizes = labelled.groupBy(F.col(label_column).alias("label")).count()
     share = (F.xxhash64(F.col(id_column)).bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)).alias("share")
-    drawn = labelled.select(F.col(label_column).alias("label"), F.col(text_column).alias("text"), share).join(sizes, "label")
+    drawn = labelled.select(F.col(label_column).alias("label"), F.col(text_column).alias("text"), share).join(F.broadcast(sizes), "label")
     drawn = drawn.where(F.col("share") * F.col("count") < sample)
     counts = F.arrow_udf(lambda texts: _as_lists(texts), "array<int>")
     rows = drawn.select("label", counts("text").alias("counts")).toArrow()
