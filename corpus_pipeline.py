@@ -43,9 +43,11 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the mix takes, with ``taken``: how many of their words, repeats counted."""
-    taken = mix_sources(docs).where("taken > 0").select(F.col("doc_id").alias("mixed id"), "taken")
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["mixed id"])).drop("mixed id")
+    """Documents that the mix takes, with ``taken``: how many of their words, repeats counted (replacing a column of that name)."""
+    # Ids may be missing or repeated, so the text belongs to the key; equal documents are gone by now.
+    keyed = docs.drop("taken").withColumn("key of this text", F.xxhash64("doc_id", "text"))
+    taken = mix_sources(keyed, id_column="key of this text").where("taken > 0").select("key of this text", "taken")
+    return keyed.join(taken, "key of this text").drop("key of this text")
 
 
 STAGES = [
