@@ -1,6 +1,6 @@
 """Command line for the scheduled jobs.
 
-    python -m idlefunds.cli report  --tables DIR [--day 2022-05-29] [--total-type bigint] [--on-zero null]
+    python -m idlefunds.cli report  --tables DIR | --table NAME [--day 2022-05-29] [--total-type bigint] [--on-zero null]
     python -m idlefunds.cli publish --source SNAPSHOT --target REPORT_TABLE [--dates D1,D2]
     python -m idlefunds.cli load    --source FILES --target TABLE --quarantine QUARANTINE
     python -m idlefunds.cli ingest  --source LEDGER_FEED --target LEDGER_TABLE --quarantine QUARANTINE
@@ -23,7 +23,7 @@ from idlefunds.plans.publish import load_snapshot_files, publish_report
 from idlefunds.plans.report import inactivity_report
 from idlefunds.session import apply_partition_sizing
 from idlefunds.sources import schemas
-from idlefunds.sources.tables import read_parquet, read_snapshot
+from idlefunds.sources.tables import conform, read_parquet, read_snapshot
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -32,7 +32,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--task-slots", type=int, default=None, help="cores to plan for (default: the session's)")
     sub = parser.add_subparsers(dest="command", required=True)
     report = sub.add_parser("report", help="print the inactivity report for one day")
-    report.add_argument("--tables", required=True)
+    source = report.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder of wallet tables")
+    source.add_argument("--table", help="name of a snapshot table in the session's catalog")
     report.add_argument("--day", default="2022-05-29")
     report.add_argument("--total-type", default="int", choices=("int", "bigint"))
     report.add_argument("--on-zero", default="error", choices=("error", "null"))
@@ -57,9 +59,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.input_gib is not None:
         apply_partition_sizing(spark, int(args.input_gib * 1024**3), args.task_slots)
     if args.command == "report":
-        inactivity_report(
-            read_snapshot(spark, args.tables), args.day, total_type=args.total_type, on_zero=args.on_zero
-        ).show(truncate=False)
+        snapshot = conform(spark.table(args.table), schemas.SNAPSHOT, args.table) if args.table else read_snapshot(spark, args.tables)
+        inactivity_report(snapshot, args.day, total_type=args.total_type, on_zero=args.on_zero).show(truncate=False)
     elif args.command == "publish":
         dates = args.dates.split(",") if args.dates else None
         publish_report(spark, args.source, args.target, dates=dates)

@@ -169,12 +169,14 @@ def validate_band_sets(band_sets: DataFrame, first_day: int = -1) -> DataFrame:
     (clipped to the checked range) add up to the overlapping and uncovered
     day counts. Cost grows with the number of bands, never with the day range.
     """
-    bands = band_sets.select("band_set", "band_label", "min_days", "max_days")
+    # Wide enough for the day after the last one that an edge can name.
+    edge = lambda name: F.col(name).cast("bigint").alias(name)
+    bands = band_sets.select("band_set", "band_label", edge("min_days"), edge("max_days"))
     per_set = bands.groupBy("band_set").agg(
         F.count(F.lit(1)).alias("bands"),
         F.min("min_days").alias("lowest_day"),
         F.max(F.col("max_days").isNull()).alias("open_ended"),
-        F.least(F.lit(first_day), F.min("min_days")).alias("range_lo"),
+        F.least(F.lit(first_day).cast("bigint"), F.min("min_days")).alias("range_lo"),
         F.greatest(F.max("min_days"), F.max("max_days")).alias("range_hi"),
     )
     usable = bands.where(F.col("max_days").isNull() | (F.col("max_days") >= F.col("min_days")))

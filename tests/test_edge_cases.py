@@ -78,3 +78,15 @@ def test_a_stray_far_date_does_not_stop_the_snapshot_derivation(spark):
     rows = build_snapshots(accounts, posted, ["2022-01-03", "2022-01-05", "9999-12-31"]).orderBy("balance_date").collect()
     assert [(str(r["balance_date"]), float(r["balance"])) for r in rows] == [("2022-01-03", 5.0), ("2022-01-05", 3.0), ("9999-12-31", 3.0)]
     assert [r["days_inactive"] for r in rows[:2]] == [1, 0]
+
+
+def test_band_edges_up_to_the_largest_int(spark):
+    from idlefunds.plans.snapshot_audits import validate_band_sets
+    from idlefunds.sources import schemas
+
+    bands = [("closed", "all", -1, 2**31 - 1, 1), ("open", "low", -1, 9, 1), ("open", "high", 10, None, 2)]
+    rows = validate_band_sets(spark.createDataFrame(bands, schemas.BAND_SETS)).collect()
+    assert {r.band_set: (r.uncovered_days, r.overlapping_days, r.open_ended, r.valid) for r in rows} == {
+        "closed": (0, 0, False, False),
+        "open": (0, 0, True, True),
+    }
