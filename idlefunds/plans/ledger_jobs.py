@@ -78,9 +78,8 @@ def orphan_transactions(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
             F.max("created_at").alias("last_created_at"),
         )
     )
-    register = accounts.where(F.col("fox_id").isNotNull()).select("fox_id")
-    unknown = per_account.where(F.col("fox_id").isNotNull()).join(register, "fox_id", "left_anti")
-    return unknown.unionByName(per_account.where(F.col("fox_id").isNull()))
+    # An anti-join keeps the one row without an account, as it matches nothing.
+    return per_account.join(accounts.select("fox_id"), "fox_id", "left_anti")
 
 
 def inactivity_gaps(posted: DataFrame, day: str | dt.date) -> DataFrame:

@@ -42,3 +42,10 @@ def test_report_aggregates_partially_before_its_shuffle(spark, data_root):
     assert plan.count("Exchange") == 2
     assert plan.index("SinglePartition") < plan.index("hashpartitioning")
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_orphan_audit_reads_the_ledger_once(spark, data_root):
+    from idlefunds import queries
+
+    plan = plan_text(queries.orphan_transactions_audit(spark, str(data_root / "sf0.001")))
+    assert plan.count("wallet_transactions.parquet") == 1
