@@ -10,6 +10,7 @@ neighbours.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -73,6 +74,7 @@ class Block(NamedTuple):
     linked: int  # characters inside links
     in_article: bool
     heading: bool
+    listed: bool = False  # an item of a list
     furniture: frozenset[int] = frozenset()  # elements around it that are furniture unless they hold the article
 
 
@@ -82,7 +84,8 @@ class PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, int]] = []  # element, whether it is skipped, and its number if it may be furniture, else 0
+        self.open: list[tuple[str, bool, frozenset[int]]] = []  # element, whether it is skipped, and the numbers of furniture up to it
+        self.n_open: Counter[str] = Counter()
         self.n_furniture = 0
         self.holders: set[int] = set()  # numbers of elements that hold an article
         self.skipped = self.articles = self.links = self.headings = 0
@@ -92,13 +95,14 @@ class PageReader(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.linked, self.articles > 0, self.headings > 0, self.around()))
+            self.blocks.append(Block(text, self.linked, self.articles > 0, self.headings > 0, self.n_open["li"] > 0, self.around()))
         self.parts, self.linked = [], 0
 
     def around(self) -> frozenset[int]:
-        return frozenset(number for _, _, number in self.open if number)
+        return self.open[-1][2] if self.open else frozenset()
 
     def count(self, tag: str, skipped: bool, by: int) -> None:
+        self.n_open[tag] += by
         self.skipped += by * skipped
         self.articles += by * (tag in ARTICLE)
         self.links += by * (tag == "a")
@@ -112,9 +116,11 @@ class PageReader(HTMLParser):
         if tag in EMPTY:
             return
         # A new paragraph ends an open one, which may hold unclosed inline elements.
-        if tag in ("p", "li") and any(name == tag for name, *_ in self.open):
-            last = max(i for i, (name, *_) in enumerate(self.open) if name == tag)
-            if all(name in INLINE for name, *_ in self.open[last + 1 :]):
+        if tag in ("p", "li") and self.n_open[tag]:
+            last = len(self.open) - 1
+            while self.open[last][0] in INLINE:
+                last -= 1
+            if self.open[last][0] == tag:
                 self.close_from(last)
         names = {key: re.sub("[-_]", "", value or "").lower().split() for key, value in attrs if key in ("class", "id", "role")}
         comments = not COMMENTS.isdisjoint(name for some in names.values() for name in some) and not re.fullmatch("h[1-6]", tag)
@@ -124,13 +130,13 @@ class PageReader(HTMLParser):
         hidden = any(key == "hidden" or key == "aria-hidden" and value == "true" or key == "style" and re.search(r"display\s*:\s*none", value or "") for key, value in attrs)
         # Elements within a line hold no article.
         skipped = tag in SKIPPED or tag == "header" and not self.articles or hidden or tag not in ("html", "body") and comments or named and tag in INLINE
-        number = 0
+        around = self.around()
         if not skipped and (named or tag == "form"):
             self.n_furniture += 1
-            number = self.n_furniture
+            around |= {self.n_furniture}
         if tag in ARTICLE and not skipped and not self.skipped:
             self.holders |= self.around()
-        self.open.append((tag, skipped, number))
+        self.open.append((tag, skipped, around))
         self.count(tag, skipped, 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -139,7 +145,7 @@ class PageReader(HTMLParser):
             self.handle_endtag(tag)
 
     def close_from(self, position: int) -> None:
-        if any(number for _, _, number in self.open[position:]):
+        if self.around() != (self.open[position - 1][2] if position else frozenset()):
             self.end_block()
         for name, skipped, _ in self.open[position:]:
             self.count(name, skipped, -1)
@@ -148,10 +154,11 @@ class PageReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        for position in range(len(self.open) - 1, -1, -1):
-            if self.open[position][0] == tag:
-                self.close_from(position)
-                break
+        if self.n_open[tag]:
+            position = len(self.open) - 1
+            while self.open[position][0] != tag:
+                position -= 1
+            self.close_from(position)
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
@@ -160,24 +167,31 @@ class PageReader(HTMLParser):
                 self.linked += len("".join(data.split()))
 
 
-def judge(block: Block, page_has_article: bool) -> bool | None:
-    """Whether a block is main text by itself; None if it is too short to tell."""
+def judge(block: Block, page_has_article: bool, known_language: bool = True) -> bool | None:
+    """Whether a block is main text by itself; None if it is too short to tell.
+
+    Inside an article only list items count as navigation when they are links;
+    a linked heading or paragraph belongs to the text. Stop words decide nothing
+    in scripts and languages that have none in the list.
+    """
     n_chars = len(block.text.replace(" ", ""))
-    if block.linked > MAX_LINK_DENSITY * n_chars or page_has_article and not block.in_article:
+    if page_has_article and not block.in_article:
+        return False
+    if block.linked > MAX_LINK_DENSITY * n_chars and (block.listed or not block.in_article):
         return False
     if len(block.text) < SHORT_CHARS:
         return None
-    if block.in_article:
-        return True
     words = re.findall(r"[^\W\d_]+", block.text.lower())
+    if block.in_article or words and (not known_language or 2 * sum(word[0] <= "\u024f" for word in words) < len(words)):
+        return True
     return sum(word in STOP_WORDS for word in words) >= STOP_WORD_DENSITY * max(1, len(words))
 
 
-def settle(labels: list[bool | None], headings: list[bool], otherwise: bool) -> list[bool]:
+def settle(labels: list[bool | None], headings: list[bool]) -> list[bool]:
     """Give undecided blocks the label of the nearest decided one.
 
     Of two equally near ones the main text wins, and a heading takes the label
-    of what follows it. ``otherwise`` holds where nothing is decided.
+    of what follows it. At least one label must be decided.
     """
     n = len(labels)
     before, after = [None] * n, [None] * n
@@ -192,8 +206,8 @@ def settle(labels: list[bool | None], headings: list[bool], otherwise: bool) ->
         if label is None and headings[i] and after[i] is not None:
             label = labels[after[i]]
         elif label is None:
-            least = min((abs(i - j) for j in near), default=0)
-            label = any(labels[j] for j in near if abs(i - j) == least) if near else otherwise
+            least = min(abs(i - j) for j in near)
+            label = any(labels[j] for j in near if abs(i - j) == least)
         out.append(label)
     return out
 
@@ -202,7 +216,13 @@ def main_text(blocks: list[Block]) -> str:
     """The main text among the blocks, joined by empty lines."""
     has_article = any(block.in_article for block in blocks)
     labels = [judge(block, has_article) for block in blocks]
-    kept = settle(labels, [block.heading for block in blocks], otherwise=has_article)
+    if True not in labels:
+        labels = [judge(block, has_article, known_language=False) for block in blocks]
+    if True in labels:
+        kept = settle(labels, [block.heading for block in blocks])
+    else:
+        # Only short blocks: all of them that aren't navigation.
+        kept = [label is None for label in labels]
     return "\n\n".join(block.text for block, keep in zip(blocks, kept, strict=True) if keep)
 
 
@@ -227,7 +247,8 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", into: str = "
     comments are left out, character references decoded, and white space inside
     a block made one space. Rows stay one to one; a NULL, empty or text-free
     page gives an empty text, and unclosed or stray tags end where their
-    surroundings do.
+    surroundings do. A page of nothing but short blocks keeps those that aren't
+    links. Pages of any length are read whole.
     """
 
     def texts(pages: pa.Array) -> pa.Array:

@@ -4,13 +4,22 @@ from idlefunds.llm.main_text import extract, extract_main_text, settle
 
 LONG = "The committee said on Monday that it was going to look at the matter again before the end of the year."
 
+RUSSIAN = "Весной река поднялась выше обычного, и жители нижней улицы перенесли вещи на вторые этажи домов."
+POLISH = "Wiosną rzeka podniosła się wyżej niż zwykle, więc mieszkańcy dolnej ulicy przenieśli rzeczy wyżej."
+
 
 @pytest.mark.parametrize(
     ("html", "text"),
     [
         ("", ""),
         ("<nav><a href=x>Home</a></nav>", ""),
-        ("plain & simple text", ""),
+        ("plain & simple text", "plain & simple text"),
+        ("<div><a href=1>Home</a> <a href=2>News</a></div><p>Closed today.</p><p>Open at 9.</p>", "Closed today.\n\nOpen at 9."),
+        (f"<p>{RUSSIAN}</p><p>{LONG}</p>", f"{RUSSIAN}\n\n{LONG}"),
+        (f"<p>{RUSSIAN}</p>", RUSSIAN),
+        (f"<ul><li><a href=1>Strona</a></ul><h1>Wiosna</h1><p>{POLISH}</p>", f"Wiosna\n\n{POLISH}"),
+        (f"<article><h1><a href=1>A title</a></h1><p><a href=2>{LONG}</a></p><ul><li><a href=3>More</a></ul></article>", f"A title\n\n{LONG}"),
+        ("<div>Imprint</div><article><p>Short.</p></article><div>Contact</div>", "Short."),
         (f"<p>{LONG}</p><p>So it was.</p><p>{LONG}", f"{LONG}\n\nSo it was.\n\n{LONG}"),
         (f"<body><div class='ad'>{LONG}</div><article><h1>A title</h1><p><b>First &amp; <i>second</i><br>line<p>Of.</article><footer>&copy; us</footer>", "A title\n\nFirst & second line\n\nOf."),
         (f"<header>{LONG}</header><main><h1>T</h1><form>{LONG}</form><p>a\n  b&nbsp;c</p></main><aside>{LONG}</aside>", "T\n\na b c"),
@@ -34,9 +43,12 @@ def test_extraction(html, text):
 
 def test_short_blocks_follow_their_nearest_neighbours():
     labels = [None, True, None, None, None, False, None]
-    assert settle(labels, [False] * 7, False) == [True, True, True, True, False, False, False]
-    assert settle([True, None, False], [False, True, False], False) == [True, False, False]
-    assert settle([None, None], [False] * 2, True) == [True, True]
+    assert settle(labels, [False] * 7) == [True, True, True, True, False, False, False]
+    assert settle([True, None, False], [False, True, False]) == [True, False, False]
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    assert extract("<div>" * 50_000 + LONG + "</div></b>" * 50_000) == LONG
 
 
 def test_columns_and_odd_rows(spark):
