@@ -7,9 +7,10 @@ in one. Which trigger a window gets depends on its own bytes alone, so equal
 windows end up in phrases with an equal trigger, wherever they stand.
 
 Triggers are looked for in all texts first. Only phrases whose trigger stands
-in several documents form the dictionary, which is sorted by window, part by
-part. The parse, which is cheap to repeat, carries the findings back to the
-texts.
+in several documents form the dictionary. A suffix array of each piece of it
+puts the windows in alphabetical order, and the parse, which tells where phrases
+stand, orders equal windows by document: the first of them is the one to keep.
+The parse is cheap to repeat and carries the findings back to the texts.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ TRIGGER_BYTES = 24
 FILTER_BITS = 1 << 27
 #: Text from which one part of the triggers, or of the dictionary, is drawn.
 PART_BYTES = 16 << 20
+#: Pieces of a part of the dictionary, sorted one after another to save memory.
+PIECES = 16
 #: Text parsed at once. Parsing needs about a hundred times as much memory.
 BLOCK_BYTES = 1 << 20
 #: Stands for a missing id, which counts as the last.
@@ -48,7 +51,7 @@ class Phrases(NamedTuple):
     digest: np.ndarray
 
 
-def parse(data: np.ndarray, offsets: np.ndarray, window: int) -> Phrases:
+def parse_segment(data: np.ndarray, offsets: np.ndarray, window: int) -> Phrases:
     """Cut texts into phrases; a text shorter than a window has none."""
     trigger = min(TRIGGER_BYTES, window)
     n = len(data) - window + 1
@@ -79,35 +82,55 @@ def parse(data: np.ndarray, offsets: np.ndarray, window: int) -> Phrases:
     return Phrases(text, start, last, mix(hashes[chosen[start]] + np.uint64(1)), span_hashes(prefix, start, last + window))
 
 
+def parse(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[Phrases]:
+    """The phrases of a block of texts, segment by segment.
+
+    Only a text that fills a block by itself has several segments. They begin at
+    fixed places of the text and share no window, so each pass cuts it alike.
+    """
+    if len(data) <= BLOCK_BYTES:
+        yield parse_segment(data, offsets, window)
+        return
+    for begin in range(0, len(data) - window + 1, BLOCK_BYTES):
+        part = data[begin : begin + BLOCK_BYTES + window - 1]
+        phrases = parse_segment(part, np.array([0, len(part)]), window)
+        owner = np.searchsorted(offsets, phrases.start + begin, side="right") - 1
+        yield phrases._replace(text=owner, start=phrases.start + begin, last=phrases.last + begin)
+
+
 def power_of_two(least: int) -> int:
     return 1 << max(0, int(least - 1).bit_length())
 
 
+def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of an ordered array, and where the run of each begins (and the last ends)."""
+    values, begins = np.unique(ordered, return_index=True)
+    return values, np.append(begins, len(ordered))
+
+
 def recurring_triggers(docs: DataFrame, window: int, parts: int) -> np.ndarray:
     """Filter of the triggers that stand in two rows or more, as packed bits by the leading bits of the trigger."""
     part_bits, slice_bits = parts.bit_length() - 1, (FILTER_BITS // parts).bit_length() - 1
 
     def list_triggers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in in_blocks(batch.column(0), BLOCK_BYTES):
-                phrases = parse(*text_bytes(block), window)
-                order = np.argsort(phrases.trigger, kind="stable")
-                trigger, text = phrases.trigger[order], phrases.text[order]
-                # Two rows with a trigger are enough to tell that it recurs.
-                new = np.ones(len(trigger), bool)
-                new[1:] = trigger[1:] != trigger[:-1]
-                group = np.cumsum(new) - 1
-                second = np.zeros(len(trigger), bool)
-                second[1:] = ~new[1:] & (text[1:] != text[:-1])
-                twice = np.unique(group[second])
-                trigger = np.sort(np.concatenate([trigger[new], trigger[new][twice]]))
-                # The leading bits are the part's number; 40 more tell triggers apart.
-                part = (trigger >> np.uint64(64 - part_bits)).astype(np.int64) if part_bits else np.zeros(len(trigger), np.int64)
-                rest = ((trigger << np.uint64(part_bits)) >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5]
-                edges = np.searchsorted(part, np.arange(parts + 1))
-                held = np.flatnonzero(np.diff(edges))
-                packed = [rest[edges[p] : edges[p + 1]].tobytes() for p in held]
-                yield pa.record_batch([pa.array(held, pa.int32()), pa.array(packed, pa.binary())], ["part", "packed"])
+        texts = (block for batch in batches for block in in_blocks(batch.column(0), BLOCK_BYTES))
+        for phrases in (phrases for block in texts for phrases in parse(*text_bytes(block), window)):
+            order = np.argsort(phrases.trigger, kind="stable")
+            trigger, text = phrases.trigger[order], phrases.text[order]
+            # Two rows with a trigger are enough to tell that it recurs.
+            new = np.ones(len(trigger), bool)
+            new[1:] = trigger[1:] != trigger[:-1]
+            group = np.cumsum(new) - 1
+            second = np.zeros(len(trigger), bool)
+            second[1:] = ~new[1:] & (text[1:] != text[:-1])
+            twice = np.unique(group[second])
+            trigger = np.sort(np.concatenate([trigger[new], trigger[new][twice]]))
+            # The leading bits are the part's number; 40 more tell triggers apart.
+            part = (trigger >> np.uint64(64 - part_bits)).astype(np.int64) if part_bits else np.zeros(len(trigger), np.int64)
+            rest = ((trigger << np.uint64(part_bits)) >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5]
+            held, edges = runs(part)
+            packed = [rest[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
+            yield pa.record_batch([pa.array(held, pa.int32()), pa.array(packed, pa.binary())], ["part", "packed"])
 
     def find_recurring(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packed = [np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, 5) for batch in batches for x in batch.column("packed")]
@@ -131,84 +154,106 @@ def passes(trigger: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
 
 
-#: One row for each block of texts and part, with the fields of all its phrases packed.
-DICTIONARY = "part int, doc binary, phrase binary, size binary, bytes binary"
+#: One row for each segment of texts and part, with the fields of all its phrases packed.
+DICTIONARY = "part int, piece binary, doc binary, phrase binary, size binary, bytes binary"
 FOUND = "doc bigint, phrase bigint, first int, last int"
 
 
+def slices(data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The bytes of ``data`` in the spans of ``size`` from ``begin``, one after another."""
+    ends = np.cumsum(size)
+    return data[np.repeat(begin - ends + size, size) + np.arange(size.sum())]
+
+
 def dictionary(docs: DataFrame, window: int, parts: int, recurring) -> DataFrame:
-    """Phrases with a recurring trigger, each once per block of texts with its bytes and smallest document.
+    """Phrases with a recurring trigger, each once per segment of texts with its bytes and smallest document.
 
-    For other documents of the block that hold the phrase, no bytes are needed: it is a repeat.
+    For other documents of the segment that hold the phrase, no bytes are
+    needed: it is a repeat. They go to any part, so a passage that stands in many
+    documents sends each part no more than a row for each segment.
     """
 
+    def pack(ids: np.ndarray, data: np.ndarray, phrases: Phrases) -> pa.RecordBatch:
+        kept = np.flatnonzero(passes(phrases.trigger, recurring.value))
+        doc, digest = ids[phrases.text[kept]], phrases.digest[kept]
+        order = np.lexsort((doc, digest))
+        kept, doc, digest = kept[order], doc[order], digest[order]
+        new, other = np.ones(len(kept), bool), np.ones(len(kept), bool)
+        new[1:] = digest[1:] != digest[:-1]
+        other[1:] = new[1:] | (doc[1:] != doc[:-1])
+        anywhere = digest[:1] % np.uint64(parts) * np.uint64(PIECES)
+        home = np.where(new, phrases.trigger[kept] % np.uint64(parts * PIECES), anywhere).astype(np.int64)
+        order = np.flatnonzero(other)[np.argsort(home[other], kind="stable")]
+        begin = phrases.start[kept[order]]
+        size = np.where(new[order], phrases.last[kept[order]] + window - begin, 0)
+        held, edges = runs(home[order] // PIECES)
+        bounds = np.append(0, np.cumsum(size))[edges]
+        column = lambda x, edges: pa.array([x[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())
+        fields = [(home[order] % PIECES).astype(np.uint8), doc[order], digest[order], size.astype(np.int32)]
+        columns = [pa.array(held, pa.int32()), *(column(x, edges) for x in fields), column(slices(data, begin, size), bounds)]
+        return pa.record_batch(columns, ["part", "piece", "doc", "phrase", "size", "bytes"])
+
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, start = batch.column("doc").to_numpy(zero_copy_only=False), 0
             for block in in_blocks(batch.column("text"), BLOCK_BYTES):
                 data, offsets = text_bytes(block)
-                phrases = parse(data, offsets, window)
-                kept = np.flatnonzero(passes(phrases.trigger, recurring.value))
-                doc, digest = ids[start : start + len(block)][phrases.text[kept]], phrases.digest[kept]
+                for phrases in parse(data, offsets, window):
+                    yield pack(ids[start : start + len(block)], data, phrases)
                 start += len(block)
-                order = np.lexsort((doc, digest))
-                kept, doc, digest = kept[order], doc[order], digest[order]
-                new, other = np.ones(len(kept), bool), np.ones(len(kept), bool)
-                new[1:] = digest[1:] != digest[:-1]
-                other[1:] = new[1:] | (doc[1:] != doc[:-1])
-                part = (phrases.trigger[kept] % np.uint64(parts)).astype(np.int64)
-                order = np.flatnonzero(other)[np.argsort(part[other], kind="stable")]
-                begin = phrases.start[kept[order]]
-                size = np.where(new[order], phrases.last[kept[order]] + window - begin, 0)
-                ends = np.cumsum(size)
-                written = data[np.repeat(begin - ends + size, size) + np.arange(size.sum())].tobytes()
-                edges = np.searchsorted(part[order], np.arange(parts + 1))
-                held = np.flatnonzero(np.diff(edges))
-                pack = lambda x: pa.array([x[edges[p] : edges[p + 1]].tobytes() for p in held], pa.binary())
-                bounds = np.concatenate([[0], ends])[edges]
-                texts = pa.array([written[bounds[p] : bounds[p + 1]] for p in held], pa.binary())
-                columns = [pa.array(held, pa.int32()), pack(doc[order]), pack(digest[order].view(np.int64)), pack(size.astype(np.int32)), texts]
-                yield pa.record_batch(columns, ["part", "doc", "phrase", "size", "bytes"])
 
     return docs.select("doc", "text").mapInArrow(collect, DICTIONARY)
 
 
+def repeated_windows(doc: np.ndarray, size: np.ndarray, data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows that a phrase of a smaller document holds too: number of the phrase, first and last window.
+
+    ``data`` holds the phrases one after another, ordered by document.
+    """
+    n_windows = size - window + 1
+    owner = np.repeat(np.arange(len(size)), n_windows)
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(n_windows) - n_windows, n_windows)
+    if not len(owner):
+        return owner, within, within
+    suffixes = np.lib.stride_tricks.sliding_window_view(data, window)[(np.cumsum(size) - size)[owner] + within]
+    # Suffix array as deep as a window; being stable, it keeps equal windows in the order of their documents.
+    order = np.argsort(suffixes.view(f"S{window}").ravel(), kind="stable")
+    new = np.ones(len(order), bool)
+    new[1:] = (suffixes[order[1:]] != suffixes[order[:-1]]).any(axis=1)
+    first_doc = doc[owner[order[new]]][np.cumsum(new) - 1]
+    repeated = np.zeros(len(order) + 2, bool)
+    repeated[order + 1] = doc[owner[order]] > first_doc
+    edge = np.ones(len(order) + 1, bool)
+    edge[1:-1] = owner[1:] != owner[:-1]
+    first = np.flatnonzero(repeated[1:-1] & (~repeated[:-2] | edge[:-1]))
+    last = np.flatnonzero(repeated[1:-1] & (~repeated[2:] | edge[1:]))
+    return owner[first], within[first], within[last]
+
+
 def find_repeats(window: int):
-    """Grouped function that sorts one part of the dictionary by window and tells what smaller documents hold."""
+    """Grouped function that sorts one part of the dictionary, piece by piece, and tells what smaller documents hold."""
 
     def repeats(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns: dict[str, list[np.ndarray]] = {"doc": [], "phrase": [], "size": [], "bytes": []}
+        kinds = {"piece": np.uint8, "doc": np.int64, "phrase": np.int64, "size": np.int32, "bytes": np.uint8}
+        columns: dict[str, list[np.ndarray]] = {name: [] for name in kinds}
         for batch in batches:
-            for (name, found), kind in zip(columns.items(), (np.int64, np.int64, np.int32, np.uint8), strict=True):
-                found += [np.frombuffer(x.as_buffer(), kind) for x in batch.column(name)]
-        all_docs, all_phrases, all_sizes, data = (np.concatenate(x) for x in columns.values())
-        named = all_sizes > 0
-        doc, phrase, sizes = all_docs[named], all_phrases[named], all_sizes[named].astype(np.int64)
-        ends = np.cumsum(sizes)
-        n_windows = sizes - window + 1
-        owner = np.repeat(np.arange(len(sizes)), n_windows)
-        within = np.arange(len(owner)) - np.repeat(np.cumsum(n_windows) - n_windows, n_windows)
-        start = (ends - sizes)[owner] + within
-        mark = span_hashes(prefix_hashes(data), start, start + window)
-        order = np.lexsort((doc[owner], mark))
-        new = np.ones(len(order), bool)
-        new[1:] = mark[order][1:] != mark[order][:-1]
-        first_doc = doc[owner[order]][np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else doc[:0]
-        repeated = np.zeros(len(order) + 2, bool)
-        repeated[order + 1] = doc[owner[order]] > first_doc
-        edge = np.ones(len(order) + 1, bool)
-        edge[1:-1] = owner[1:] != owner[:-1]
-        first = np.flatnonzero(repeated[1:-1] & (~repeated[:-2] | edge[:-1]))
-        last = np.flatnonzero(repeated[1:-1] & (~repeated[2:] | edge[1:]))
+            for name, kind in kinds.items():
+                columns[name] += [np.frombuffer(x.as_buffer(), kind) for x in batch.column(name)]
+        piece, doc, phrase, size, data = (np.concatenate(columns.pop(name)) for name in kinds)
+        begin = np.cumsum(size, dtype=np.int64) - size
+
+        def found(*values: np.ndarray) -> pa.RecordBatch:
+            return pa.record_batch([pa.array(x, kind) for x, kind in zip(values, (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)], ["doc", "phrase", "first", "last"])
+
         # Known repeats go whole; their length follows from the phrase.
-        n_known = int((~named).sum())
-        out = [
-            np.concatenate([doc[owner[first]], all_docs[~named]]),
-            np.concatenate([phrase[owner[first]], all_phrases[~named]]),
-            np.concatenate([within[first], np.zeros(n_known, np.int64)]).astype(np.int32),
-            np.concatenate([within[last], np.full(n_known, np.iinfo(np.int32).max)]).astype(np.int32),
-        ]
-        yield pa.record_batch([pa.array(x) for x in out], ["doc", "phrase", "first", "last"])
+        known = size == 0
+        yield found(doc[known], phrase[known], np.zeros(known.sum(), np.int32), np.full(known.sum(), np.iinfo(np.int32).max))
+        for number in range(PIECES):
+            own = np.flatnonzero((piece == number) & ~known)
+            own = own[np.argsort(doc[own], kind="stable")]
+            sizes = size[own].astype(np.int64)
+            which, first, last = repeated_windows(doc[own], sizes, slices(data, begin[own], sizes), window)
+            yield found(doc[own[which]], phrase[own[which]], first, last)
 
     return repeats
 
@@ -216,7 +261,7 @@ def find_repeats(window: int):
 def cut(texts: pa.Array, found: pa.Array, window: int) -> pa.Array:
     """For each text its bytes, how many are repeats in how many runs, and the bytes that stay."""
     data, offsets = text_bytes(texts)
-    phrases = parse(data, offsets, window)
+    phrases = Phrases(*map(np.concatenate, zip(*parse(data, offsets, window), strict=True)))
     lengths = np.asarray(found.value_lengths().fill_null(0), np.int64)
     flat = found.flatten()
     marks = np.zeros(len(data) + 1, np.int64)
@@ -259,7 +304,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Rows stay one to one. A NULL text is empty; texts shorter than the window
     stay whole; rows with the same id don't shorten each other; a NULL id
-    counts as larger than all others.
+    counts as larger than all others. Very long texts are parsed in segments.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(id_column).cast("bigint"), F.lit(NO_ID)).alias("doc"), F.col(text_column).alias("text"))

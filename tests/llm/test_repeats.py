@@ -44,6 +44,15 @@ def test_removal_agrees_with_all_strings(spark):
     assert remove_repeats(table.limit(0)).count() == 0
 
 
+def test_a_text_longer_than_a_segment(spark):
+    rng = random.Random(9)
+    long = "".join(rng.choices("abcdefghij ", k=1_100_000))
+    edge = 1 << 20
+    docs = [(1, long[edge - 300 : edge + 200]), (2, long), (3, long[edge - 40 : edge + 70] + "\0" * 60), (4, "\0" * 70)]
+    found = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert Counter((*r[:4], bytes(r.kept)) for r in found) == expected(docs, 50)
+
+
 def test_query_on_the_small_tables(spark, data_root):
     folder = str(data_root / "odd")
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{folder}/documents.parquet").collect()]
