@@ -1,12 +1,11 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-A mix takes equal blocks of words from its sources. The Sainte-Laguë rule gives
-the next block to the source with the highest quotient target / (2 * blocks so
-far + 1). The blocks above any quotient are then known at once: a source's
-target in blocks, rounded. Cut at the shards' borders, this gives whole numbers
-of blocks for each source and shard that add up to within half a block of the
-target. Inside a shard, a seeded order of the documents decides which words
-fill the blocks; targets above a source's size repeat documents.
+A mix takes a fixed number of equal blocks of words. Each goes to the source with
+the highest quotient target / (2 * blocks so far + 1). A source's blocks are then
+cut at the shards' borders, which gives whole numbers for each source and shard
+that add up to the source's. Inside a shard, a seeded order of the documents
+decides which words fill the blocks; targets above a source's size repeat
+documents.
 """
 
 from __future__ import annotations
@@ -66,6 +65,33 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
     return weighted.select("source", "source_size", target.alias("target"))
 
 
+def source_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``targets`` (``source``, ``target``) with the ``blocks`` of each source, by highest quotients.
+
+    All blocks together make the sum of the targets, rounded. Of equal quotients
+    the first source in code point order wins, NULL being last.
+    """
+    # These are the sources' blocks once all quotients above 1 / block_words are served, at most half a block
+    # for each source away from the total. Only the difference is left to hand out or take back.
+    first = F.floor(F.col("target") / block_words + 0.5).alias("first")
+    served = targets.select("source", "target", first)
+    wanted, given = served.agg(F.floor(F.sum("target") / block_words + 0.5), F.sum("first")).first()
+    missing = (wanted or 0) - (given or 0)
+    if not missing:
+        return targets.withColumn("blocks", first)
+    turn = F.explode(F.sequence(F.lit(1), F.lit(abs(missing)))).alias("turn")
+    candidates = served.select("source", "target", "first", turn)
+    if missing > 0:
+        quotient = F.col("target") / (2 * (F.col("first") + F.col("turn")) - 1)
+        changed = candidates.orderBy(quotient.desc(), F.col("source").asc_nulls_last(), "turn").limit(missing)
+    else:
+        quotient = F.col("target") / (2 * (F.col("first") - F.col("turn")) + 1)
+        changed = candidates.where("turn <= first").orderBy(quotient, F.col("source").desc_nulls_first(), "turn").limit(-missing)
+    change = changed.groupBy(F.col("source").alias("of")).agg((F.count("*") * (1 if missing > 0 else -1)).alias("change"))
+    joined = targets.join(change, targets["source"].eqNullSafe(change["of"]), "left")
+    return joined.withColumn("blocks", first + F.coalesce("change", F.lit(0))).drop("of", "change")
+
+
 def mix_sources(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -88,23 +114,25 @@ def mix_sources(
     ensure_checkpoint_dir(docs.sparkSession)
     size = F.coalesce(F.regexp_count(F.col(text_column), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
     sizes = docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), size.alias("size")).checkpoint()
-    targets = source_targets(sizes, weights, max_repeats)
+    targets = source_targets(sizes, weights, max_repeats).checkpoint()
+    # A source at its limit is taken whole, so no block may be lost to rounding.
+    full = F.col("target") >= F.col("source_size") * max_repeats
+    quotas = source_blocks(targets.where(~full), block_words).unionByName(targets.where(full), allowMissingColumns=True)
     n_shards = 1 + (sizes.agg(F.sum("size")).first()[0] or 0) // shard_words
     sharded = sizes.withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(n_shards)))
 
     # Blocks for each source and shard.
     cells = sharded.groupBy("source", "shard").agg(F.sum("size").alias("cell_size"))
-    targeted = cells.join(targets, cells["source"].eqNullSafe(targets["source"])).drop(targets["source"])
+    targeted = cells.join(quotas, cells["source"].eqNullSafe(quotas["source"])).drop(quotas["source"])
     until = F.sum("cell_size").over(Window.partitionBy("source").orderBy("shard"))
-    blocks = lambda words: F.floor(F.coalesce(F.try_divide(F.col("target") * words, F.col("source_size") * block_words), F.lit(0.0)) + 0.5)
+    blocks = lambda words: F.floor(F.coalesce(F.try_divide(F.col("blocks") * words.cast("double"), F.col("source_size")), F.lit(0.0)) + 0.5)
     quota = (blocks(until) - blocks(until - F.col("cell_size"))) * block_words
     limit = F.col("cell_size") * max_repeats
-    # A source at its limit is taken whole, so no block may be lost to rounding.
-    quota = F.when(F.col("target") >= F.col("source_size") * max_repeats, limit).otherwise(F.least(quota, limit))
-    quotas = targeted.select(F.col("source").alias("of"), F.col("shard").alias("in"), "cell_size", "source_size", "target", quota.alias("quota"))
+    quota = F.when(F.col("blocks").isNull(), limit).otherwise(F.least(quota, limit))
+    cells = targeted.select(F.col("source").alias("of"), F.col("shard").alias("in"), "cell_size", "source_size", "target", quota.alias("quota"))
 
     # Whole rounds through the shard's documents, then the rest in seeded order.
-    joined = sharded.join(quotas, sharded["source"].eqNullSafe(quotas["of"]) & (sharded["shard"] == quotas["in"]))
+    joined = sharded.join(cells, sharded["source"].eqNullSafe(cells["of"]) & (sharded["shard"] == cells["in"]))
     order = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "id"), "id")
     before = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     rounds = F.coalesce(F.floor(F.try_divide(F.col("quota"), F.col("cell_size"))), F.lit(0))

@@ -1,6 +1,8 @@
 from collections import Counter, defaultdict
 
-from idlefunds.llm.mixing import document_mix, mix_sources
+import pytest
+
+from idlefunds.llm.mixing import document_mix, mix_sources, source_blocks
 
 
 def expected_targets(sizes, weights=(1, 2, 3), most=3):
@@ -44,6 +46,24 @@ def test_odd_rows(spark):
     assert {r.taken for r in mix_sources(docs.limit(2)).collect()} == {0}
 
 
+@pytest.mark.parametrize("targets", [
+    {"a": 53.0, "b": 24.0, "c": 23.0},
+    {"a": 14.0, "b": 14.0, "c": 14.0, None: 14.0},
+    {"a": 16.0, "b": 16.0, "c": 16.0, "d": 16.0, None: 16.0},
+    {f"s{i:02}": 10.0 * (0.4 + i % 3) for i in range(40)},
+    {f"s{i:02}": 10.0 * (0.6 + i % 4) for i in range(40)},
+    {"a": 0.0, "b": 100_004.0, "c": 3.0},
+    {},
+])
+def test_each_block_goes_to_the_highest_quotient(spark, targets):
+    order = sorted(targets, key=lambda s: (s is None, s or ""))
+    blocks = dict.fromkeys(order, 0)
+    for _ in range(int(sum(targets.values()) / 10 + 0.5)):
+        blocks[max(order, key=lambda s: targets[s] / (2 * blocks[s] + 1))] += 1
+    table = spark.createDataFrame(list(targets.items()), "source string, target double")
+    assert {r.source: r.blocks for r in source_blocks(table, block_words=10).collect()} == blocks
+
+
 def test_query_on_the_small_tables(spark, data_root):
     folder = str(data_root / "odd")
     docs = {r.doc_id: r for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
