@@ -125,20 +125,17 @@ def recurring_triggers(docs: DataFrame, window: int, parts: int) -> np.ndarray:
             second[1:] = ~new[1:] & (text[1:] != text[:-1])
             twice = np.unique(group[second])
             trigger = np.sort(np.concatenate([trigger[new], trigger[new][twice]]))
-            # The leading bits are the part's number; 40 more tell triggers apart.
+            # The leading bits are the part's number; as parts grow in number with the corpus, 32 more tell a part's triggers apart.
             part = (trigger >> np.uint64(64 - part_bits)).astype(np.int64) if part_bits else np.zeros(len(trigger), np.int64)
-            rest = ((trigger << np.uint64(part_bits)) >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5]
+            rest = ((trigger << np.uint64(part_bits)) >> np.uint64(32)).astype(np.uint32)
             held, edges = runs(part)
             packed = [rest[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)]
             yield pa.record_batch([pa.array(held, pa.int32()), pa.array(packed, pa.binary())], ["part", "packed"])
 
     def find_recurring(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = [np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, 5) for batch in batches for x in batch.column("packed")]
-        wide = np.zeros((sum(map(len, packed)), 8), np.uint8)
-        np.concatenate(packed, out=wide[:, :5])
-        rest = np.sort(wide.view(np.uint64).ravel())
+        rest = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for batch in batches for x in batch.column("packed")]))
         bits = np.zeros(1 << slice_bits, bool)
-        bits[(rest[1:][rest[1:] == rest[:-1]] >> np.uint64(40 - slice_bits)).astype(np.int64)] = True
+        bits[(rest[1:][rest[1:] == rest[:-1]] >> np.uint32(32 - slice_bits)).astype(np.int64)] = True
         yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary())], ["part", "packed"])
 
     schema = "part int, packed binary"
@@ -155,7 +152,7 @@ def passes(trigger: np.ndarray, bits: np.ndarray) -> np.ndarray:
 
 
 #: One row for each segment of texts and part, with the fields of all its phrases packed.
-DICTIONARY = "part int, piece binary, doc binary, phrase binary, size binary, bytes binary"
+DICTIONARY = "part int, piece binary, doc binary, phrase binary, windows binary, bytes binary"
 FOUND = "doc bigint, phrase bigint, first int, last int"
 
 
@@ -183,15 +180,16 @@ def dictionary(docs: DataFrame, window: int, parts: int, recurring) -> DataFrame
         other[1:] = new[1:] | (doc[1:] != doc[:-1])
         anywhere = digest[:1] % np.uint64(parts) * np.uint64(PIECES)
         home = np.where(new, phrases.trigger[kept] % np.uint64(parts * PIECES), anywhere).astype(np.int64)
-        order = np.flatnonzero(other)[np.argsort(home[other], kind="stable")]
+        order = np.flatnonzero(other)[np.lexsort((doc[other], home[other]))]
         begin = phrases.start[kept[order]]
-        size = np.where(new[order], phrases.last[kept[order]] + window - begin, 0)
+        n_windows = np.where(new[order], phrases.last[kept[order]] + 1 - begin, 0)
+        size = np.where(new[order], n_windows + window - 1, 0)
         held, edges = runs(home[order] // PIECES)
         bounds = np.append(0, np.cumsum(size))[edges]
         column = lambda x, edges: pa.array([x[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:], strict=True)], pa.binary())
-        fields = [(home[order] % PIECES).astype(np.uint8), doc[order], digest[order], size.astype(np.int32)]
+        fields = [(home[order] % PIECES).astype(np.uint8), doc[order], digest[order], n_windows.astype(np.min_scalar_type(window))]
         columns = [pa.array(held, pa.int32()), *(column(x, edges) for x in fields), column(slices(data, begin, size), bounds)]
-        return pa.record_batch(columns, ["part", "piece", "doc", "phrase", "size", "bytes"])
+        return pa.record_batch(columns, ["part", "piece", "doc", "phrase", "windows", "bytes"])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,25 +232,26 @@ def find_repeats(window: int):
     """Grouped function that sorts one part of the dictionary, piece by piece, and tells what smaller documents hold."""
 
     def repeats(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = {"piece": np.uint8, "doc": np.int64, "phrase": np.int64, "size": np.int32, "bytes": np.uint8}
+        kinds = {"piece": np.uint8, "doc": np.int64, "phrase": np.int64, "windows": np.min_scalar_type(window), "bytes": np.uint8}
         columns: dict[str, list[np.ndarray]] = {name: [] for name in kinds}
         for batch in batches:
             for name, kind in kinds.items():
                 columns[name] += [np.frombuffer(x.as_buffer(), kind) for x in batch.column(name)]
-        piece, doc, phrase, size, data = (np.concatenate(columns.pop(name)) for name in kinds)
-        begin = np.cumsum(size, dtype=np.int64) - size
+        piece, doc, phrase, n_windows, data = (np.concatenate(columns.pop(name)) for name in kinds)
+        # Known repeats have no windows and no bytes here.
+        known = n_windows == 0
+        size = np.where(known, 0, n_windows.astype(np.int64) + window - 1)
+        begin = np.cumsum(size) - size
 
         def found(*values: np.ndarray) -> pa.RecordBatch:
             return pa.record_batch([pa.array(x, kind) for x, kind in zip(values, (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)], ["doc", "phrase", "first", "last"])
 
         # Known repeats go whole; their length follows from the phrase.
-        known = size == 0
         yield found(doc[known], phrase[known], np.zeros(known.sum(), np.int32), np.full(known.sum(), np.iinfo(np.int32).max))
         for number in range(PIECES):
             own = np.flatnonzero((piece == number) & ~known)
             own = own[np.argsort(doc[own], kind="stable")]
-            sizes = size[own].astype(np.int64)
-            which, first, last = repeated_windows(doc[own], sizes, slices(data, begin[own], sizes), window)
+            which, first, last = repeated_windows(doc[own], size[own], slices(data, begin[own], size[own]), window)
             yield found(doc[own[which]], phrase[own[which]], first, last)
 
     return repeats
