@@ -6,14 +6,15 @@ a few more parts than shingles in which linked sets can differ. So linked sets
 have several equal parts, while texts that merely quote the same passages, which
 stand scattered over all parts, have hardly any.
 
-Similar documents form groups. The matrix says which groups hold a part: the
-union of the group's shingles, part by part. How many parts two groups both hold
-bounds the overlap of their documents, so a group is opened, and its members
-compared exactly with a smaller group's documents, only where that number
-suffices. Groups are built by
-the same rule: documents are first compared with a few others that share their
-parts, drawn by lot, and those that link form a group. A family of near copies
-thus counts as one group, and no pairs are made within it.
+Similar documents form groups: documents are first compared with a few others
+that share enough parts, the most central one among them, and those that link
+form a group. A family of near copies thus counts as one group, and no pairs are
+made within it. The matrix says which groups hold a part: the union of the
+group's shingles, part by part. Of each document it takes only its rarest parts,
+as many as it takes to have one in common with any linked document. This bounds
+the overlap of groups: where two hold none of these in common, none of their
+documents link. Only other groups are opened, and their members compared exactly
+with the smaller group's documents.
 """
 
 from __future__ import annotations
@@ -36,20 +37,25 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 #: Documents of a group, and documents compared with them, that one task holds at once.
 COMPARED_AT_ONCE = 64
-#: Documents, drawn by lot, that those sharing a shingle are first compared with.
+#: Documents that those sharing a part are first compared with: the most central one, and others drawn by lot.
 LEADERS = 6
 
 
+def most_apart(sizes: Column, percent: int) -> Column:
+    """In how many shingles two linked sets differ at most, ``sizes`` being the sum of their sizes."""
+    return F.floor(sizes * (100 - percent) / (100 + percent))
+
+
 def enough_shared(held: Column, parts: Column, sizes: Column, percent: int) -> Column:
     """Whether a set of which ``held`` of ``parts`` parts are also another's can link with it, ``sizes`` being the sum of their sizes."""
-    return held >= parts - F.floor(sizes * (100 - percent) / (100 + percent))
+    return held >= parts - most_apart(sizes, percent)
 
 
 def sign_sets(texts: pa.Array, size: int, percent: int) -> pa.Array:
     """For each text its number of shingles, its set's digest, and the parts of its set.
 
     Linked sets are cut alike on the larger one's level, the power of two that
-    its size reaches. So a set is cut on its own level (``own`` parts), and also
+    its size reaches. So a set is cut on its own level (``own`` sure parts), and also
     on the next (``next``) if a larger one with which it can link is there.
     Of equal sets among ``texts``, the first lists the parts for all.
     """
@@ -58,8 +64,8 @@ def sign_sets(texts: pa.Array, size: int, percent: int) -> pa.Array:
     level = np.frexp(n)[1].astype(np.int64) - 1
     # Sets so small that any other differs too much link with equal ones only.
     alone = n * 100 < (n + 1) * percent
-    own, own_first = set_parts(token, first, np.where(alone, -1, level), percent)
-    further, further_first = set_parts(token, first, np.where(alone | (n * 100 < percent * 2 ** (level + 1)), -1, level + 1), percent)
+    own, own_first, own_sure = set_parts(token, first, np.where(alone, -1, level), percent)
+    further, further_first, further_sure = set_parts(token, first, np.where(alone | (n * 100 < percent * 2 ** (level + 1)), -1, level + 1), percent)
     n_own, n_further = np.diff(own_first), np.diff(further_first)
     ends = np.concatenate([[0], np.cumsum(n_own + n_further)])
     parts = np.empty(ends[-1], np.uint64)
@@ -70,7 +76,7 @@ def sign_sets(texts: pa.Array, size: int, percent: int) -> pa.Array:
     shown = np.where(listed, np.diff(ends), 0)
     parts = parts[np.repeat(listed, np.diff(ends))]
     lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(shown)]).astype(np.int32)), pa.array(parts.view(np.int64)))
-    numbers = [pa.array(x.astype(np.int32)) for x in (n_own, n_further, level & 1)]
+    numbers = [pa.array(x.astype(np.int32)) for x in (own_sure, further_sure, level & 1)]
     return pa.StructArray.from_arrays(
         [pa.array(n.astype(np.int64)), pa.array(digests.view(np.int64)), *numbers, lists], ["n", "node", "own", "next", "odd", "parts"]
     )
@@ -105,6 +111,20 @@ def compare(percent: int):
     return links
 
 
+def telling_parts(rows: DataFrame, percent: int) -> DataFrame:
+    """Of each node's parts in ``rows`` those that the fewest ``groups`` hold, as many as it takes to have one in common with any linked node.
+
+    Linked sets have so many equal parts that these can't all be among the most
+    widespread ones. Copies of one text with many edits of their own thus
+    don't meet in what is left of that text.
+    """
+    level = F.col("part").bitwiseAND(1)
+    need = F.greatest(F.lit(1), F.col("parts") - most_apart(F.col("n") + F.floor(F.col("n") * 100 / percent), percent))
+    place = F.row_number().over(Window.partitionBy("node", level).orderBy("groups", "part"))
+    held = F.count("*").over(Window.partitionBy("node", level))
+    return rows.withColumn("place", place).withColumn("held", held).where(F.col("place") <= F.col("held") - need + 1).drop("place", "held")
+
+
 def read_sets(wanted: DataFrame, nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """``node`` and ``tokens``, all its shingles, of the nodes in ``wanted``. Only their texts are read into sets."""
     keys = checkpointed(wanted.select("node").distinct().join(nodes.select("node", "key"), "node").select("key", F.col("node").alias("of")))
@@ -194,32 +214,33 @@ def _place(
     shared = checkpointed(shared.withColumn("held", held).where(enough_shared(F.col("held"), F.col("parts"), with_largest, min_percent)).drop("held"))
     similar_size = lambda a, b: F.least(a, b) * 100 >= F.greatest(a, b) * min_percent
 
-    # Groups: each node is compared with the few leaders that it shares enough parts with.
-    lot = lambda k: F.min(F.struct(F.xxhash64(F.lit(k), "node").alias("lot"), F.col("node").alias("group"), F.col("n").alias("size")))
-    leaders = shared.groupBy("part").agg(F.array_distinct(F.array(*(lot(k) for k in range(LEADERS)))).alias("leaders"))
+    # Groups: each node is compared with the few leaders that it shares enough parts with. The most central node of
+    # a family, that with the most widespread parts, links with the most others.
+    spread = shared.join(shared.groupBy("part").agg(F.count("*").alias("nodes")), "part")
+    spread = spread.withColumn("central", -F.sum("nodes").over(Window.partitionBy("node")))
+    first = lambda order: F.min(F.struct(order.alias("order"), F.col("node").alias("group"), F.col("n").alias("size")))
+    drawn = [first(F.xxhash64(F.lit(k), "node")) for k in range(LEADERS - 1)]
+    leaders = spread.groupBy("part").agg(F.array_distinct(F.array(first(F.col("central")), *drawn)).alias("leaders"))
     leaders = leaders.select("part", F.explode("leaders").alias("leader")).select("part", "leader.group", "leader.size")
-    led = shared.join(leaders, "part").where(F.col("node") != F.col("group")).where(similar_size("n", "size"))
+    led = shared.join(leaders.distinct(), "part").where(F.col("node") != F.col("group")).where(similar_size("n", "size"))
     led = led.groupBy("node", "group", "n", "size", "parts").agg(F.count("*").alias("held"))
     led = checkpointed(led.where(enough_shared(F.col("held"), F.col("parts"), F.col("n") + F.col("size"), min_percent)).select("node", "group").distinct())
     sizes = nodes.select("node", "key")
     links = checkpointed(open_groups(led, led.select("group", F.col("group").alias("node")).distinct(), sizes, docs, shingle_words, min_percent))
     groups = connected_components(links)
 
-    # The matrix: the union of each group's parts, and the groups whose union holds enough of a document's.
-    grouped = checkpointed(shared.join(groups, "node", "left").select("part", "node", "n", "parts", F.coalesce("component", "node").alias("group")))
+    # The matrix: which groups hold a part among the telling ones of a document, and the sizes and room of those documents.
+    grouped = shared.join(groups, "node", "left").select("part", "node", "n", "parts", F.coalesce("component", "node").alias("group"))
     in_several = lambda rows: rows.join(rows.groupBy("part").agg(F.count_distinct("group").alias("groups")).where("groups > 1"), "part")
-    meeting = checkpointed(in_several(grouped).drop("groups"))
-    roomy = meeting.join(rooms(meeting, sizes, docs, shingle_words, min_percent), "node")
-    roomy = roomy.withColumn("most_room", F.max("room").over(Window.partitionBy("part"))).where("room + most_room >= 0").drop("most_room")
-    roomy = checkpointed(in_several(roomy).drop("groups"))
-    # The least number of equal parts that a member has with any linked set that isn't larger.
-    need = F.col("parts") - F.floor(F.col("n") * 2 * (100 - min_percent) / (100 + min_percent))
-    matrix = roomy.groupBy("part", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("room").alias("room"), F.min(need).alias("need"))
-    other = matrix.select("part", *(F.col(c).alias(f"other_{c}") for c in ("group", "least", "most", "room", "need")))
+    telling = telling_parts(in_several(checkpointed(grouped)), min_percent).drop("groups")
+    meeting = checkpointed(in_several(telling).drop("groups"))
+    roomy = checkpointed(meeting.join(rooms(meeting, sizes, docs, shingle_words, min_percent), "node"))
+    matrix = roomy.groupBy("part", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"), F.max("room").alias("room"))
+    other = matrix.select("part", *(F.col(c).alias(f"other_{c}") for c in ("group", "least", "most", "room")))
     fit = F.col("most") * 100 >= F.col("other_least") * min_percent
     fit &= F.col("other_most") * 100 >= F.col("least") * min_percent
     met = matrix.join(other, "part").where("group < other_group and room + other_room >= 0").where(fit)
-    met = met.groupBy("group", F.col("other_group").alias("other")).agg(F.count("*").alias("held"), F.min(F.least("need", "other_need")).alias("need")).where("held >= need")
+    met = met.select("group", F.col("other_group").alias("other")).distinct()
     # The documents of the smaller group are compared with the members of the larger one.
     members = checkpointed(roomy.select("group", "node").distinct())
     counts = members.groupBy("group").count()

@@ -51,8 +51,11 @@ def most_different(sizes: np.ndarray, percent: int) -> np.ndarray:
     return sizes * (100 - percent) // (100 + percent)
 
 
-def set_parts(token: np.ndarray, first: np.ndarray, level: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the parts that each set is cut into on its ``level`` (below 0: none), and the offset where each set starts.
+def set_parts(token: np.ndarray, first: np.ndarray, level: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the parts that each set is cut into on its ``level`` (below 0: none), the offset where each set starts, and its number of sure parts.
+
+    A linked set has as many equal parts as there are sure ones, less one at most
+    for each shingle in which the two differ.
 
     A shingle's hash names its part. There are :data:`SPARE_PARTS` more parts than
     shingles in which two linked sets of less than 2 ** (level + 1) shingles
@@ -76,7 +79,9 @@ def set_parts(token: np.ndarray, first: np.ndarray, level: np.ndarray, percent:
     number = np.arange(len(content)) - (ends - n_parts)[of_set]
     hashes = mix(content + mix(number * 64 + level[of_set] + 1))
     hashes = hashes & ~np.uint64(1) | (level[of_set] & 1).astype(np.uint64)
-    return hashes[shown], np.concatenate([[0], np.cumsum(np.bincount(of_set[shown], minlength=len(sizes)))])
+    # Where empty parts are listed, a linked set with a few more filled ones doesn't list its own.
+    sure = np.where(n_parts > 0, np.maximum(n_filled, limit + 1), 0)
+    return hashes[shown], np.concatenate([[0], np.cumsum(np.bincount(of_set[shown], minlength=len(sizes)))]), sure
 
 
 def set_digests(token: np.ndarray, first: np.ndarray) -> np.ndarray:
