@@ -249,7 +249,7 @@ def _place(
     pairs = pairs.select(F.when(smaller, F.col("group")).otherwise(F.col("other")).alias("of"), F.when(smaller, F.col("other")).otherwise(F.col("group")).alias("into"))
     wanted = checkpointed(pairs.join(members, F.col("of") == F.col("group")).select("node", F.col("into").alias("group")))
     across = open_groups(wanted, members, sizes, docs, shingle_words, min_percent)
-    components = connected_components(links.union(across))
+    components = connected_components(across.union(groups))
 
     named = nodes.select("node", "id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
