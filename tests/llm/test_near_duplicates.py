@@ -56,6 +56,20 @@ def test_components_agree_with_all_pairs(spark):
         assert Counter(tuple(r) for r in got) == expected(docs, size, percent)
 
 
+def test_copies_around_one_text_with_edits_of_their_own(spark):
+    rng = random.Random(3)
+    core = [f"w{i}" for i in range(150)]
+    docs = []
+    for i in range(150):
+        words = list(core)
+        for place in rng.sample(range(150), i % 7):
+            words[place] = f"n{rng.randrange(10**6)}"
+        docs.append((i + 1, " ".join(words)))
+    rng.shuffle(docs)
+    got = link_similar(spark.createDataFrame(docs, "doc_id long, text string"), shingle_words=4, min_percent=85).collect()
+    assert Counter(tuple(r) for r in got) == expected(docs, 4, 85)
+
+
 def test_one_of_each_group_stays(spark):
     docs = [*made_up_docs(7), (3, "One")]
     table = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, component_id string")
