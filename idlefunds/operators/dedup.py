@@ -39,6 +39,11 @@ def latest_snapshot_rows(snapshot: DataFrame) -> DataFrame:
     return first_per_key(keyed, SNAPSHOT_KEY, ranking)
 
 
+def ledger_version_rank() -> list[Column]:
+    """What ranks the versions of a transaction; the greatest is final."""
+    return [F.col("ingested_at"), F.col("status") != F.lit("pending"), F.col("status")]
+
+
 def final_ledger_versions(ledger: DataFrame) -> DataFrame:
     """One final version per ``transaction_id``, every column copied from it.
 
@@ -46,9 +51,5 @@ def final_ledger_versions(ledger: DataFrame) -> DataFrame:
     arrived at the same time a settled status beats ``pending``, then the
     alphabetically greatest status wins. Exact replays collapse to one row.
     """
-    ranking = [
-        F.col("ingested_at").desc_nulls_last(),
-        (F.col("status") != F.lit("pending")).desc_nulls_last(),
-        F.col("status").desc_nulls_last(),
-    ]
+    ranking = [column.desc_nulls_last() for column in ledger_version_rank()]
     return first_per_key(ledger, ("transaction_id",), ranking)

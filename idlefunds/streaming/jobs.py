@@ -18,14 +18,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from idlefunds.functions import measures as M
-from idlefunds.operators.dedup import final_ledger_versions, latest_snapshot_rows
+from idlefunds.operators.dedup import final_ledger_versions, latest_snapshot_rows, ledger_version_rank
 from idlefunds.operators.ledger import posted_ledger
 from idlefunds.plans.account_histories import wakeups
 from idlefunds.plans.ledger_jobs import daily_totals
 from idlefunds.plans.report import band_aggregates, finish_report, labelled_rows
 from idlefunds.plans.slices import publish_slices, read_slices
 from idlefunds.sources import schemas
-from idlefunds.session import ensure_checkpoint_dir
 from idlefunds.streaming.tables import merge_slices
 
 DATED_REPORT_COLUMNS = ("balance_date", "categoria", "total_usuarios", "usuarios_com_saldo", "saldo_total", "saldo_medio")
@@ -154,38 +153,26 @@ def read_report_table(spark: SparkSession, target: str) -> DataFrame:
 
 # --- views of the posted ledger ------------------------------------------------------
 
-# Fields of a delivery in ranking order: the greatest struct is the final
-# version (latest arrival; settled beats pending; then the greatest status).
-_VERSION_FIELDS = ("ingested_at", "settled", "status", "fox_id", "created_at", "amount", "transaction_type", "channel")
+def home_versions(deliveries: DataFrame, place: Callable[[Column], Column]) -> DataFrame:
+    """The final version of each delivered transaction and the ``place`` where it counts (NULL: nowhere)."""
+    final = final_ledger_versions(deliveries.drop("description"))
+    return final.withColumn("place", place(F.struct(*final.columns))).withColumn("here", F.lit(True))
 
 
-def ledger_versions(ledger_stream: DataFrame) -> DataFrame:
-    """Per transaction id, its distinct versions seen so far, kept in the streaming state store.
+def changes_by_place(delivered: DataFrame, ids: DataFrame, log: DataFrame) -> DataFrame:
+    """Versions ``delivered`` for the transactions ``ids`` that outrank the ones in ``log``, once for every place they change.
 
-    In update mode a batch emits only the transactions it touched.
+    A version that moves a transaction elsewhere is also logged where the
+    transaction counted until then, with ``here`` false.
     """
-    # Rows equal in (transaction_id, status) are copies: dropping repeats first
-    # keeps each list short, however often a delivery is replayed.
-    distinct_versions = ledger_stream.dropDuplicates(["transaction_id", "status"])
-    version = F.struct(*[(F.col("status") != "pending").alias(f) if f == "settled" else F.col(f) for f in _VERSION_FIELDS])
-    return distinct_versions.groupBy("transaction_id").agg(F.collect_set(version).alias("versions"))
-
-
-def final_versions_by_place(touched: DataFrame, place: Callable[[Column], Column]) -> DataFrame:
-    """The final version of each touched transaction, once for every ``place`` that any of its versions belongs to.
-
-    ``place`` takes a version. A version that moves a transaction elsewhere is
-    thus also known where the transaction no longer counts.
-    """
-    places = F.array_distinct(F.filter(F.transform("versions", place), lambda p: p.isNotNull()))
-    final = touched.select("transaction_id", F.array_max("versions").alias("final"), F.explode(places).alias("place"))
-    here = F.coalesce(place(F.col("final")) == F.col("place"), F.lit(False))
-    return final.select("transaction_id", "final.*", "place", here.alias("here"))
-
-
-def posted_in(log: DataFrame) -> DataFrame:
-    """The posted ledger from logged versions: a later version ranks higher, so neither clock nor batch order matters."""
-    return posted_ledger(final_ledger_versions(log)).where("here")
+    rank = F.struct(*ledger_version_rank())
+    # The ids of a small batch are sent to the log, so that only their rows of it move.
+    known = final_ledger_versions(log.where("here").join(ids, "transaction_id", "left_semi"))
+    known = known.select("transaction_id", rank.alias("known"), F.col("place").alias("was_in"))
+    newer = delivered.withColumn("rank", rank).join(known, "transaction_id", "left").where("known is null or rank > known")
+    places = F.array_distinct(F.array("place", F.coalesce("was_in", "place")))
+    told = newer.withColumn("home", F.col("place")).withColumn("place", F.explode(places))
+    return told.withColumn("here", F.col("place").eqNullSafe(F.col("home"))).select(*delivered.columns)
 
 
 def ledger_view_stream(
@@ -198,33 +185,41 @@ def ledger_view_stream(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     file_pattern: str | None = None,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep ``view`` of the posted ledger current in ``target`` while deliveries arrive.
 
-    ``place`` divides the ledger into parts (months, groups of accounts) whose
-    views don't depend on each other. Each batch logs the final versions of the
-    transactions it touched by part, and publishes the view of the touched
-    parts anew, all at once. Late rows, later versions and cancelled
-    transactions correct what was published; nothing is dropped for being late.
-    A replayed batch replaces its own log and gives the same view.
+    ``place`` takes a version and divides the ledger into parts (months, groups
+    of accounts) whose views don't depend on each other. A log in ``target``
+    holds the versions of every transaction that have counted, by part. Each
+    batch adds the versions that replace logged ones, and publishes the view of
+    the parts they change anew, all at once. Late rows, later versions and
+    cancelled transactions correct what was published; nothing is dropped for
+    being late. A replayed batch replaces its own log and gives the same view.
     """
     stream = _file_stream(spark, source, schemas.LEDGER, max_files_per_trigger, file_pattern)
     log = f"{target}/log"
 
-    def refresh(touched: DataFrame, batch_id: int) -> None:
-        ensure_checkpoint_dir(spark)
-        changes = final_versions_by_place(touched, place).withColumn("batch_id", F.lit(batch_id)).checkpoint()
-        places = [r["place"] for r in changes.select("place").distinct().collect()]
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        changes = home_versions(batch, place)
+        schema = T.StructType([*changes.schema.fields, T.StructField("batch_id", T.LongType())])
+        if batch_id > 0:
+            earlier = batch.sparkSession.read.schema(schema).parquet(log).where(F.col("batch_id") < batch_id)
+            changes = changes_by_place(changes, batch.select("transaction_id"), earlier)
+        # Rows of a part go to few tasks, so that a batch adds few files however many tasks it has.
+        writer = changes.withColumn("batch_id", F.lit(batch_id).cast("long")).hint("rebalance", "place").write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy("place", "batch_id").parquet(log)
+        logged = spark.read.schema(schema).parquet(log)
+        changed = logged.where((F.col("batch_id") == batch_id) & F.col("place").isNotNull())
+        places = [r["place"] for r in changed.select("place").distinct().collect()]
         if not places:
             return
-        changes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("place", "batch_id").parquet(log)
-        rows = spark.read.schema(changes.schema).parquet(log).where(F.col("place").isin(places))
-        fresh = view(posted_in(rows).drop("here", "settled", "batch_id"))
+        rows = logged.where(F.col("place").isin(places))
+        # The first batch logs each transaction once; later ones replace versions.
+        final = final_ledger_versions(rows) if batch_id > 0 else rows
+        fresh = view(posted_ledger(final).where("here").drop("here", "batch_id"))
         publish_slices(fresh, f"{target}/view", "place", replace=places)
 
-    updates = ledger_versions(stream).writeStream.outputMode("update").foreachBatch(refresh)
-    return _start(updates, checkpoint, available_now, state_partitions)
+    return _start(stream.writeStream.foreachBatch(refresh), checkpoint, available_now)
 
 
 def created_month(version: Column) -> Column:

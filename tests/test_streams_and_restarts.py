@@ -120,6 +120,32 @@ def test_alerts_are_withdrawn_and_corrected(spark, work):
     assert seen == [[], [(2, 731, "5.00")], [(2, 700, "7.00")], [(4, 486, "7.00")], [(2, 700, "7.00")]]
 
 
+def test_transactions_follow_their_final_version_between_accounts(spark, work):
+    t = dt.datetime
+    created = t(2022, 1, 1)
+    versions = [
+        (1, 10, created, "5.00", "posted", t(2022, 1, 1)),
+        (1, 11, created, "5.00", "refunded", t(2022, 1, 5)),  # leaves account 10, but is not posted
+        (2, None, created, "7.00", "unclear", t(2022, 1, 5)),
+        (2, 12, created, "7.00", "posted", t(2022, 1, 4)),  # older than the version without an account
+        (1, 11, created, "5.00", "posted", t(2022, 1, 6)),
+        (1, 10, created, "6.00", "posted", t(2022, 1, 7)),  # back again
+        (2, 12, created, "8.00", "posted", t(2022, 1, 8)),
+    ]
+    seen = [sorted((r.fox_id, str(r.posted_balance)) for r in view) for view in _deliver(spark, work, versions, "activity")]
+    assert seen == [[(10, "5.00")], [], [], [], [(11, "5.00")], [(10, "6.00")], [(10, "6.00"), (12, "8.00")]]
+
+
+def test_a_ledger_batch_adds_few_files_and_no_operator_state(spark, data_root, work):
+    view, place, _, _ = VIEWS["activity"]
+    read_ledger(spark, str(data_root / "sf0.001")).repartition(6).write.parquet(f"{work}/landing")
+    S.run_to_end(S.ledger_view_stream(spark, f"{work}/landing", f"{work}/out", f"{work}/ckpt", view, place))
+    parts = [p for p in Path(f"{work}/out/log").iterdir() if p.is_dir()]
+    files = list(Path(f"{work}/out/log").glob("*/*/*.parquet"))
+    assert len(parts) >= 8 and len(files) < 2 * len(parts)
+    assert not list(Path(f"{work}/ckpt").glob("state/*/*"))
+
+
 def test_streams_read_partitioned_tables(spark, data_root, work):
     folder, name = str(data_root / "sf0.001"), "active_inactive_accounts_balance"
     read_snapshot(spark, folder).write.partitionBy("balance_date").parquet(f"{work}/{name}.parquet")
