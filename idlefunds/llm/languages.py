@@ -36,25 +36,30 @@ _BYTES = np.arange(256)
 _LETTERS = np.where((_BYTES >= 128) | ((_BYTES >= 97) & (_BYTES <= 122)), _BYTES, 32).astype(np.uint64)
 
 
-def count_grams(texts: pa.Array) -> np.ndarray:
-    """Counts of each hashed n-gram, one row per text."""
+def count_grams(texts: pa.Array, piece_bytes: int = 1 << 18) -> np.ndarray:
+    """Counts of each hashed n-gram, one row per text; memory beside the counts is bounded, since bytes are taken in pieces."""
     data, offsets = text_bytes(pc.utf8_lower(texts.cast(pa.large_string())))
-    letters = _LETTERS[data]
-    text = np.repeat(np.arange(len(texts), dtype=np.int64), np.diff(offsets))
-    counts = np.zeros(len(texts) * FEATURES)
-    gram = np.zeros(len(letters), np.uint64)
-    for size in range(1, max(GRAMS) + 1):
-        n = len(letters) - size + 1
-        if n <= 0:
-            break
-        gram = (gram[:n] << np.uint64(8)) | letters[size - 1 :]
-        if size in GRAMS:
-            # Within one text, and not in a gap between words.
-            whole = (text[:n] == text[size - 1 :]) & (letters[:n] != 32) if size == 1 else text[:n] == text[size - 1 :]
-            whole &= ~((letters[:n] == 32) & (letters[size - 1 :] == 32))
-            feature = ((gram[whole] + np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - 12)).astype(np.int64)
-            counts += np.bincount(text[:n][whole] * FEATURES + feature, minlength=len(counts))
-    return counts.reshape(len(texts), FEATURES)
+    counts = np.zeros((len(texts), FEATURES), np.int32)
+    for begin in range(0, len(data), piece_bytes):
+        # N-grams that begin in this piece may end in the next.
+        end = min(begin + piece_bytes, len(data))
+        letters = _LETTERS[data[begin : end + max(GRAMS) - 1]]
+        first, last = np.searchsorted(offsets, [begin, end - 1], side="right") - 1
+        text = np.searchsorted(offsets, np.arange(begin, begin + len(letters)), side="right") - 1 - first
+        gram = np.zeros(len(letters), np.uint64)
+        for size in range(1, max(GRAMS) + 1):
+            n = min(end - begin, len(letters) - size + 1)
+            if n <= 0:
+                break
+            ends = slice(size - 1, size - 1 + n)
+            gram = (gram[:n] << np.uint64(8)) | letters[ends]
+            if size in GRAMS:
+                # Within one text, and not in a gap between words.
+                whole = (text[:n] == text[ends]) & ~((letters[:n] == 32) & (letters[ends] == 32))
+                feature = ((gram[whole] + np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - 12)).astype(np.int64)
+                found = np.bincount(text[:n][whole] * FEATURES + feature, minlength=(last - first + 1) * FEATURES)
+                counts[first : last + 1] += found.reshape(-1, FEATURES)
+    return counts
 
 
 def weigh(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:

@@ -1,4 +1,9 @@
-from idlefunds.llm.languages import document_languages, identify_languages, keep_identified, train
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
+
+from idlefunds.llm.languages import count_grams, document_languages, identify_languages, keep_identified, train
 
 TEXTS = {
     "en": ["the cat and the dog went to the house with the others", "that was not what they had thought of it", "there is nothing in the world like this"],
@@ -36,3 +41,21 @@ def test_clean_documents_are_kept(spark, data_root):
     kept = keep_identified(docs)
     assert kept.columns == docs.columns
     assert kept.count() >= 0.99 * docs.count()
+
+
+def test_counting_n_grams_takes_little_memory_for_long_texts():
+    texts = pa.array([None, "the cat and the dog went home " * 100_000, "", "le chat"])
+    tracemalloc.start()
+    counts = count_grams(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32e6
+    assert (counts.sum(axis=1) > 0).tolist() == [False, True, False, True]
+
+
+def test_n_grams_are_the_same_wherever_texts_are_cut():
+    texts = pa.array([*ODD[:5], "a", "", "été, l'hiver", *TEXTS["fr"]])
+    whole = count_grams(texts)
+    for size in (1, 2, 3, 7, 64):
+        assert np.array_equal(count_grams(texts, piece_bytes=size), whole)
+    assert np.array_equal(count_grams(texts[5:8]), whole[5:8])
