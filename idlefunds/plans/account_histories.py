@@ -103,15 +103,18 @@ def band_history(posted: DataFrame, day: str | dt.date, bands: Sequence[Band] =
 def wakeups(posted: DataFrame, quiet_days: int = 360, by: Sequence[str] = ()) -> DataFrame:
     """Transactions that come more than ``quiet_days`` days after the account's preceding one, with the balance until then.
 
-    Only the first transaction of a day can be one, so accounts are reduced to
-    one row per day with postings. Columns ``by``, the same for all rows of an
-    account, are kept.
+    No quiet period fits between two days of a span of ``quiet_days`` + 1 days,
+    so only the first transaction of such a span can be one, and accounts are
+    reduced to one row per span with postings. Columns ``by``, the same for all
+    rows of an account, are kept.
     """
     first = F.min(F.struct("created_at", "transaction_id", "transaction_type", "channel", "amount"))
-    per_day = posted.groupBy(*by, "fox_id", F.to_date("created_at").alias("day")).agg(first.alias("first"), F.sum("amount").alias("total"))
-    in_order = Window.partitionBy(*by, "fox_id").orderBy("day")
+    span = F.floor(F.unix_date(F.to_date("created_at")) / (quiet_days + 1)).alias("span")
+    per_span = posted.groupBy(*by, "fox_id", span).agg(first.alias("first"), F.max("created_at").alias("last_at"), F.sum("amount").alias("total"))
+    in_order = Window.partitionBy(*by, "fox_id").orderBy("span")
     before = F.sum("total").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    quiet = per_day.withColumn("quiet_days", F.datediff("day", F.lag("day").over(in_order))).withColumn("balance_before", before.cast(M.MONEY_SUM))
+    days = F.datediff(F.to_date("first.created_at"), F.to_date(F.lag("last_at").over(in_order)))
+    quiet = per_span.withColumn("quiet_days", days).withColumn("balance_before", before.cast(M.MONEY_SUM))
     return quiet.where(F.col("quiet_days") > quiet_days).select(
         *by, "first.transaction_id", "fox_id", "first.created_at", "quiet_days", "first.transaction_type", "first.channel", "first.amount", "balance_before"
     )

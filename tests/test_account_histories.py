@@ -7,7 +7,7 @@ import pytest
 
 from idlefunds import queries
 from idlefunds.functions.bands import Band
-from idlefunds.plans.account_histories import band_history, closed_with_balance, retention_curve, statements
+from idlefunds.plans.account_histories import band_history, closed_with_balance, retention_curve, statements, wakeups
 from idlefunds.sources import schemas
 
 D, T = dt.date, dt.datetime
@@ -119,3 +119,35 @@ def test_closed_accounts_by_their_current_row(spark):
 def test_descriptions_are_not_read(spark, data_root, job):
     plan = job(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "description" not in plan
+
+
+def shuffled_rows(plan):
+    """Rows written to all shuffles below the executed ``plan``."""
+    if "QueryStage" in plan.nodeName():
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().get("shuffleRecordsWritten")
+    below = [plan.children().apply(i) for i in range(plan.children().size())]
+    return (own.get().value() if own.isDefined() else 0) + sum(map(shuffled_rows, below))
+
+
+def test_wakeups_move_few_rows_of_busy_accounts(spark):
+    days = [*range(1000), 1361, 1721, 2082]  # quiet for 362, 360 and 361 days
+    start = dt.datetime(1968, 1, 1, 23)
+    rows = [(i, 7, start + dt.timedelta(days=day), Decimal("1.00"), "deposit", "posted", "app", None, start) for i, day in enumerate(days)]
+    alerts = wakeups(spark.createDataFrame(rows, schemas.LEDGER).coalesce(4))
+    assert [(r.transaction_id, r.quiet_days, str(r.balance_before)) for r in alerts.orderBy("transaction_id").collect()] == [(1000, 362, "1000.00"), (1002, 361, "1002.00")]
+    alerts.collect()
+    assert 0 < shuffled_rows(alerts._jdf.queryExecution().executedPlan().finalPhysicalPlan()) < 50
+
+
+@pytest.mark.parametrize("quiet_days", [0, 1, 5, 30])
+def test_wakeups_agree_with_a_walk_through_the_postings(spark, quiet_days):
+    start = dt.datetime(1969, 12, 1)
+    rows = [(i, i % 3, start + dt.timedelta(hours=(i * i * 37) % 9000), Decimal(i), "deposit", "posted", "app", None, start) for i in range(200)]
+    expected, last, money = [], {}, {}
+    for id_, account, at, amount, *_ in sorted(rows, key=lambda r: (r[2], r[0])):
+        if account in last and (at.date() - last[account]).days > quiet_days:
+            expected.append((id_, (at.date() - last[account]).days, money[account]))
+        last[account], money[account] = at.date(), money.get(account, 0) + amount
+    got = wakeups(spark.createDataFrame(rows, schemas.LEDGER), quiet_days).collect()
+    assert sorted((r.transaction_id, r.quiet_days, r.balance_before) for r in got) == sorted(expected)
