@@ -19,13 +19,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(links.sparkSession)
     edges = links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
     before = None
+    # Each edge tells both its ends in one pass: every step that Spark runs costs memory of its driver.
+    pairs = lambda *ends: F.inline(F.array(*(F.struct(F.col(a).alias("u"), F.col(b).alias("v")) for a, b in ends)))
     while True:
-        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        edges = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = edges.select(pairs(("u", "v"), ("v", "u"))).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        edges = edges.join(least.withColumnRenamed("u", "v"), "v").select("u", F.col("m").alias("v")).distinct()
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
-        hung = edges.join(least, "u")
-        edges = hung.select("u", F.col("m").alias("v")).union(hung.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))).distinct().checkpoint()
+        edges = edges.join(least, "u").select(pairs(("u", "m"), ("v", "m"))).where("u != v").distinct().checkpoint()
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))

@@ -9,6 +9,7 @@ the largest cosine; one that lies far from all centroids is rejected.
 
 from __future__ import annotations
 
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -118,13 +119,10 @@ def train(labelled: DataFrame, id_column: str, text_column: str, label_column: s
     share = (F.xxhash64(F.col(id_column)).bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)).alias("share")
     drawn = labelled.select(F.col(label_column).alias("label"), F.col(text_column).alias("text"), share).join(F.broadcast(sizes), "label")
     drawn = drawn.where(F.col("share") * F.col("count") < sample)
-    counts = F.arrow_udf(lambda texts: _as_lists(texts), "array<int>")
+    counts = F.arrow_udf(lambda texts: pack_counts(texts), "binary")
     rows = drawn.select("label", counts("text").alias("counts")).toArrow()
-    grams = rows["counts"].combine_chunks()
-    grams = pa.concat_arrays(grams.chunks) if isinstance(grams, pa.ChunkedArray) else grams
     order = np.lexsort((mix(np.arange(len(rows))), np.array(rows["label"].to_pylist(), dtype=str)))
-    flat = grams.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), FEATURES)
-    return fit(flat[order], np.array(rows["label"].to_pylist(), dtype=str)[order])
+    return fit(unpack_counts(rows["counts"])[order], np.array(rows["label"].to_pylist(), dtype=str)[order])
 
 
 def _parts(texts: pa.Array):
@@ -134,10 +132,17 @@ def _parts(texts: pa.Array):
             yield block.slice(start, 1024)
 
 
-def _as_lists(texts: pa.Array) -> pa.Array:
-    counts = [count_grams(part).astype(np.int32).ravel() for part in _parts(texts)]
-    flat = np.concatenate([np.zeros(0, np.int32), *counts])
-    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, FEATURES, dtype=np.int32)), pa.array(flat))
+def pack_counts(texts: pa.Array) -> pa.Array:
+    """Each text's n-gram counts, compressed: most are 0, and all of them pass through the Spark driver's memory."""
+    return pa.array([zlib.compress(row.tobytes(), 1) for part in _parts(texts) for row in count_grams(part)], pa.binary())
+
+
+def unpack_counts(packed: pa.ChunkedArray) -> np.ndarray:
+    """The counts that :func:`pack_counts` compressed, one row per text."""
+    counts = np.zeros((len(packed), FEATURES), np.int32)
+    for row, own in zip(counts, packed, strict=True):
+        row[:] = np.frombuffer(zlib.decompress(own.as_py()), np.int32)
+    return counts
 
 
 def _has_letter(texts: pa.Array) -> np.ndarray:

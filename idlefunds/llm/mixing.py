@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from idlefunds.llm.texts import read_table
+from idlefunds.llm.texts import checkpointed, read_table
 from idlefunds.session import ensure_checkpoint_dir
 
 #: Words in a block.
@@ -31,7 +31,7 @@ SEED = 17
 def number_rows(rows: DataFrame, *order: Column) -> DataFrame:
     """``rows`` with their position in ``order`` (from 0) as ``number``, without gathering them in one task."""
     ensure_checkpoint_dir(rows.sparkSession)
-    parts = rows.orderBy(*order).withColumn("part", F.spark_partition_id()).checkpoint()
+    parts = checkpointed(rows.orderBy(*order).withColumn("part", F.spark_partition_id()))
     counts = parts.groupBy("part").count()
     # One row for each partition of the sort.
     before = counts.select("part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("before"))
@@ -49,7 +49,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_r
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     numbered = number_rows(sources, F.col("source").asc_nulls_last())
     weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), (F.col("number") % len(weights) + 1).cast("int"))
-    weighted = numbered.withColumn("weight", weight).drop("number").checkpoint()
+    weighted = checkpointed(numbered.withColumn("weight", weight).drop("number"))
     total = weighted.agg(F.sum("source_size")).first()[0] or 0
     limit, share, n_full = F.col("source_size") * max_repeats, 0.0, -1
     while True:
@@ -113,8 +113,8 @@ def mix_sources(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     size = F.coalesce(F.regexp_count(F.col(text_column), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
-    sizes = docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), size.alias("size")).checkpoint()
-    targets = source_targets(sizes, weights, max_repeats).checkpoint()
+    sizes = checkpointed(docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), size.alias("size")))
+    targets = checkpointed(source_targets(sizes, weights, max_repeats))
     # A source at its limit is taken whole, so no block may be lost to rounding.
     full = F.col("target") >= F.col("source_size") * max_repeats
     quotas = source_blocks(targets.where(~full), block_words).unionByName(targets.where(full), allowMissingColumns=True)

@@ -3,7 +3,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
-from idlefunds.llm.languages import count_grams, document_languages, identify_languages, keep_identified, train
+from idlefunds.llm.languages import FEATURES, count_grams, document_languages, identify_languages, keep_identified, pack_counts, train, unpack_counts
 
 TEXTS = {
     "en": ["the cat and the dog went to the house with the others", "that was not what they had thought of it", "there is nothing in the world like this"],
@@ -59,3 +59,11 @@ def test_n_grams_are_the_same_wherever_texts_are_cut():
     for size in (1, 2, 3, 7, 64):
         assert np.array_equal(count_grams(texts, piece_bytes=size), whole)
     assert np.array_equal(count_grams(texts[5:8]), whole[5:8])
+
+
+def test_counts_are_small_on_their_way_to_the_driver():
+    texts = pa.array([*ODD, *TEXTS["en"], *TEXTS["fr"]], pa.string())
+    packed = pack_counts(texts)
+    assert (unpack_counts(pa.chunked_array([packed])) == count_grams(texts)).all()
+    assert packed.nbytes < len(texts) * FEATURES * 4 / 10
+    assert unpack_counts(pa.chunked_array([], pa.binary())).shape == (0, FEATURES)
