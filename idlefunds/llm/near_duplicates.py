@@ -196,13 +196,16 @@ def _place(
         lambda texts: block_by_block(lambda block: sign_sets(block, shingle_words, min_percent))(texts),
         "struct<n:bigint,node:bigint,own:int,next:int,odd:int,parts:array<bigint>>",
     )
-    signed = checkpointed(docs.select("key", "id", sign("text").alias("set")).select("key", "id", "set.*"))
+    # Parts take as much room as the texts, so they are cut again for the step that needs them, not kept until the end.
+    # Not deterministic for the optimizer, which would else cut them twice to look for empty lists.
+    sets = docs.select("key", "id", sign.asNondeterministic()("text").alias("set")).select("key", "id", "set.*")
+    signed = checkpointed(sets.drop("parts"))
     # Equal sets are one node from here on.
     nodes = signed.where("n > 0").groupBy("node").agg(*(F.min(c).alias(c) for c in ("id", "key", "n", "own", "next", "odd")))
     nodes = checkpointed(nodes)
 
     # Parts that several nodes have, moved once for both steps.
-    part_of_node = signed.select("node", F.explode("parts").alias("part")).repartition("part").distinct()
+    part_of_node = sets.select("node", F.explode("parts").alias("part")).repartition("part").distinct()
     same = Window.partitionBy("part").orderBy("node")
     shared = part_of_node.select("part", "node", F.lag("node").over(same).alias("before"), F.lead("node").over(same).alias("after"))
     shared = shared.where("before is not null or after is not null").select("part", "node")
@@ -248,7 +251,7 @@ def _place(
     smaller = F.col("count") < F.col("other_count")
     pairs = pairs.select(F.when(smaller, F.col("group")).otherwise(F.col("other")).alias("of"), F.when(smaller, F.col("other")).otherwise(F.col("group")).alias("into"))
     wanted = checkpointed(pairs.join(members, F.col("of") == F.col("group")).select("node", F.col("into").alias("group")))
-    across = open_groups(wanted, members, sizes, docs, shingle_words, min_percent)
+    across = checkpointed(open_groups(wanted, members, sizes, docs, shingle_words, min_percent))
     components = connected_components(across.union(groups))
 
     named = nodes.select("node", "id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Texts are worked on in blocks of about this many bytes, which bounds a task's memory.
 BLOCK_BYTES = 4 << 20
+#: Spark's setting by which a query deletes its shuffle files when it ends.
+DELETE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _BYTES = np.arange(256)
 #: Letters A-Z lower-cased, every other byte as it is.
@@ -32,12 +34,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """``rows``, computed and written to the checkpoint folder, after the shuffle files of earlier steps were released.
+    """``rows``, computed and written to the checkpoint folder; the shuffle files that this took are deleted at once.
 
-    Spark deletes the shuffle files of finished steps only once the driver's JVM
-    collects garbage. A job of many steps would else hold all of them on disk.
+    By default Spark deletes a step's shuffle files only some time after the
+    driver's JVM has collected garbage, often steps later. A job of many steps
+    would hold most of them on disk. Collecting garbage releases older
+    checkpoints and shuffles of other steps.
     """
-    rows.sparkSession.sparkContext._jvm.System.gc()
+    spark = rows.sparkSession
+    spark.sparkContext._jvm.System.gc()
+    before = spark.conf.get(DELETE_SHUFFLES, None)
+    spark.conf.set(DELETE_SHUFFLES, "true")
+    try:
+        # A frame keeps the setting that it was made under.
+        rows = rows.select("*")
+    finally:
+        if before is None:
+            spark.conf.unset(DELETE_SHUFFLES)
+        else:
+            spark.conf.set(DELETE_SHUFFLES, before)
     return rows.checkpoint()
 
 

@@ -1,9 +1,11 @@
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 from idlefunds.llm.components import connected_components
 from idlefunds.llm.near_duplicates import document_components, keep_one_of_each, link_similar
+from idlefunds.session import checkpoint_root
 
 
 def shingles(text, size):
@@ -70,6 +72,17 @@ def test_copies_around_one_text_with_edits_of_their_own(spark):
     assert Counter(tuple(r) for r in got) == expected(docs, 4, 85)
 
 
+def test_little_of_the_texts_is_kept_on_disk(spark):
+    rng = random.Random(5)
+    docs = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(500))) for i in range(400)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    size = lambda: sum(p.stat().st_size for p in folder.rglob("part-*"))
+    before = size()
+    assert link_similar(table).where("component_id = doc_id").count() == len(docs)
+    assert size() - before < sum(len(text) for _, text in docs) / 10
+
+
 def test_one_of_each_group_stays(spark):
     docs = [*made_up_docs(7), (3, "One")]
     table = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, component_id string")
