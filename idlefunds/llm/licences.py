Match licence rules only against texts that can hold a licence (op3_license_scan)

Symptom: The licence scan spent nearly all its time in Python, also on texts that name no licence.
Evidence: Short keywords such as "cc" and "mit" stand in everyday words (account, permit), so a fifth of the sample texts met at least one regular expression, those with "cc" 72 of them; every text was searched for each keyword in turn. On 0.51 GB the profiler counted 97 Python and 11 JVM CPU seconds a GB.
Fix: Keywords are as long as their rules allow, one linear Arrow search for all of them picks the texts to look at, and a version of a licence is looked for only where its name stands. Labels, places and scores stay the same.
Effect: at 0.6 GB of input CPU 981 -> 166 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 80 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8187 -> 458 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 181 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 146 -> 130 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,7 +3,8 @@
 Each licence family has a name pattern and a few web addresses. The rules are
 those patterns set into the phrasings in which licences are declared: machine
 tags, links, grants ("licensed under ...") and bare names. A keyword that every
-match holds gates each family, so most texts meet no regular expression at all.
+match holds gates each family. One linear search for all keywords picks the few
+texts that rules can match; the others meet no rule at all.
 Where detections overlap, one inside a detection of higher or equal rank is
 dropped: "apache license, version 2.0" inside a grant counts once.
 """
@@ -11,23 +12,26 @@ dropped: "apache license, version 2.0" inside a grant counts once.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlefunds.llm.texts import ALPHANUMERIC, LOWER, block_by_block, find_words, lists, read_table, text_bytes
+from idlefunds.llm.texts import ALPHANUMERIC, block_by_block, find_words, lists, read_table, text_bytes
 
 
 class Family(NamedTuple):
     label: str
-    keyword: str
+    keyword: str  # stands in every match of the name, and seldom elsewhere
     name: str
     tag: str  # machine-readable identifier
     link: str = ""
+    bare_name: str = ""  # of a version: the name without it
 
 
 def _versions(label: str, keyword: str, name: str, tag: str, link: str, versions: tuple[str, ...]) -> list[Family]:
@@ -40,6 +44,7 @@ def _versions(label: str, keyword: str, name: str, tag: str, link: str, versions
             rf"{name},?(?: |-)?(?:version |v\.? ?)?{re.escape(short)}(?:\.0)?(?![.\d]*\d)",
             rf"{tag}-{re.escape(v)}",
             link and rf"{link}{re.escape(v)}",
+            name,
         )
         for v, short in escaped
     ]
@@ -61,7 +66,7 @@ def _creative_commons(part: str) -> str:
 #: Licence families, most specific first.
 FAMILIES = [
     *_versions("apache", "apache", r"apache(?: software)?(?: licen[sc]e)?", "apache", r"apache\.org/licenses/license-", ("2.0", "1.1", "1.0")),
-    *_versions("agpl", "affero", r"(?:gnu )?affero general public licen[sc]e", "agpl", r"gnu\.org/licenses/agpl-", ("3.0", "1.0")),
+    *_versions("agpl", "affero general public", r"(?:gnu )?affero general public licen[sc]e", "agpl", r"gnu\.org/licenses/agpl-", ("3.0", "1.0")),
     *_versions("lgpl", "general public", r"(?:gnu )?(?:lesser|library) general public licen[sc]e", "lgpl", r"gnu\.org/licenses/lgpl-", ("3.0", "2.1", "2.0")),
     *_versions("gpl", "general public", r"(?:gnu )?general public licen[sc]e", "gpl", r"gnu\.org/licenses/gpl-", ("3.0", "2.0", "1.0")),
     *_versions("gfdl", "free documentation", r"(?:gnu )?free documentation licen[sc]e", "gfdl", r"gnu\.org/licenses/fdl-", ("1.3", "1.2", "1.1")),
@@ -70,26 +75,26 @@ FAMILIES = [
         for part in ("by-nc-nd", "by-nc-sa", "by-nc", "by-nd", "by-sa", "by")
         for family in _versions(
             f"cc-{part}",
-            "cc",
+            "cc by",
             _creative_commons(part),
             f"cc-{part}",
             rf"creativecommons\.org/licenses/{part}/",
             ("4.0", "3.0", "2.5", "2.0", "1.0"),
         )
     ),
-    *_versions("mpl", "mozilla", r"mozilla public licen[sc]e", "mpl", r"mozilla\.org/(?:en-us/)?mpl/", ("2.0", "1.1")),
-    *_versions("epl", "eclipse", r"eclipse public licen[sc]e", "epl", r"eclipse\.org/legal/epl-v?", ("2.0", "1.0")),
-    *_versions("eupl", "european union", r"european union public licen[sc]e", "eupl", "", ("1.2", "1.1")),
+    *_versions("mpl", "mozilla public", r"mozilla public licen[sc]e", "mpl", r"mozilla\.org/(?:en-us/)?mpl/", ("2.0", "1.1")),
+    *_versions("epl", "eclipse public", r"eclipse public licen[sc]e", "epl", r"eclipse\.org/legal/epl-v?", ("2.0", "1.0")),
+    *_versions("eupl", "european union public", r"european union public licen[sc]e", "eupl", "", ("1.2", "1.1")),
     *_versions("cddl", "common development", r"common development and distribution licen[sc]e", "cddl", "", ("1.1", "1.0")),
-    *_versions("artistic", "artistic", r"artistic licen[sc]e", "artistic", r"opensource\.org/licenses/artistic-", ("2.0", "1.0")),
+    *_versions("artistic", "artistic licen", r"artistic licen[sc]e", "artistic", r"opensource\.org/licenses/artistic-", ("2.0", "1.0")),
     *_versions("ofl", "open font", r"(?:sil )?open font licen[sc]e", "ofl", r"scripts\.sil\.org/ofl", ("1.1", "1.0")),
     Family("cc0-1.0", "cc0", r"(?:cc0|creative commons zero)(?:[ -]v?1\.0)?", r"cc0-1\.0", r"creativecommons\.org/publicdomain/zero/"),
-    Family("mit", "mit", r"mit licen[sc]e", "mit", r"opensource\.org/licenses?/mit"),
+    Family("mit", "mit licen", r"mit licen[sc]e", "mit", r"opensource\.org/licenses?/mit"),
     Family("bsd-3-clause", "bsd", r"(?:new |modified |3[ -]clause |three[ -]clause )bsd(?: licen[sc]e)?|bsd[ -]3[ -]clause", r"bsd-3-clause"),
     Family("bsd-2-clause", "bsd", r"(?:simplified |2[ -]clause |two[ -]clause )bsd(?: licen[sc]e)?|bsd[ -]2[ -]clause", r"bsd-2-clause"),
     Family("bsd", "bsd", r"bsd(?:-style)? licen[sc]e", r"bsd"),
-    Family("isc", "isc", r"isc licen[sc]e", "isc", r"opensource\.org/licenses?/isc"),
-    Family("boost-1.0", "boost", r"boost software licen[sc]e", r"bsl-1\.0", r"boost\.org/license_1_0"),
+    Family("isc", "isc licen", r"isc licen[sc]e", "isc", r"opensource\.org/licenses?/isc"),
+    Family("boost-1.0", "boost software", r"boost software licen[sc]e", r"bsl-1\.0", r"boost\.org/license_1_0"),
     Family("zlib", "zlib", r"zlib(?:/libpng)? licen[sc]e", "zlib"),
     Family("unlicense", "unlicense", r"the unlicense", "unlicense", r"unlicense\.org"),
     Family("wtfpl", "wtfpl", r"wtfpl", "wtfpl", r"wtfpl\.net"),
@@ -106,7 +111,9 @@ PHRASINGS = (
 #: How sure a text is licensed in which only one of the plain phrases stands.
 PHRASE_SCORE = 0.5
 
-#: Plain phrases: words that stand one after another, whatever separates them.
+#: Whatever separates words: ASCII but for digits and lower-case letters.
+BETWEEN_WORDS = r"[\x00-\x2f\x3a-\x60\x7b-\x7f]+"
+#: Plain phrases: words that stand one after another.
 PHRASES = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
 
 
@@ -115,6 +122,7 @@ class Rule(NamedTuple):
     rank: int
     score: float
     pattern: re.Pattern
+    core: re.Pattern  # matches wherever the pattern does; the same for all versions of a name
 
 
 @lru_cache(maxsize=1)
@@ -127,27 +135,34 @@ def signature_rules() -> dict[str, list[Rule]]:
                 host = family.link.split("/")[0].replace("\\", "")
                 keyword = {"tag": "spdx-license-identifier", "link": host}.get(kind, family.keyword)
                 pattern = phrasing.format(name=family.name, tag=family.tag, link=family.link)
-                rules.setdefault(keyword, []).append(Rule(family.label, rank, score, re.compile(pattern)))
-    # Creative Commons names are also written out.
-    rules["creative commons"] = rules["cc"] + rules["cc0"]
+                core = re.escape(keyword) if kind in ("tag", "link") else family.bare_name or family.name
+                rules.setdefault(keyword, []).append(Rule(family.label, rank, score, re.compile(pattern), re.compile(core)))
+    # Creative Commons names are also hyphenated and written out.
+    rules |= dict.fromkeys(("cc-by", "cc attribution", "cc-attribution"), rules["cc by"])
+    rules["creative commons"] = rules["cc by"] + rules["cc0"]
     return rules
 
 
 @lru_cache(maxsize=1)
 def phrase_patterns() -> list[tuple[str, bytes, re.Pattern]]:
-    between, outside = rb"[\x00-\x2f\x3a-\x60\x7b-\x7f]+", rb"[0-9a-z\x80-\xff]"
+    outside = rb"[0-9a-z\x80-\xff]"
     return [
-        (label, words[-1].encode(), re.compile(rb"(?<!" + outside + rb")" + between.join(w.encode() for w in words) + rb"(?!" + outside + rb")"))
+        (label, words[-1].encode(), re.compile(rb"(?<!" + outside + rb")" + BETWEEN_WORDS.join(words).encode() + rb"(?!" + outside + rb")"))
         for words, label in PHRASES.items()
     ]
 
 
+def rows_with(texts: pa.Array, patterns: Iterable[str]) -> np.ndarray:
+    """Numbers of the texts in which any of ``patterns`` (without lookarounds) matches, found in one pass in linear time."""
+    found = pc.match_substring_regex(texts, "|".join(patterns))
+    return np.flatnonzero(pc.fill_null(found, False).to_numpy(zero_copy_only=False))
+
+
 def detect(text: str) -> list[tuple[int, int, Rule]]:
     """Licence declarations (start, end, rule) in a lower-case text, without those that another one holds."""
-    found = set()
-    for keyword, rules in signature_rules().items():
-        if keyword in text:
-            found.update((m.start(), m.end(), rule) for rule in rules for m in rule.pattern.finditer(text))
+    rules = {rule for keyword, gated in signature_rules().items() if keyword in text for rule in gated}
+    cores = {core for core in {rule.core for rule in rules} if core.search(text)}
+    found = [(m.start(), m.end(), rule) for rule in rules if rule.core in cores for m in rule.pattern.finditer(text)]
     kept: list[tuple[int, int, Rule]] = []
     # Best rank first, then the longest; of equal ones the more specific label.
     for start, end, rule in sorted(found, key=lambda x: (x[2].rank, x[0] - x[1], -len(x[2].label), x[0], x[2].label)):
@@ -161,12 +176,12 @@ SCAN = "struct<n_words:bigint,phrases:array<struct<label:string,word:bigint>>,la
 
 def scan(texts: pa.Array) -> pa.Array:
     """For each text its words, the places of plain phrases, the labels of declared licences and a score."""
+    texts = pc.ascii_lower(texts)
     data, offsets = text_bytes(texts)
-    data = LOWER[data]
     words = find_words(data, offsets, ALPHANUMERIC)
-    everything, phrases, owners, labels, label_owners, scores = data.tobytes(), [], [], [], [], np.zeros(len(texts))
-    for i in range(len(texts)):
-        text = everything[offsets[i] : offsets[i + 1]]
+    phrases, owners, labels, label_owners, scores = [], [], [], [], np.zeros(len(texts))
+    for i in rows_with(texts, map(BETWEEN_WORDS.join, PHRASES)):
+        text = data[offsets[i] : offsets[i + 1]].tobytes()
         for label, gate, pattern in phrase_patterns():
             if gate in text:
                 for match in pattern.finditer(text):
@@ -174,7 +189,9 @@ def scan(texts: pa.Array) -> pa.Array:
                     phrases.append({"label": label, "word": int(word)})
                     owners.append(i)
                     scores[i] = PHRASE_SCORE
-        for _, _, rule in detect(text.decode("utf-8", "replace")):
+    for i in rows_with(texts, map(re.escape, signature_rules())):
+        text = data[offsets[i] : offsets[i + 1]].tobytes().decode("utf-8", "replace")
+        for _, _, rule in detect(text):
             labels.append(rule.label)
             label_owners.append(i)
             scores[i] = max(scores[i], rule.score)

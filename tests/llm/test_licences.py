@@ -2,9 +2,10 @@ import random
 import re
 from re import _parser
 
+import pyarrow as pa
 import pytest
 
-from idlefunds.llm.licences import PHRASES, detect, licence_labels, scan_licences, signature_rules
+from idlefunds.llm.licences import PHRASES, detect, licence_labels, scan, scan_licences, signature_rules
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -75,6 +76,26 @@ def test_every_match_of_a_rule_passes_a_gate_of_it():
         assert all(any(gate in text for gate in its_gates) for text in texts), rule
 
 
+def test_everyday_words_pass_no_gate():
+    text = "the committee will discuss each account, permit and accident, admit success and boost artistic work in the european union before the eclipse"
+    assert not [gate for gate in signature_rules() if gate in text]
+
+
+def test_a_core_matches_wherever_its_rule_does():
+    chance = random.Random(2)
+    for rule in {rule for rules in signature_rules().values() for rule in rules}:
+        texts = [sample(_parser.parse(rule.pattern.pattern), chance) for _ in range(30)]
+        assert all(rule.core.search(text) for text in texts if rule.pattern.search(text)), rule
+
+
+def test_a_scan_finds_what_stands_in_each_text():
+    texts = ["Licensed under CC BY 4.0", None, "", "no terms", "THE MIT LICENSE, THE MIT LICENSE", "Licensed under CC BY 4.0", "all rights reserved", "\u00e9cc by, creative commons by-sa"]
+    found = scan(pa.array(texts)).to_pylist()
+    assert [row["labels"] for row in found] == [[rule.label for _, _, rule in detect((text or "").lower())] for text in texts]
+    assert [[(p["word"], p["label"]) for p in row["phrases"]] for row in found] == [phrase_places(text) for text in texts]
+    assert [row["score"] for row in found] == [0.9, 0, 0, 0, 0.6, 0.9, 0.5, 0.6]
+
+
 def test_there_are_hundreds_of_rules():
     assert sum(map(len, signature_rules().values())) > 200
 
