@@ -1,9 +1,9 @@
 """Account histories from the posted ledger: statements, band history and cohorts.
 
-An account's history is a sequence, but it never has to be in one task: totals
-per account and calendar day tell every day's starting balance, and the
+An account's history is a sequence, but a long one never has to be in one task:
+totals per account and calendar day tell every day's starting balance, and the
 transactions of a day are then ordered among themselves. A settlement account
-with a large share of the ledger is thus spread over its days, and windows over
+with a large share of the ledger is thus spread over its days. Other windows over
 whole accounts hold one row per day with a posting.
 """
 
@@ -23,35 +23,52 @@ from idlefunds.operators.ledger import daily_activity
 from idlefunds.session import ensure_checkpoint_dir
 
 
+#: Accounts with more than one line in this many are split by day, so there are never more such accounts.
+MOST_BUSY_ACCOUNTS = 10_000
+
+
+def busy_accounts(lines: DataFrame) -> DataFrame:
+    """Accounts that hold more than a ten-thousandth of all ``lines``."""
+    counts = lines.groupBy("fox_id").agg(F.count("*").alias("n"))
+    total = counts.agg(F.sum("n").alias("total"))
+    return counts.join(F.broadcast(total), F.col("n") * MOST_BUSY_ACCOUNTS > F.col("total")).select("fox_id", F.lit(True).alias("busy"))
+
+
 def statements(posted: DataFrame) -> DataFrame:
     """Every posted transaction with its place in the account's history and the exact balance after it.
 
-    Lines are ordered by creation time, then transaction id. The posted ledger
-    is written to the checkpoint folder once, as both the totals per day and
-    the lines are taken from it.
+    Lines are ordered by creation time, then transaction id. Those without a
+    time count as an account's first, but are left out. The posted ledger is
+    written to the checkpoint folder once, as the busy accounts, their totals
+    per day and the lines are taken from it. Only busy accounts are split by
+    day and need a starting balance for each.
     """
     ensure_checkpoint_dir(posted.sparkSession)
-    columns = ("fox_id", "transaction_id", "created_at", "transaction_type", "amount")
-    lines = posted.select(*columns, F.to_date("created_at").alias("day")).checkpoint()
-    per_day = lines.groupBy("fox_id", "day").agg(F.count("*").alias("n"), F.sum("amount").cast(M.MONEY_SUM).alias("total"))
+    lines = posted.select("fox_id", "transaction_id", "created_at", "transaction_type", "amount").checkpoint()
+    busy = F.broadcast(busy_accounts(lines))
+    day = F.to_date("created_at").alias("day")
+    per_day = lines.join(busy, "fox_id").groupBy("fox_id", day).agg(F.count("*").alias("n"), F.sum("amount").cast(M.MONEY_SUM).alias("total"))
     earlier = Window.partitionBy("fox_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     start = per_day.select(
         F.col("fox_id").alias("account"),
         F.col("day").alias("of_day"),
-        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("lines_before"),
-        F.coalesce(F.sum("total").over(earlier), F.lit(0)).cast(M.MONEY_SUM).alias("balance_before"),
+        F.sum("n").over(earlier).alias("lines_before"),
+        F.sum("total").over(earlier).alias("balance_before"),
     )
+    # The day is NULL for accounts that stay whole.
+    parts = lines.join(busy, "fox_id", "left").select(*lines.columns, F.when(F.col("busy"), day).alias("day"))
     within = Window.partitionBy("fox_id", "day").orderBy("created_at", "transaction_id")
     upto = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = lines.join(start, (F.col("fox_id") == F.col("account")) & (F.col("day") == F.col("of_day")))
-    return joined.select(
+    placed = parts.select("*", F.row_number().over(within).alias("place"), F.sum("amount").over(upto).alias("moved"))
+    joined = placed.join(start, (F.col("fox_id") == F.col("account")) & (F.col("day") == F.col("of_day")), "left")
+    return joined.where(F.col("created_at").isNotNull()).select(
         "fox_id",
-        (F.col("lines_before") + F.row_number().over(within)).alias("line_no"),
+        (F.coalesce("lines_before", F.lit(0)) + F.col("place")).alias("line_no"),
         "transaction_id",
         "created_at",
         "transaction_type",
         "amount",
-        (F.col("balance_before") + F.sum("amount").over(upto)).cast(M.MONEY_SUM).alias("balance_after"),
+        (F.coalesce("balance_before", F.lit(0)) + F.col("moved")).cast(M.MONEY_SUM).alias("balance_after"),
     )
 
 

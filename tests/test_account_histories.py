@@ -7,6 +7,7 @@ import pytest
 
 from idlefunds import queries
 from idlefunds.functions.bands import Band
+from idlefunds.plans import account_histories
 from idlefunds.plans.account_histories import band_history, closed_with_balance, retention_curve, statements, wakeups
 from idlefunds.sources import schemas
 
@@ -43,6 +44,35 @@ def test_a_hot_account_is_spread_over_its_days(spark):
     assert windows and all("[fox_id" in w and "day#" in w.split("windowspecdefinition(")[1].split(" ASC")[0] for w in windows)
 
 
+def mixed_lines():
+    """One account with a third of all lines and 200 others with a line on each of ten days; some lines have no time."""
+    busy = [(i, 7, T(2022, 1, 1) + dt.timedelta(hours=7 * i), "1.25") for i in range(1000)]
+    others = [(1000 + i, 100 + i % 200, T(2022, 1, 1) + dt.timedelta(days=i // 200), "-0.50") for i in range(2000)]
+    return [*busy, *others, (5000, 7, None, "3.00"), (5001, 100, None, "4.00")]
+
+
+@pytest.mark.parametrize("most", [1, 10, 10_000])
+def test_statements_do_not_hang_on_which_accounts_are_split(spark, monkeypatch, most):
+    monkeypatch.setattr(account_histories, "MOST_BUSY_ACCOUNTS", most)
+    expected, state = {}, {}
+    for i, account, at, amount in sorted(mixed_lines(), key=lambda x: (x[2] or T.min, x[0])):
+        n, balance = state.get(account, (0, Decimal("0.00")))
+        state[account] = n + 1, balance + Decimal(amount)
+        if at is not None:
+            expected[i] = account, *state[account]
+    result = statements(postings(spark, mixed_lines())).collect()
+    assert len(result) == len(expected) == 3000
+    assert {r.transaction_id: (r.fox_id, r.line_no, r.balance_after) for r in result} == expected
+
+
+def test_only_busy_accounts_need_totals_per_day(spark, monkeypatch):
+    monkeypatch.setattr(account_histories, "MOST_BUSY_ACCOUNTS", 10)
+    result = statements(postings(spark, mixed_lines()).coalesce(2))
+    result.collect()
+    # Each line moves once; beside that only counts per account and the days of one account do.
+    assert shuffled_rows(result._jdf.queryExecution().executedPlan().finalPhysicalPlan()) < 2 * len(mixed_lines())
+
+
 def test_quiet_periods_are_cut_where_bands_begin(spark):
     start = D(2021, 1, 1)
     at = lambda n: dt.datetime.combine(start + dt.timedelta(days=n), dt.time(12))
